@@ -9,7 +9,6 @@ keyed by full path, and an audit can stop and resume without doing any file twic
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import pandas as pd
@@ -27,7 +26,7 @@ from ledgerloom.plans.checks import (
     style_findings,
 )
 from ledgerloom.plans.corpus import changed_files, routed_files
-from ledgerloom.session import checkpoint_dir, cut_lineage
+from ledgerloom.session import cut_lineage, work_folder
 from ledgerloom.sources.tables import read_table
 
 # Report layout per language: header, finding line and the text for a clean file.
@@ -333,7 +332,7 @@ def audit_summary(results: DataFrame) -> DataFrame:
 
 def results_folder(spark: SparkSession, name: str) -> str:
     """A new folder for an audit's results inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return work_folder(spark, name)
 
 
 # --- audit runs ---------------------------------------------------------------------------------
