@@ -24,6 +24,7 @@ from ledgerloom.plans.staging import (
     holidays,
     order_lines_latest,
     sales_orders_latest,
+    LATEST_LINES_AND_HEADERS_SQL,
     STATE_PROVINCE_DETAILS,
 )
 from ledgerloom.sources.tables import read_table
@@ -328,3 +329,80 @@ def monthly_sales_forecast(lines: DataFrame, horizon: int = 3) -> DataFrame:
 
 def load_monthly_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return monthly_sales_forecast(current_lines(spark, root, require_date=True))
+
+
+# --- reference SQL (DuckDB), used by the tests ----------------------------------------------
+
+CUSTOMER_MONTHLY_SPEND_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, c AS (
+    SELECT h.customer_id, date_trunc('month', h.order_date)::DATE AS month, l.order_id, l.quantity * l.unit_price AS gross
+    FROM l JOIN h ON l.order_id = h.order_id
+    WHERE h.customer_id IS NOT NULL AND h.order_date IS NOT NULL
+),
+m AS (SELECT customer_id, month, sum(gross) AS gross_amount, count(DISTINCT order_id) AS orders FROM c GROUP BY 1, 2)
+SELECT customer_id, month, gross_amount, orders,
+       sum(gross_amount) OVER (PARTITION BY customer_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS lifetime_gross_amount
+FROM m
+"""
+
+GLOBAL_PERCENT_RANK_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, g AS (
+    SELECT h.customer_id, sum(l.quantity * l.unit_price) AS gross_amount
+    FROM l JOIN h ON l.order_id = h.order_id WHERE h.customer_id IS NOT NULL GROUP BY 1
+)
+SELECT customer_id, gross_amount, percent_rank() OVER (ORDER BY gross_amount ASC NULLS FIRST) AS percent_rank FROM g
+"""
+
+SALES_YEAR_OVER_YEAR_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, m AS (
+    SELECT date_trunc('month', h.order_date)::DATE AS month, sum(l.quantity * l.unit_price) AS g
+    FROM l JOIN h ON l.order_id = h.order_id WHERE h.order_date IS NOT NULL GROUP BY 1
+)
+SELECT a.month, a.g AS gross_amount, b.g AS last_year_gross_amount
+FROM m a LEFT JOIN m b ON b.month = (a.month - INTERVAL 12 MONTH)::DATE
+"""
+
+SALES_BY_DAY_TYPE_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, hol AS (SELECT DISTINCT code_date AS d FROM code_lists WHERE code_set = 'holiday' AND code_date IS NOT NULL)
+SELECT CASE WHEN dayofweek(h.order_date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
+       CASE WHEN hol.d IS NOT NULL THEN 'Holiday' ELSE 'Not Holiday' END AS is_holiday,
+       count(*) AS lines, sum(l.quantity * l.unit_price) AS gross_amount
+FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN hol ON hol.d = h.order_date
+WHERE h.order_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUPPLIER_SALES_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+SELECT s.supplier_id, max(sp.supplier_name) AS supplier_name, count(*) AS lines, sum(l.quantity * l.unit_price) AS gross_amount
+FROM l LEFT JOIN stock_items s ON s.stock_item_id = l.stock_item_id
+LEFT JOIN suppliers sp ON sp.supplier_id = s.supplier_id
+GROUP BY 1
+"""
+
+SALESPERSON_MONTHLY_SALES_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+SELECT h.salesperson_person_id, p.full_name, date_trunc('month', h.order_date)::DATE AS month,
+       count(DISTINCT l.order_id) AS orders, sum(l.quantity * l.unit_price) AS gross_amount
+FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN people p ON p.person_id = h.salesperson_person_id
+WHERE h.order_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SALES_BY_DELIVERY_COUNTRY_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, st AS (SELECT DISTINCT code_id, json_extract_string(details, '$.country_name') AS country_name FROM code_lists WHERE code_set = 'state_province'),
+ct AS (SELECT DISTINCT code_id, parent_code_id FROM code_lists WHERE code_set = 'city')
+SELECT st.country_name, count(*) AS lines, count(DISTINCT h.customer_id) AS customers, sum(l.quantity * l.unit_price) AS gross_amount
+FROM l JOIN h ON l.order_id = h.order_id
+LEFT JOIN customers c ON c.customer_id = h.customer_id
+LEFT JOIN ct ON ct.code_id = c.delivery_city_id
+LEFT JOIN st ON st.code_id = ct.parent_code_id
+GROUP BY 1
+"""
+
+BACKORDER_SHARE_BY_PACKAGE_TYPE_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, pt AS (SELECT DISTINCT code_id, code_name FROM code_lists WHERE code_set = 'package_type')
+SELECT l.package_type_id, pt.code_name AS package_type_name, count(*) AS lines,
+       count(*) FILTER (WHERE h.is_undersupply_backordered) AS backordered,
+       (count(*) FILTER (WHERE h.is_undersupply_backordered))::DOUBLE / count(*) AS share
+FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN pt ON pt.code_id = l.package_type_id
+GROUP BY 1, 2
+"""

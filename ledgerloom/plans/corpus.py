@@ -103,3 +103,31 @@ def load_changed_files(spark: SparkSession, root: str, full_check: str = "N") ->
 
 def load_duplicate_file_contents(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_file_contents(read_table(spark, root, "source_files"))
+
+
+# --- reference SQL (DuckDB), used by the tests ----------------------------------------------
+
+_LANGUAGE_SQL = """CASE WHEN suffix(path, '.sql') THEN 'sql' WHEN suffix(path, '.json') THEN 'json'
+     WHEN suffix(path, '.py') AND contains(path, 'Python_Scripts') THEN 'python' END"""
+
+ROUTE_FILES_SQL = f"""
+SELECT path, language FROM (SELECT path, {_LANGUAGE_SQL} AS language FROM source_files WHERE snapshot = 'current')
+WHERE language IS NOT NULL
+"""
+
+CHANGED_FILES_SQL = f"""
+WITH c AS (SELECT path, content FROM source_files WHERE snapshot = 'current'),
+p AS (SELECT path, content FROM source_files WHERE snapshot = 'previous'),
+j AS (
+    SELECT coalesce(c.path, p.path) AS path,
+           CASE WHEN p.path IS NULL THEN 'added' WHEN c.path IS NULL THEN 'deleted' WHEN c.content <> p.content THEN 'modified' END AS change
+    FROM c FULL OUTER JOIN p ON c.path = p.path
+),
+r AS (SELECT path, {_LANGUAGE_SQL} AS language, change FROM j)
+SELECT path, language, change, change <> 'deleted' AS "check" FROM r WHERE language IS NOT NULL AND change IS NOT NULL
+"""
+
+DUPLICATE_FILE_CONTENTS_SQL = """
+SELECT sha256(content) AS content_sha256, count(*) AS files, list_sort(list(path)) AS paths
+FROM source_files WHERE snapshot = 'current' GROUP BY 1 HAVING count(*) >= 2
+"""

@@ -596,3 +596,65 @@ def load_dim_category_map_bridge(spark: SparkSession, root: str) -> DataFrame:
 def load_dim_product(spark: SparkSession, root: str) -> DataFrame:
     names = ("stock_items", "suppliers", "code_lists", "people", "product_categories", "categories")
     return dim_product(*[read_table(spark, root, name) for name in names])
+
+
+# --- reference SQL (DuckDB), used by the tests ----------------------------------------------
+
+DIM_DELIVERY_METHOD_SQL = """
+SELECT code_id AS delivery_method_key, code_name AS delivery_method_name FROM code_lists WHERE code_set = 'delivery_method'
+UNION ALL SELECT 0, 'Undefined'
+UNION ALL SELECT -1, 'Invalid'
+"""
+
+DIM_PACKAGE_TYPE_SQL = """
+SELECT code_id AS package_type_key, code_name AS package_type_name FROM code_lists WHERE code_set = 'package_type'
+UNION ALL SELECT 0, 'Undefined'
+UNION ALL SELECT -1, 'Invalid'
+"""
+
+DIM_PERSON_SQL = """
+SELECT person_id AS person_key, full_name, coalesce(preferred_name, 'Undefined') AS preferred_name,
+       CASE WHEN is_permitted_to_logon THEN 'Permitted to Logon' WHEN NOT is_permitted_to_logon THEN 'Not Permitted to Logon' ELSE 'Undefined' END AS is_permitted_to_logon,
+       CASE WHEN is_system_user THEN 'System User' WHEN NOT is_system_user THEN 'Not System User' ELSE 'Undefined' END AS is_system_user,
+       CASE WHEN is_employee THEN 'Employee' WHEN NOT is_employee THEN 'Not Employee' ELSE 'Undefined' END AS is_employee,
+       CASE WHEN is_salesperson THEN 'Salesperson' WHEN NOT is_salesperson THEN 'Not Salesperson' ELSE 'Undefined' END AS is_salesperson
+FROM people
+UNION ALL SELECT 0, 'Undefined', 'Undefined', 'Undefined', 'Undefined', 'Undefined', 'Undefined'
+UNION ALL SELECT -1, 'Invalid', 'Invalid', 'Invalid', 'Invalid', 'Invalid', 'Invalid'
+"""
+
+DIM_CUSTOMER_MEMBERSHIP_SQL = """
+SELECT customer_id, coalesce(membership, 'Undefined') AS membership, begin_effective_date, end_effective_date
+FROM (SELECT DISTINCT * FROM memberships WHERE customer_id IS NOT NULL)
+UNION ALL SELECT 0, 'Undefined', NULL, NULL
+UNION ALL SELECT -1, 'Invalid', NULL, NULL
+"""
+
+DIM_DATE_SQL = """
+WITH d AS (SELECT g::DATE AS date FROM generate_series(TIMESTAMP '2010-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) t(g)),
+hol AS (SELECT code_date, code_name FROM code_lists WHERE code_set = 'holiday' AND code_date IS NOT NULL)
+SELECT d.date,
+       strftime(d.date, '%A') AS day_of_week,
+       strftime(d.date, '%a') AS day_of_week_short,
+       CASE WHEN dayofweek(d.date) IN (0, 6) THEN 'Weekend' ELSE 'Weekday' END AS is_weekday_or_weekend,
+       weekofyear(d.date)::INT AS week_number,
+       strftime(d.date, '%G%V') AS year_week_number,
+       strftime(d.date, '%G/W%V') AS year_week,
+       strftime(d.date, '%B') AS month_name,
+       month(d.date)::INT AS month,
+       strftime(d.date, '%Y%m') AS year_month_number,
+       strftime(d.date, '%Y/M%m') AS year_month,
+       quarter(d.date)::INT AS quarter,
+       year(d.date)::VARCHAR || quarter(d.date)::VARCHAR AS year_quarter_number,
+       year(d.date)::VARCHAR || '/Q' || quarter(d.date)::VARCHAR AS year_quarter,
+       year(d.date)::INT AS year,
+       CASE WHEN hol.code_date IS NOT NULL THEN 'Holiday' ELSE 'Not Holiday' END AS is_holiday,
+       coalesce(hol.code_name, 'Undefined') AS holiday_name
+FROM d LEFT JOIN hol ON hol.code_date = d.date
+"""
+
+DIM_YEAR_MONTH_COMPARING_SQL = "WITH dd AS (" + DIM_DATE_SQL + """)
+SELECT date AS date_for_reporting, 'Current Year' AS comparing_type, date AS date_for_joining FROM dd
+UNION ALL
+SELECT date, 'Last Year', (date - INTERVAL 1 YEAR)::DATE FROM dd
+"""

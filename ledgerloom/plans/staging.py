@@ -128,3 +128,21 @@ __all__ = [
     "sales_orders_latest",
     "state_provinces",
 ]
+
+
+# Reference SQL (DuckDB) for the current line and header versions; other reference queries
+# start from these two CTEs, named l and h.
+LATEST_LINES_AND_HEADERS_SQL = """
+WITH l AS (
+    SELECT * FROM order_lines
+    QUALIFY row_number() OVER (PARTITION BY order_line_id ORDER BY last_edited_when DESC) = 1
+),
+h AS (
+    SELECT * FROM sales_orders
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_edited_when DESC) = 1
+)
+"""
+
+ORDER_LINES_LATEST_SQL = LATEST_LINES_AND_HEADERS_SQL + "SELECT * FROM l"
+
+SALES_ORDERS_LATEST_SQL = LATEST_LINES_AND_HEADERS_SQL + "SELECT * FROM h"
