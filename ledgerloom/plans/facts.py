@@ -21,6 +21,7 @@ from ledgerloom.plans.dimensions import (
     indicator_key,
 )
 from ledgerloom.plans.staging import order_lines_latest, sales_orders_latest
+from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import read_table
 
 REPORT_MONTH = dt.date(2016, 4, 1)
@@ -203,7 +204,8 @@ def dim_customer_attribute(fact: DataFrame, report_month: dt.date = REPORT_MONTH
     """Per customer key: active months, lifetime and report-month totals and two segments.
 
     Segments come from global percent ranks (scalable form, see ``operators.ranking``):
-    High if 0.8 < p < 1, Low if p <= 0.5, else Medium.
+    High if 0.8 < p < 1, Low if p <= 0.5, else Medium. Runs one job that writes the
+    per-customer totals to the checkpoint folder, so the fact is computed once.
     """
     orders = _order_grain(fact, report_month)
     agg = orders.groupBy("customer_key").agg(
@@ -215,6 +217,9 @@ def dim_customer_attribute(fact: DataFrame, report_month: dt.date = REPORT_MONTH
         F.count("_lm_order").alias("lastmonth_sales_order_quantity"),
         F.sum("_lm_qty").cast("bigint").alias("lastmonth_item_quantity"),
     )
+    # One row per customer key, read three times by the ranking: materialise it once so the
+    # fact is computed once.
+    agg = cut_lineage(agg)
     ranked = with_percent_ranks(
         agg, {"lifetime_monetary_amount": "_p_lifetime", "lastmonth_monetary_amount": "_p_lastmonth"}, key=["customer_key"]
     )
@@ -277,11 +282,18 @@ def fact_customer_snapshot_by_month(fact: DataFrame, calendar: DataFrame, attrib
     months come from windows per customer key (at most one row per calendar month each, so no
     key can overload a task); the four monthly percent ranks use the count-based ranking, so a
     month with many customers is spread over many tasks. Segments: High if 0.8 <= p <= 1,
-    Medium if 0.5 <= p <= 0.8, else Low; NULL measures rank lowest.
+    Medium if 0.5 <= p <= 0.8, else Low; NULL measures rank lowest. Runs one job that writes
+    the customer-month sales to the checkpoint folder, so the fact is computed once.
     """
-    spans = customer_activity(fact) if attributes is None else attributes
+    # Customer-month sales are far smaller than the fact and feed the spans, the grid join and
+    # (through the ranks) several later reads: materialise them once.
+    monthly = cut_lineage(monthly_sales(fact))
+    if attributes is None:
+        spans = monthly.groupBy("customer_key").agg(F.min("year_month").alias("start_month"), F.max("year_month").alias("end_month"))
+    else:
+        spans = attributes
     grid = expand_months(spans, "customer_key", "start_month", "end_month", calendar_months(calendar))
-    dense = grid.join(monthly_sales(fact), ["customer_key", "year_month"], "left")
+    dense = grid.join(monthly, ["customer_key", "year_month"], "left")
     w = Window.partitionBy("customer_key").orderBy("year_month")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     trailing = w.rowsBetween(-11, Window.currentRow)
@@ -344,7 +356,7 @@ def load_fact_customer_snapshot_by_month(
 
 
 def category_joined_fact(fact: DataFrame, product_categories: DataFrame, category_dim: DataFrame) -> DataFrame:
-    """Fact rows with the level names of each distinct category of their product.
+    """Gross per product, with the level names of each distinct category of the product.
 
     Lines whose product has no category row, or whose category is not in the dimension, keep
     NULL level names.
@@ -353,7 +365,9 @@ def category_joined_fact(fact: DataFrame, product_categories: DataFrame, categor
     levels = category_dim.select(
         F.col("category_key").alias("_cat_key"), *[f"category_level_{k}_name" for k in range(1, 5)]
     )
-    f = fact.select("product_key", "gross_amount")
+    # Sum per product first: Spark combines rows inside each task, so a product on a tenth of
+    # all lines costs nothing extra, and only one row per product meets the categories.
+    f = fact.groupBy("product_key").agg(F.sum("gross_amount").alias("gross_amount"))
     j = f.join(broadcast_if_small(pairs), F.col("product_key") == F.col("_pc_product"), "left")
     return j.join(broadcast_if_small(levels), F.col("_pc_category") == F.col("_cat_key"), "left")
 
