@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.sources.schemas import RAW_TABLES
 
@@ -32,3 +33,23 @@ class Tables:
         if name in RAW_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_file_tree(spark: SparkSession, root: str, snapshot: str = "current", glob: str | None = None) -> DataFrame:
+    """Every file under the folder ``root`` as rows of the ``source_files`` shape.
+
+    Uses Spark's binary file source with recursive lookup, so files are listed and read by the
+    executors in parallel. Spark's file sources skip empty files and names starting with '_'
+    or '.', so a corpus that must keep those is best exported to a ``source_files`` table.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
+    return files.select(
+        F.regexp_replace(F.col("path"), "^file:", "").alias("path"),
+        F.lit(snapshot).alias("snapshot"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length"),
+        F.col("content"),
+    )
