@@ -658,3 +658,105 @@ SELECT date AS date_for_reporting, 'Current Year' AS comparing_type, date AS dat
 UNION ALL
 SELECT date, 'Last Year', (date - INTERVAL 1 YEAR)::DATE FROM dd
 """
+
+
+# Surrogate key of a text in DuckDB: the same 60-bit MD5 prefix as ``surrogate_key``.
+def _key_sql(text: str) -> str:
+    return f"('0x' || substr(md5({text}), 1, 15))::BIGINT"
+
+
+DIM_CITY_SQL = """
+WITH st AS (
+    SELECT code_id AS state_province_key, code_name AS state_province_name,
+           json_extract_string(details, '$.sales_territory') AS sales_territory,
+           TRY_CAST(json_extract_string(details, '$.country_id') AS BIGINT) AS country_key,
+           json_extract_string(details, '$.country_name') AS country_name,
+           json_extract_string(details, '$.country_type') AS country_type,
+           json_extract_string(details, '$.continent') AS continent_name,
+           json_extract_string(details, '$.region') AS region_name,
+           json_extract_string(details, '$.subregion') AS subregion_name
+    FROM code_lists WHERE code_set = 'state_province'
+    UNION ALL SELECT 0, 'Undefined', 'Undefined', 0, 'Undefined', 'Undefined', 'Undefined', 'Undefined', 'Undefined'
+    UNION ALL SELECT -1, 'Invalid', 'Invalid', -1, 'Invalid', 'Invalid', 'Invalid', 'Invalid', 'Invalid'
+),
+c AS (
+    SELECT code_id AS city_key, code_name AS city_name, coalesce(parent_code_id, 0) AS state_province_key FROM code_lists WHERE code_set = 'city'
+    UNION ALL SELECT 0, 'Undefined', 0
+    UNION ALL SELECT -1, 'Invalid', -1
+)
+SELECT c.city_key, c.city_name, c.state_province_key,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.state_province_name END AS state_province_name,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.sales_territory END AS sales_territory,
+       CASE WHEN st.state_province_key IS NULL THEN -1 ELSE st.country_key END AS country_key,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.country_name END AS country_name,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.country_type END AS country_type,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.continent_name END AS continent_name,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.region_name END AS region_name,
+       CASE WHEN st.state_province_key IS NULL THEN 'Invalid' ELSE st.subregion_name END AS subregion_name
+FROM c LEFT JOIN st ON st.state_province_key = c.state_province_key
+"""
+
+DIM_SALES_ORDER_LINE_INDICATOR_SQL = f"""
+WITH pt AS ({DIM_PACKAGE_TYPE_SQL}),
+lab AS (SELECT * FROM (VALUES ('Undersupply Backordered'), ('Not Undersupply Backordered'), ('Undefined'), ('Invalid')) t(is_undersupply_backordered))
+SELECT lab.is_undersupply_backordered, pt.package_type_key, pt.package_type_name,
+       {_key_sql("lab.is_undersupply_backordered || ',' || pt.package_type_key::VARCHAR")} AS sales_order_line_indicator_key
+FROM lab CROSS JOIN pt
+"""
+
+# Customer versions: every customer (and the two sentinel customers) with each membership period.
+CUSTOMER_VERSIONS_SQL = f"""
+mem AS (
+    SELECT customer_id, coalesce(membership, 'Undefined') AS membership, begin_effective_date, end_effective_date
+    FROM (SELECT DISTINCT * FROM memberships WHERE customer_id IS NOT NULL)
+    UNION ALL SELECT 0, 'Undefined', NULL, NULL
+    UNION ALL SELECT -1, 'Invalid', NULL, NULL
+),
+v AS (
+    SELECT c.customer_id,
+           CASE WHEN c.customer_id = 0 THEN 0 WHEN c.customer_id = -1 THEN -1
+                ELSE {_key_sql("c.customer_id::VARCHAR || m.membership || strftime(m.begin_effective_date, '%Y-%m-%d')")} END AS customer_key,
+           m.begin_effective_date AS b, m.end_effective_date AS e
+    FROM (SELECT customer_id FROM customers UNION ALL SELECT 0 UNION ALL SELECT -1) c
+    LEFT JOIN mem m ON m.customer_id = c.customer_id
+)
+"""
+
+DIM_CATEGORY_SQL = """
+WITH m AS (
+    SELECT category_id AS category_key, coalesce(category_name, 'Undefined') AS category_name,
+           coalesce(parent_category_id, 0) AS parent_category_key, coalesce(category_level, 0) AS category_level
+    FROM categories
+    UNION ALL SELECT 0, 'Undefined', 0, 0
+    UNION ALL SELECT -1, 'Invalid', -1, -1
+),
+n AS (SELECT m.*, p.category_name AS parent_category_name FROM m LEFT JOIN m p ON p.category_key = m.parent_category_key),
+j AS (
+    SELECT n.*, u1.parent_category_key AS k2, u1.parent_category_name AS n2, u2.parent_category_key AS k3, u2.parent_category_name AS n3
+    FROM n LEFT JOIN n u1 ON u1.category_key = n.parent_category_key
+    LEFT JOIN n u2 ON u2.category_key = u1.parent_category_key
+    WHERE n.category_level BETWEEN 1 AND 4
+)
+SELECT category_key, category_name, parent_category_key, parent_category_name, category_level,
+       CASE category_level WHEN 1 THEN category_key WHEN 2 THEN parent_category_key WHEN 3 THEN k2 WHEN 4 THEN k3 END AS category_level_1_key,
+       CASE category_level WHEN 1 THEN category_name WHEN 2 THEN parent_category_name WHEN 3 THEN n2 WHEN 4 THEN n3 END AS category_level_1_name,
+       CASE category_level WHEN 1 THEN 0 WHEN 2 THEN category_key WHEN 3 THEN parent_category_key WHEN 4 THEN k2 END AS category_level_2_key,
+       CASE category_level WHEN 1 THEN 'Undefined' WHEN 2 THEN category_name WHEN 3 THEN parent_category_name WHEN 4 THEN n2 END AS category_level_2_name,
+       CASE WHEN category_level < 3 THEN 0 WHEN category_level = 3 THEN category_key ELSE parent_category_key END AS category_level_3_key,
+       CASE WHEN category_level < 3 THEN 'Undefined' WHEN category_level = 3 THEN category_name ELSE parent_category_name END AS category_level_3_name,
+       CASE WHEN category_level < 4 THEN 0 ELSE category_key END AS category_level_4_key,
+       CASE WHEN category_level < 4 THEN 'Undefined' ELSE category_name END AS category_level_4_name
+FROM j
+"""
+
+DIM_CATEGORY_MAP_BRIDGE_SQL = f"""
+WITH c AS ({DIM_CATEGORY_SQL})
+SELECT category_name AS parent_category, category_name AS child_category FROM c
+UNION ALL
+SELECT parent_category_name, category_name FROM c WHERE parent_category_key <> 0
+UNION ALL
+SELECT p.parent_category_name, c.category_name FROM c JOIN c p ON p.category_name = c.parent_category_name WHERE p.parent_category_key <> 0
+UNION ALL
+SELECT g.parent_category_name, c.category_name FROM c JOIN c i ON i.category_name = c.parent_category_name
+JOIN c g ON g.category_name = i.parent_category_name WHERE g.parent_category_key <> 0
+"""

@@ -20,7 +20,9 @@ from ledgerloom.plans.dimensions import (
     dim_date,
     indicator_key,
 )
-from ledgerloom.plans.staging import order_lines_latest, sales_orders_latest
+from ledgerloom.plans import dimensions as D
+from ledgerloom.plans.dimensions import CUSTOMER_VERSIONS_SQL
+from ledgerloom.plans.staging import LATEST_LINES_AND_HEADERS_SQL, order_lines_latest, sales_orders_latest
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import read_table
 
@@ -151,6 +153,7 @@ def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest:
     od = F.col("order_date")
     cond = (
         (F.col("customer_id") == F.col("_v_customer_id"))
+        & od.isNotNull()
         & (F.col("_v_begin").isNull() | (F.col("_v_begin") <= od))
         & (F.col("_v_end").isNull() | (od <= F.col("_v_end")))
     )
@@ -401,3 +404,83 @@ def category_sales(fact: DataFrame, product_categories: DataFrame, category_dim:
 def load_category_sales(spark: SparkSession, root: str) -> DataFrame:
     fact = load_fact_sales_order_line(spark, root)
     return category_sales(fact, read_table(spark, root, "product_categories"), dim_category(read_table(spark, root, "categories")))
+
+
+# --- reference SQL (DuckDB), used by the tests ----------------------------------------------
+
+# Latest lines left-joined to latest headers, with amounts and the filled keys of the fact.
+_FACT_LINES_SQL = LATEST_LINES_AND_HEADERS_SQL + ", " + CUSTOMER_VERSIONS_SQL + """,
+j AS (
+    SELECT l.order_line_id AS sales_order_line_key, coalesce(l.order_id, 0) AS sales_order_key,
+           coalesce(l.stock_item_id, 0) AS product_key, coalesce(l.package_type_id, 0) AS package_type_key,
+           coalesce(l.description, 'Undefined') AS description, l.quantity, l.unit_price, l.tax_rate,
+           l.quantity * l.unit_price AS gross_amount,
+           l.quantity * l.unit_price * l.tax_rate * 0.01 AS tax_amount,
+           l.quantity * l.unit_price * (100 - l.tax_rate) * 0.01 AS net_amount,
+           l.picking_completed_when::DATE AS picking_completed_when,
+           h.order_id AS hid, h.customer_id AS hc, h.order_date, h.expected_delivery_date,
+           h.picking_completed_when::DATE AS order_picking_completed_when,
+           CASE WHEN h.order_id IS NULL THEN 'Invalid' WHEN h.is_undersupply_backordered THEN 'Undersupply Backordered'
+                WHEN NOT h.is_undersupply_backordered THEN 'Not Undersupply Backordered' ELSE 'Undefined' END AS backorder_label,
+           coalesce(h.backorder_order_id, -1) AS backorder_order_key, coalesce(h.picked_by_person_id, -1) AS picked_by_person_key,
+           coalesce(h.salesperson_person_id, -1) AS salesperson_person_key, coalesce(h.contact_person_id, -1) AS contact_person_key,
+           coalesce(h.customer_purchase_order_number, 'Invalid') AS customer_purchase_order_number
+    FROM l LEFT JOIN h ON h.order_id = l.order_id
+)
+"""
+
+FACT_SALES_ORDER_LINE_SQL = _FACT_LINES_SQL + f"""
+SELECT sales_order_line_key, sales_order_key,
+       {D._key_sql("backorder_label || ',' || package_type_key::VARCHAR")} AS sales_order_line_indicator_key,
+       product_key, backorder_order_key, coalesce(v.customer_key, -1) AS customer_key, picked_by_person_key,
+       salesperson_person_key, contact_person_key, customer_purchase_order_number, description, quantity, unit_price,
+       tax_rate, gross_amount, tax_amount, net_amount, order_date, expected_delivery_date, picking_completed_when,
+       order_picking_completed_when
+FROM j LEFT JOIN v ON v.customer_id = j.hc
+"""
+
+FACT_SALES_ORDER_LINE_POINT_IN_TIME_SQL = _FACT_LINES_SQL + """,
+m AS (
+    SELECT j.*, v.customer_key,
+           row_number() OVER (PARTITION BY j.sales_order_line_key ORDER BY v.b DESC NULLS LAST, v.customer_key DESC NULLS LAST) AS rn
+    FROM j LEFT JOIN v ON v.customer_id = j.hc AND j.order_date IS NOT NULL
+        AND (v.b IS NULL OR v.b <= j.order_date) AND (v.e IS NULL OR j.order_date <= v.e)
+)
+SELECT sales_order_line_key, sales_order_key, coalesce(customer_key, -1) AS customer_key, product_key,
+       gross_amount, tax_amount, net_amount, order_date
+FROM m WHERE rn = 1
+"""
+
+DIM_CUSTOMER_ATTRIBUTE_SQL = "WITH f AS (" + FACT_SALES_ORDER_LINE_SQL + """),
+a AS (
+    SELECT customer_key,
+           date_trunc('month', min(order_date))::DATE AS start_month, date_trunc('month', max(order_date))::DATE AS end_month,
+           sum(gross_amount) AS lifetime_monetary_amount, count(DISTINCT sales_order_key) AS lifetime_sales_order_quantity,
+           coalesce(sum(gross_amount) FILTER (WHERE date_trunc('month', order_date) = DATE '2016-04-01'), 0) AS lastmonth_monetary_amount,
+           count(DISTINCT sales_order_key) FILTER (WHERE date_trunc('month', order_date) = DATE '2016-04-01') AS lastmonth_sales_order_quantity,
+           coalesce(sum(quantity) FILTER (WHERE date_trunc('month', order_date) = DATE '2016-04-01'), 0) AS lastmonth_item_quantity
+    FROM f GROUP BY 1
+),
+r AS (
+    SELECT *, percent_rank() OVER (ORDER BY lifetime_monetary_amount ASC NULLS FIRST) AS p1,
+              percent_rank() OVER (ORDER BY lastmonth_monetary_amount ASC NULLS FIRST) AS p2
+    FROM a
+)
+SELECT customer_key, start_month, end_month, lifetime_monetary_amount, lifetime_sales_order_quantity,
+       CASE WHEN p1 > 0.8 AND p1 < 1 THEN 'High' WHEN p1 <= 0.5 THEN 'Low' ELSE 'Medium' END AS lifetime_monetary_segment,
+       lastmonth_monetary_amount, lastmonth_sales_order_quantity, lastmonth_item_quantity,
+       CASE WHEN p2 > 0.8 AND p2 < 1 THEN 'High' WHEN p2 <= 0.5 THEN 'Low' ELSE 'Medium' END AS lastmonth_monetary_segment
+FROM r
+"""
+
+CATEGORY_SALES_SQL = "WITH f AS (" + FACT_SALES_ORDER_LINE_SQL + "), dc AS (" + D.DIM_CATEGORY_SQL + """),
+pc AS (SELECT DISTINCT product_id, category_id FROM product_categories),
+x AS (
+    SELECT f.gross_amount, d.category_level_1_name AS n1, d.category_level_2_name AS n2, d.category_level_3_name AS n3, d.category_level_4_name AS n4
+    FROM f LEFT JOIN pc ON pc.product_id = f.product_key LEFT JOIN dc d ON d.category_key = pc.category_id
+)
+SELECT 1 AS category_level, n1 AS category_name, sum(gross_amount) AS gross_amount FROM x GROUP BY 2
+UNION ALL SELECT 2, n2, sum(gross_amount) FROM x WHERE n2 IS NOT NULL AND n2 <> 'Undefined' GROUP BY 2
+UNION ALL SELECT 3, n3, sum(gross_amount) FROM x WHERE n3 IS NOT NULL AND n3 <> 'Undefined' GROUP BY 2
+UNION ALL SELECT 4, n4, sum(gross_amount) FROM x WHERE n4 IS NOT NULL AND n4 <> 'Undefined' GROUP BY 2
+"""
