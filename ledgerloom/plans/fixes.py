@@ -297,13 +297,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_results(results: DataFrame, out: str, buckets: int = 64) -> DataFrame:
+def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame:
     """Write one result row per file into ``out``, partitioned by language, keyed by path.
 
     Rows for the same paths are replaced and all others kept. Rows are placed in path-hash
     buckets inside each language, and only the buckets that receive new rows are rewritten
     (dynamic partition overwrite); the merged rows are checkpointed first, so the write never
-    reads the folder it replaces. Returns the written table read back.
+    reads the folder it replaces. The write keeps the input's tasks (each sorted by bucket), so
+    its parallelism follows the data, not the number of buckets. Returns the table read back.
     """
     spark = results.sparkSession
     bucket = F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int").alias("path_bucket")
@@ -316,7 +317,7 @@ def write_results(results: DataFrame, out: str, buckets: int = 64) -> DataFrame:
     else:
         merged = new
     (
-        merged.repartition("language", "path_bucket")
+        merged.sortWithinPartitions("language", "path_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("language", "path_bucket")

@@ -27,7 +27,7 @@ from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans import facts as FA
 from ledgerloom.plans.checks import ingest_python_findings, ingest_sql_findings
 from ledgerloom.plans.staging import sales_orders_latest
-from ledgerloom.session import work_folder
+from ledgerloom.session import cut_lineage, work_folder
 from ledgerloom.sources.schemas import RAW_TABLES
 from ledgerloom.sources.tables import read_table, table_path
 
@@ -149,15 +149,21 @@ def _group_log_stream(
     headers = sales_orders_latest(read_table(spark, root, "sales_orders"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = latest_version(batch, "order_line_id", "last_edited_when")
-        before = current_lines(spark, out, upto=batch_id - 1)
+        new = cut_lineage(latest_version(batch, "order_line_id", "last_edited_when"))
+        ids = new.select("order_line_id")
+        earlier = read_log(spark, out, LOG, upto=batch_id - 1)
         write_batch(new, out, LOG, batch_id)
         touched_lines = new.select("order_line_id", "order_id")
-        if before is not None:
-            old = before.join(new.select("order_line_id"), "order_line_id", "left_semi").select("order_line_id", "order_id")
-            touched_lines = touched_lines.unionByName(old)
+        if earlier is not None:
+            # Only earlier versions of this batch's lines are merged, not the whole log.
+            old = merged(earlier.join(ids, "order_line_id", "left_semi"), "order_line_id", "last_edited_when", LINE_COLUMNS)
+            touched_lines = touched_lines.unionByName(old.select("order_line_id", "order_id"))
         touched = group_of(touched_lines.join(headers, "order_id")).select(*keys).distinct()
-        now = current_lines(spark, out, upto=batch_id)
+        # Lines that ever sat on an order of a touched group; only they are merged again.
+        orders = group_of(headers).join(touched, [*keys], "left_semi")
+        log = read_log(spark, out, LOG, upto=batch_id)
+        candidates = log.join(orders.select("order_id").distinct(), "order_id", "left_semi").select("order_line_id").distinct()
+        now = merged(log.join(candidates, "order_line_id", "left_semi"), "order_line_id", "last_edited_when", LINE_COLUMNS)
         rows = group_of(now.join(headers, "order_id"))
         fresh = aggregate(rows.join(touched, [*keys], "left_semi"))
         tomb = touched.join(fresh.select(*keys), [*keys], "left_anti")
@@ -176,9 +182,10 @@ def current_groups(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFr
 
 
 def _daily_rows(lines: DataFrame) -> DataFrame:
-    return lines.filter(F.col("order_date").isNotNull()).select(
-        "order_date", "order_line_id", (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross")
-    ) if "quantity" in lines.columns else lines.filter(F.col("order_date").isNotNull()).select("order_date")
+    cols = ["order_date", "order_id"]
+    if "quantity" in lines.columns:
+        cols.append((F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross"))
+    return lines.filter(F.col("order_date").isNotNull()).select(*cols)
 
 
 def _daily_aggregate(rows: DataFrame) -> DataFrame:

@@ -63,3 +63,21 @@ def test_late_old_version_does_not_replace_newer(spark):
     spark.createDataFrame([older, other], ORDER_LINES).coalesce(1).write.parquet(f"{root}/order_lines.parquet/part=2")
     rows = {r.order_line_id: r.quantity for r in U.upsert_order_lines(spark, root, out).collect()}
     assert rows == {1: 3, 2: 1}
+
+
+def test_multi_batch_aggregates_equal_batch(spark, sf):
+    # The order lines are split into four files in an order unrelated to edit time, so later
+    # versions of a line can arrive before earlier ones.
+    root = work_folder(spark, "test-multi")
+    lines = spark.read.schema(ORDER_LINES).parquet(f"{sf}/order_lines.parquet")
+    lines.repartition(4, "order_line_id", "last_edited_when").write.parquet(f"{root}/order_lines.parquet")
+    spark.read.parquet(f"{sf}/sales_orders.parquet").write.parquet(f"{root}/sales_orders.parquet")
+    daily = U.daily_sales_stream(spark, root, work_folder(spark, "test-multi-daily"))
+    batch = A.current_lines(spark, root, require_date=True).groupBy("order_date").agg(
+        A.F.count(A.F.lit(1)).alias("lines"), A.F.sum("gross").cast("decimal(38,2)").alias("gross_amount")
+    )
+    cols = ["order_date", "lines", "gross_amount"]
+    assert spark_rows(daily, cols) == spark_rows(batch, cols)
+    cm = U.customer_month_totals_stream(spark, root, work_folder(spark, "test-multi-cm"))
+    cols = ["customer_id", "month", "gross_amount", "orders"]
+    assert spark_rows(cm, cols) == spark_rows(A.load_customer_monthly_spend(spark, root), cols)
