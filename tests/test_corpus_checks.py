@@ -250,3 +250,12 @@ def test_audit_resume_finishes_without_doubling(spark, sf):
     assert len(paths) == len(set(paths)) == files.count()
     summary = {(r.language, r.status): r.files for r in X.audit_summary(final).collect()}
     assert sum(summary.values()) == files.count()
+
+
+def test_json_quarantine_writes_two_outputs(spark, odd):
+    base = work_folder(spark, "test-json-split")
+    K.write_json_quarantine(C.routed_files(odd), f"{base}/valid", f"{base}/quarantine")
+    valid = [r.path for r in spark.read.parquet(f"{base}/valid").collect()]
+    bad = spark.read.parquet(f"{base}/quarantine").collect()
+    assert valid == ["/r/a/Json_Scripts/ok.json"]
+    assert [(r.path, r.rule) for r in bad] == [("/r/a/Json_Scripts/bad.json", K.JSON_DECODING_ERROR)]
