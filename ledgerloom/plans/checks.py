@@ -154,13 +154,16 @@ def json_quarantine(files: DataFrame) -> DataFrame:
 
 
 def write_json_quarantine(files: DataFrame, valid_out: str, quarantine_out: str) -> None:
-    """Write valid JSON files and quarantined ones (with their reason) to separate outputs."""
+    """Write valid JSON files and quarantined ones (with their reason) to two new outputs.
+
+    Existing outputs are never replaced: the write fails if either folder exists.
+    """
     verdicts = json_quarantine(files)
     joined = files.filter(F.col("language") == F.lit("json")).select("path", "content").join(verdicts, "path")
     joined.persist()
     try:
-        joined.filter("valid").select("path", "content").write.mode("overwrite").parquet(valid_out)
-        joined.filter(~F.col("valid")).select("path", "content", "rule", "message").write.mode("overwrite").parquet(quarantine_out)
+        joined.filter("valid").select("path", "content").write.mode("errorifexists").parquet(valid_out)
+        joined.filter(~F.col("valid")).select("path", "content", "rule", "message").write.mode("errorifexists").parquet(quarantine_out)
     finally:
         joined.unpersist()
 

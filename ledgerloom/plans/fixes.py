@@ -297,33 +297,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_results(spark: SparkSession, out: str) -> DataFrame:
+    """The current result table in ``out``: for each (language, bucket) its newest version."""
+    t = spark.read.parquet(out)
+    newest = t.groupBy("language", "path_bucket").agg(F.max("version").alias("version"))
+    return t.join(newest, ["language", "path_bucket", "version"], "left_semi")
+
+
 def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame:
     """Write one result row per file into ``out``, partitioned by language, keyed by path.
 
-    Rows for the same paths are replaced and all others kept. Rows are placed in path-hash
-    buckets inside each language, and only the buckets that receive new rows are rewritten
-    (dynamic partition overwrite); the merged rows are checkpointed first, so the write never
-    reads the folder it replaces. The write keeps the input's tasks (each sorted by bucket), so
-    its parallelism follows the data, not the number of buckets. Returns the table read back.
+    Rows for the same paths are replaced and all others kept, without deleting anything: rows
+    are placed in path-hash buckets inside each language, and each run appends a new version
+    of only the buckets that receive new rows (new rows plus the bucket's other current rows).
+    Readers take each bucket's newest version (``read_results``). The merged rows are
+    checkpointed first, so the write never reads the folder it appends to. The write keeps the
+    input's tasks (each sorted by bucket), so its parallelism follows the data, not the number
+    of buckets. Returns the current table read back.
     """
     spark = results.sparkSession
     bucket = F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int").alias("path_bucket")
     new = results.select(*RESULT_COLUMNS, bucket)
     if _exists(spark, out):
-        old = spark.read.parquet(out)
+        old = read_results(spark, out)
+        version = (old.agg(F.max("version")).first()[0] or 0) + 1
         touched = new.select("language", "path_bucket").distinct()
         kept = old.join(touched, ["language", "path_bucket"], "left_semi").join(new.select("path"), "path", "left_anti")
         merged = cut_lineage(new.unionByName(kept.select(*new.columns)))
     else:
+        version = 1
         merged = new
     (
-        merged.sortWithinPartitions("language", "path_bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("language", "path_bucket")
+        merged.withColumn("version", F.lit(version))
+        .sortWithinPartitions("language", "path_bucket")
+        .write.mode("append")
+        .partitionBy("language", "path_bucket", "version")
         .parquet(out)
     )
-    return spark.read.parquet(out).select(*RESULT_COLUMNS)
+    return read_results(spark, out).select(*RESULT_COLUMNS)
 
 
 def audit_summary(results: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ its lines is written as a tombstone and dropped on read.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,8 +62,13 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 
 def write_batch(df: DataFrame, out: str, part: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own log folder (overwritten when the batch replays)."""
-    df.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}")
+    """Write one micro-batch's rows to a new attempt folder of its batch.
+
+    A batch replayed after a stop writes a second attempt with the same rows; the merge on
+    read keeps one of identical rows, so a replay neither doubles nor loses anything, and no
+    folder is ever deleted.
+    """
+    df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_log(spark: SparkSession, out: str, part: str, schema: str | None = None, upto: int | None = None) -> DataFrame | None:
@@ -70,7 +76,7 @@ def read_log(spark: SparkSession, out: str, part: str, schema: str | None = None
     path = f"{out.rstrip('/')}/{part}"
     if not _exists(spark, path):
         return None
-    df = spark.read.option("basePath", path).parquet(path)
+    df = spark.read.option("basePath", path).parquet(path).drop("attempt")
     if upto is not None:
         df = df.filter(F.col("batch_id") <= upto)
     return df
@@ -99,8 +105,8 @@ def merged(log: DataFrame | None, key: Sequence[str] | str, version: str, column
 
 
 def compact(df: DataFrame, out: str, partition_by: Sequence[str] = ()) -> None:
-    """Rewrite a merged table as plain Parquet at ``out``."""
-    w = df.write.mode("overwrite")
+    """Write a merged table as plain Parquet to the new folder ``out``."""
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(out)
