@@ -141,7 +141,8 @@ def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest:
     """Order-line fact with the customer version valid on the order date: one row per line.
 
     A version matches when begin <= order date <= end (a NULL bound is open); among several,
-    the latest begin wins. Lines with no match get customer key -1.
+    the latest begin wins (then the larger key). Lines with no match, no header or no order
+    date get customer key -1.
     """
     joined = _lines_with_headers(lines_latest, headers_latest)
     v = versions.select(
@@ -157,13 +158,14 @@ def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest:
         & (F.col("_v_begin").isNull() | (F.col("_v_begin") <= od))
         & (F.col("_v_end").isNull() | (od <= F.col("_v_end")))
     )
-    matched = joined.join(v, cond, "left")
-    # The join clusters rows by customer_id, so this window needs no further shuffle.
-    pick = Window.partitionBy("customer_id", "sales_order_line_key").orderBy(
-        F.col("_v_begin").desc_nulls_last(), F.col("customer_key").desc_nulls_last()
-    )
-    best = matched.withColumn("_rn", F.row_number().over(pick)).filter(F.col("_rn") == 1)
-    return _fact_select(best)
+    # Only (line, customer, order date) meets the versions, and the pick is keyed by line: a
+    # customer holding a large share of all lines is then spread over every task, and since a
+    # shuffle by line follows anyway, AQE is free to split that customer's side of the join.
+    narrow = joined.select("sales_order_line_key", "customer_id", "order_date").filter(F.col("customer_id").isNotNull() & od.isNotNull())
+    matched = narrow.join(v, cond, "inner")
+    best = matched.groupBy("sales_order_line_key").agg(F.max(F.struct("_v_begin", "customer_key")).alias("_best"))
+    best = best.select(F.col("sales_order_line_key").alias("_b_line"), F.col("_best.customer_key").alias("customer_key"))
+    return _fact_select(joined.join(best, F.col("sales_order_line_key") == F.col("_b_line"), "left"))
 
 
 def load_fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -2,11 +2,13 @@
 
 Every job reads its table as a file stream with the declared schema and handles each
 micro-batch in ``foreachBatch``. A batch is written into a change log under
-``<out>/log/batch_id=<n>``: a replayed batch (after a stop before its commit) overwrites its own
-folder, so a restart from the checkpoint never loses or doubles rows. The current table is the
-change log merged by key on read, the newest version winning, so a late row carrying an old
-edit time changes nothing, while a late row that is genuinely newer replaces its key.
-``compact`` rewrites the merged table as plain Parquet when readers want no merge.
+``<out>/log/batch_id=<n>/attempt=<id>``: a batch replayed after a stop before its commit writes
+a second attempt with the same rows, and the merge on read keeps one of identical rows, so a
+restart from the checkpoint never loses or doubles rows and nothing is deleted. The current
+table is the change log merged by key on read, the newest version winning, so a late row
+carrying an old edit time changes nothing, while a late row that is genuinely newer replaces
+its key. ``compact`` writes the merged table as plain Parquet to a new folder when readers
+want no merge.
 
 Aggregates whose inputs can be replaced (daily and customer-month sales) are kept as a second
 log of recomputed groups: each batch finds the groups its lines touch (their new and their
