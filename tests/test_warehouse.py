@@ -121,3 +121,10 @@ def test_count_based_rank_equals_percent_rank(values, ranges):
     ref = {r.id: r.p for r in df.select("id", F.percent_rank().over(Window.orderBy(F.col("v").asc_nulls_first())).alias("p")).collect()}
     assert ours.keys() == ref.keys()
     assert all(abs(ours[k] - ref[k]) < 1e-12 for k in ref)
+
+
+def test_sorted_outputs_come_back_in_order(spark, sf):
+    members = [r.customer_id for r in D.load_dim_customer_membership(spark, sf).collect()]
+    assert members == sorted(members)
+    dates = [r.date_for_reporting for r in D.load_dim_year_month_comparing(spark, sf).collect()]
+    assert dates == sorted(dates)
