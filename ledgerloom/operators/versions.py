@@ -22,3 +22,20 @@ def latest_version(df: DataFrame, key: str | Sequence[str], version: str) -> Dat
     others = [c for c in df.columns if c not in keys and c != version]
     merged = df.groupBy(*keys).agg(F.max(F.struct(version, *others)).alias("_latest"))
     return merged.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [version, *others]]).select(*df.columns)
+
+
+def latest_of_copies(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
+    """One row per ``key`` with the greatest ``version``, for tables whose rows that agree on
+    key and version are copies of each other.
+
+    Each column is taken with its own ``max_by`` over the version. Since rows tied on the
+    version are identical, every column comes from the same newest version. Unlike a struct
+    of all columns, separate aggregates let Catalyst drop the columns no consumer reads, so
+    the Parquet scan and the shuffle carry only what is used. Partial aggregation still runs
+    before the shuffle. Rows with a NULL version never win.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [c for c in df.columns if c not in keys and c != version]
+    dated = df.filter(F.col(version).isNotNull())
+    merged = dated.groupBy(*keys).agg(F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in others])
+    return merged.select(*df.columns)

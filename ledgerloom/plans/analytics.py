@@ -24,7 +24,9 @@ from ledgerloom.plans.staging import (
     holidays,
     order_lines_latest,
     sales_orders_latest,
+    HEADER_ATTRIBUTE_COLUMNS,
     LATEST_LINES_AND_HEADERS_SQL,
+    LINE_MEASURE_COLUMNS,
     STATE_PROVINCE_DETAILS,
 )
 from ledgerloom.sources.tables import read_table
@@ -37,8 +39,8 @@ def _sum_gross(c: str = "gross") -> F.Column:
 def current_lines(spark: SparkSession, root: str, **kw) -> DataFrame:
     """Latest lines with their latest header (see ``counted_lines``)."""
     return counted_lines(
-        order_lines_latest(read_table(spark, root, "order_lines")),
-        sales_orders_latest(read_table(spark, root, "sales_orders")),
+        order_lines_latest(read_table(spark, root, "order_lines"), LINE_MEASURE_COLUMNS),
+        sales_orders_latest(read_table(spark, root, "sales_orders"), HEADER_ATTRIBUTE_COLUMNS),
         **kw,
     )
 
@@ -136,7 +138,7 @@ def supplier_sales(lines: DataFrame, stock_items: DataFrame, suppliers: DataFram
 
 
 def load_supplier_sales(spark: SparkSession, root: str) -> DataFrame:
-    lines = order_lines_latest(read_table(spark, root, "order_lines")).select(
+    lines = order_lines_latest(read_table(spark, root, "order_lines"), ("stock_item_id", "quantity", "unit_price")).select(
         "stock_item_id", (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross")
     )
     return supplier_sales(lines, read_table(spark, root, "stock_items"), read_table(spark, root, "suppliers"))
@@ -284,7 +286,7 @@ def approx_top_items_by_quantity(lines: DataFrame, share: float = 0.01) -> DataF
 
 
 def load_approx_top_items_by_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return approx_top_items_by_quantity(order_lines_latest(read_table(spark, root, "order_lines")).select("stock_item_id", "quantity"))
+    return approx_top_items_by_quantity(order_lines_latest(read_table(spark, root, "order_lines"), ("stock_item_id", "quantity")))
 
 
 # --- forecast -----------------------------------------------------------------------------------

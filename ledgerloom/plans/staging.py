@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import gross_amount
 from ledgerloom.functions.labels import INVALID, UNDEFINED
 from ledgerloom.operators.lookup import add_sentinels
-from ledgerloom.operators.versions import latest_version
+from ledgerloom.operators.versions import latest_of_copies
 from ledgerloom.sources.tables import read_table
 
 STATE_PROVINCE_DETAILS = (
@@ -29,14 +29,32 @@ GEO_COLUMNS = (
 )
 
 
-def order_lines_latest(order_lines: DataFrame) -> DataFrame:
-    """Current state of the order lines: per order_line_id the version with the latest edit."""
-    return latest_version(order_lines, "order_line_id", "last_edited_when")
+# Columns the sales analytics read from lines and headers; projecting them before the merge
+# keeps long text (descriptions, notes) out of the scan and the shuffle.
+LINE_MEASURE_COLUMNS = ("order_id", "stock_item_id", "package_type_id", "quantity", "unit_price")
+HEADER_ATTRIBUTE_COLUMNS = ("customer_id", "salesperson_person_id", "backorder_order_id", "order_date", "is_undersupply_backordered")
 
 
-def sales_orders_latest(sales_orders: DataFrame) -> DataFrame:
-    """One header per order_id: the version with the latest edit (redelivered copies collapse)."""
-    return latest_version(sales_orders, "order_id", "last_edited_when")
+def order_lines_latest(order_lines: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Current state of the order lines: per order_line_id the version with the latest edit.
+
+    Rows that agree on key and edit time are copies, so each column is merged on its own and
+    Catalyst reads only the columns a consumer uses. ``columns`` narrows the input explicitly.
+    """
+    if columns:
+        order_lines = order_lines.select("order_line_id", "last_edited_when", *columns)
+    return latest_of_copies(order_lines, "order_line_id", "last_edited_when")
+
+
+def sales_orders_latest(sales_orders: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One header per order_id: the version with the latest edit (redelivered copies collapse).
+
+    Rows with the same order_id are copies, so each column is merged on its own and Catalyst
+    reads only the columns a consumer uses. ``columns`` narrows the input explicitly.
+    """
+    if columns:
+        sales_orders = sales_orders.select("order_id", "last_edited_when", *columns)
+    return latest_of_copies(sales_orders, "order_id", "last_edited_when")
 
 
 def load_order_lines_latest(spark: SparkSession, root: str) -> DataFrame:

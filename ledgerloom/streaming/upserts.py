@@ -154,7 +154,7 @@ def _group_log_stream(
     ``group_of(lines)`` maps lines (order_id, ...) to rows carrying ``keys``; ``aggregate``
     turns such rows into one row per group.
     """
-    headers = sales_orders_latest(read_table(spark, root, "sales_orders"))
+    headers = sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = cut_lineage(latest_version(batch, "order_line_id", "last_edited_when"))
