@@ -65,7 +65,11 @@ POINT_IN_TIME_COLUMNS = (
 
 
 def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Latest lines with amounts, left-joined to their latest header."""
+    """Latest lines with amounts, left-joined to their latest header.
+
+    ``headers`` may already carry a ``customer_key`` column (one or more rows per order); it
+    then travels with the header to every line of the order.
+    """
     q, p, r = F.col("quantity"), F.col("unit_price"), F.col("tax_rate")
     l = lines.select(
         F.col("order_line_id").alias("sales_order_line_key"),
@@ -93,6 +97,7 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "order_date",
         "expected_delivery_date",
         utc_date(F.col("picking_completed_when")).alias("order_picking_completed_when"),
+        *(["customer_key"] if "customer_key" in headers.columns else []),
     )
     return l.join(h, F.col("sales_order_key") == F.col("_h_order_id"), "left")
 
@@ -130,21 +135,24 @@ def fact_sales_order_line(lines_latest: DataFrame, headers_latest: DataFrame, ve
     """Order-line fact as written: a line repeats once per version of its header's customer.
 
     ``versions`` is any frame with (customer_id, customer_key), for example ``customer_versions``.
+    The versions meet the headers first (far fewer rows than lines), so a customer with a large
+    share of all orders is skewed only in that smaller join; lines then join their header by
+    order id, which has no hot value.
     """
-    joined = _lines_with_headers(lines_latest, headers_latest)
     v = versions.select(F.col("customer_id").alias("_v_customer_id"), "customer_key")
-    joined = joined.join(v, F.col("customer_id") == F.col("_v_customer_id"), "left")
-    return _fact_select(joined)
+    h = headers_latest.join(v, F.col("customer_id") == F.col("_v_customer_id"), "left").drop("_v_customer_id")
+    return _fact_select(_lines_with_headers(lines_latest, h))
 
 
-def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
-    """Order-line fact with the customer version valid on the order date: one row per line.
+def order_customer_versions(headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """(order_id, customer_key): the version of the order's customer valid on its order date.
 
     A version matches when begin <= order date <= end (a NULL bound is open); among several,
-    the latest begin wins (then the larger key). Lines with no match, no header or no order
-    date get customer key -1.
+    the latest begin wins (then the larger key). Orders without a customer, a date or a match
+    get no row. All lines of an order share its customer and date, so this is decided once
+    per order, and the pick is keyed by order: a customer with a large share of all orders is
+    spread over every task, and AQE is free to split that customer's side of the join.
     """
-    joined = _lines_with_headers(lines_latest, headers_latest)
     v = versions.select(
         F.col("customer_id").alias("_v_customer_id"),
         "customer_key",
@@ -154,18 +162,23 @@ def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest:
     od = F.col("order_date")
     cond = (
         (F.col("customer_id") == F.col("_v_customer_id"))
-        & od.isNotNull()
         & (F.col("_v_begin").isNull() | (F.col("_v_begin") <= od))
         & (F.col("_v_end").isNull() | (od <= F.col("_v_end")))
     )
-    # Only (line, customer, order date) meets the versions, and the pick is keyed by line: a
-    # customer holding a large share of all lines is then spread over every task, and since a
-    # shuffle by line follows anyway, AQE is free to split that customer's side of the join.
-    narrow = joined.select("sales_order_line_key", "customer_id", "order_date").filter(F.col("customer_id").isNotNull() & od.isNotNull())
-    matched = narrow.join(v, cond, "inner")
-    best = matched.groupBy("sales_order_line_key").agg(F.max(F.struct("_v_begin", "customer_key")).alias("_best"))
-    best = best.select(F.col("sales_order_line_key").alias("_b_line"), F.col("_best.customer_key").alias("customer_key"))
-    return _fact_select(joined.join(best, F.col("sales_order_line_key") == F.col("_b_line"), "left"))
+    narrow = headers_latest.select("order_id", "customer_id", "order_date").filter(F.col("customer_id").isNotNull() & od.isNotNull())
+    best = narrow.join(v, cond, "inner").groupBy("order_id").agg(F.max(F.struct("_v_begin", "customer_key")).alias("_best"))
+    return best.select("order_id", F.col("_best.customer_key").alias("customer_key"))
+
+
+def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """Order-line fact with the customer version valid on the order date: one row per line.
+
+    The version is chosen once per order (``order_customer_versions``) and joined to the
+    headers, so lines join exactly one header row each. Lines with no match, no header or no
+    order date get customer key -1.
+    """
+    h = headers_latest.join(order_customer_versions(headers_latest, versions), "order_id", "left")
+    return _fact_select(_lines_with_headers(lines_latest, h))
 
 
 def load_fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
