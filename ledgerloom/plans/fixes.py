@@ -272,12 +272,14 @@ def file_outcomes(files: DataFrame, fixes: DataFrame, rechecked: DataFrame) -> D
 RESULT_COLUMNS = ("path", "language", "report", "fixed", "status")
 
 
-def audit_results(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
+def audit_results(files: DataFrame, tool_outputs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """One result row per routed file: report, proposed fix and status.
 
-    Undecodable files get status 'undecodable' and no fix.
+    Undecodable files get status 'undecodable' and no fix. ``findings`` may be passed when
+    they are already computed (see ``all_findings``).
     """
-    findings = all_findings(files, tool_outputs)
+    if findings is None:
+        findings = all_findings(files, tool_outputs)
     reports = render_reports(files, findings)
     fixes = extract_fixes(files, tool_outputs)
     j = reports.join(fixes.select("path", "fixed", "status"), "path").join(files.select("path", F.col("status").alias("_decode")), "path")
@@ -354,14 +356,17 @@ def code_audit_run(files: DataFrame, tool_outputs: DataFrame, out: str) -> DataF
     """Full audit: check every routed file, report, extract fixes, recheck and write results.
 
     Returns per file: path, language, status, findings, findings_before and findings_after
-    (own checks on the original and the fixed text; NULL when there is no fix).
+    (own checks on the original and the fixed text; NULL when there is no fix). The findings
+    are materialised once in the checkpoint folder and feed both the reports and the counts,
+    so the checks (the JSON verdict among them) run once per file.
     """
-    results = audit_results(files, tool_outputs)
+    findings = cut_lineage(all_findings(files, tool_outputs))
+    results = audit_results(files, tool_outputs, findings)
     written = write_results(results, out)
     fixes = written.select("path", "fixed", "status")
     rechecked = recheck_fixes(files, fixes)
     per_file = rechecked.groupBy("path").agg(F.sum("before").alias("findings_before"), F.sum("after").alias("findings_after"))
-    counts = all_findings(files, tool_outputs).groupBy("path").agg(F.count(F.lit(1)).alias("findings"))
+    counts = findings.groupBy("path").agg(F.count(F.lit(1)).alias("findings"))
     return (
         written.select("path", "language", "status")
         .join(counts, "path", "left")
