@@ -45,3 +45,17 @@ def test_file_tree_reader_gives_corpus_rows(spark, tmp_path_factory):
     rows = {r.path.rsplit("/", 1)[-1]: r for r in C.scan_files(read_file_tree(spark, str(root))).collect()}
     assert rows["a.py"].language == "python" and rows["a.py"].content == "x = 1\n"
     assert rows["b.sql"].language == "sql"
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf):
+    from conftest import spark_rows
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    for n in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        rank = A.load_global_percent_rank(spark, sf)
+        snap = FA.load_dim_customer_attribute(spark, sf)
+        results.append((spark_rows(rank, rank.columns), spark_rows(snap, snap.columns)))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
