@@ -284,7 +284,9 @@ def load_stream_customer_month_totals(spark: SparkSession, root: str) -> DataFra
 
 
 def load_stream_fact_sales_order_line(spark: SparkSession, root: str) -> DataFrame:
-    return fact_stream(spark, root, work_folder(spark, "fact-stream"))
+    out = work_folder(spark, "fact-stream")
+    compact_fact(fact_stream(spark, root, out), f"{out}/current")
+    return spark.read.parquet(f"{out}/current").select(*FA.POINT_IN_TIME_COLUMNS)
 
 
 def load_stream_linter_findings(spark: SparkSession, root: str) -> DataFrame:

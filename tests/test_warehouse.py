@@ -103,11 +103,14 @@ def test_segment_model_beats_same_segment_baseline(spark, sf):
 
 def test_full_build_writes_every_model_and_resumes(spark, sf):
     out = work_folder(spark, "test-build")
-    first = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out).collect()}
+    build = R.new_build_id()
+    first = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, build).collect()}
     assert len(first) == 17 and all(v > 0 for v in first.values())
     assert first["fact_sales_order_line"] == FA.load_fact_sales_order_line(spark, sf).count()
-    again = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out).collect()}
-    assert again == first
+    resumed = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, build).collect()}
+    assert resumed == first
+    rebuilt = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out).collect()}
+    assert rebuilt == first
 
 
 @settings(max_examples=15, deadline=None)
