@@ -760,3 +760,50 @@ UNION ALL
 SELECT g.parent_category_name, c.category_name FROM c JOIN c i ON i.category_name = c.parent_category_name
 JOIN c g ON g.category_name = i.parent_category_name WHERE g.parent_category_key <> 0
 """
+
+
+def _looked_up_sql(alias: str, key: str, column: str, name: str, miss) -> str:
+    return f"CASE WHEN {alias}.{key} IS NULL THEN {miss} ELSE {alias}.{column} END AS {name}"
+
+
+DIM_SUPPLIER_SQL = f"""
+WITH s AS (
+    SELECT supplier_id AS supplier_key, supplier_name, payment_days,
+           coalesce(supplier_category_id, 0) AS supplier_category_key,
+           coalesce(primary_contact_person_id, 0) AS primary_contact_person_key,
+           coalesce(alternate_contact_person_id, 0) AS alternate_contact_person_key,
+           coalesce(delivery_method_id, 0) AS delivery_method_key,
+           coalesce(delivery_city_id, 0) AS delivery_city_key
+    FROM suppliers
+    UNION ALL SELECT 0, 'Undefined', NULL, 0, 0, 0, 0, 0
+    UNION ALL SELECT -1, 'Invalid', NULL, -1, -1, -1, -1, -1
+),
+sc AS (
+    SELECT code_id AS k, code_name AS n FROM code_lists WHERE code_set = 'supplier_category'
+    UNION ALL SELECT 0, 'Undefined' UNION ALL SELECT -1, 'Invalid'
+),
+pp AS ({DIM_PERSON_SQL}),
+dm AS ({DIM_DELIVERY_METHOD_SQL}),
+ct AS ({DIM_CITY_SQL})
+SELECT s.supplier_key, s.supplier_name, s.payment_days,
+       s.supplier_category_key, {_looked_up_sql("sc", "k", "n", "supplier_category_name", "'Invalid'")},
+       s.primary_contact_person_key, {_looked_up_sql("p1", "person_key", "full_name", "primary_contact_full_name", "'Invalid'")},
+       s.alternate_contact_person_key, {_looked_up_sql("p2", "person_key", "full_name", "alternate_contact_full_name", "'Invalid'")},
+       s.delivery_method_key, {_looked_up_sql("dm", "delivery_method_key", "delivery_method_name", "delivery_method_name", "'Invalid'")},
+       s.delivery_city_key, {_looked_up_sql("ct", "city_key", "city_name", "city_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "state_province_key", "state_province_key", "-1")},
+       {_looked_up_sql("ct", "city_key", "state_province_name", "state_province_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "sales_territory", "sales_territory", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "country_key", "country_key", "-1")},
+       {_looked_up_sql("ct", "city_key", "country_name", "country_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "country_type", "country_type", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "continent_name", "continent_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "region_name", "region_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "subregion_name", "subregion_name", "'Invalid'")}
+FROM s
+LEFT JOIN sc ON sc.k = s.supplier_category_key
+LEFT JOIN pp p1 ON p1.person_key = s.primary_contact_person_key
+LEFT JOIN pp p2 ON p2.person_key = s.alternate_contact_person_key
+LEFT JOIN dm ON dm.delivery_method_key = s.delivery_method_key
+LEFT JOIN ct ON ct.city_key = s.delivery_city_key
+"""
