@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ def build_session(master: str | None = None, app_name: str = "ledgerloom", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The folder must be shared storage that every executor and the driver can reach; it is read
-    from the session and never invented here.
+    On a cluster the folder must be shared storage that every executor and the driver can
+    reach; it is read from the session and never invented. Only a local session (master
+    ``local``, one machine) without the setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="run-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     sc.setCheckpointDir(configured)
