@@ -499,3 +499,56 @@ UNION ALL SELECT 2, n2, sum(gross_amount) FROM x WHERE n2 IS NOT NULL AND n2 <>
 UNION ALL SELECT 3, n3, sum(gross_amount) FROM x WHERE n3 IS NOT NULL AND n3 <> 'Undefined' GROUP BY 2
 UNION ALL SELECT 4, n4, sum(gross_amount) FROM x WHERE n4 IS NOT NULL AND n4 <> 'Undefined' GROUP BY 2
 """
+
+
+def _inclusive_segment_sql(p: str) -> str:
+    return f"CASE WHEN {p} BETWEEN 0.8 AND 1 THEN 'High' WHEN {p} BETWEEN 0.5 AND 0.8 THEN 'Medium' ELSE 'Low' END"
+
+
+# The monthly snapshot with plain windows and percent_rank per month, over the default calendar.
+FACT_CUSTOMER_SNAPSHOT_BY_MONTH_SQL = "WITH f AS (" + FACT_SALES_ORDER_LINE_SQL + f"""),
+o AS (
+    SELECT customer_key, sales_order_key, min(date_trunc('month', order_date))::DATE AS year_month,
+           sum(gross_amount) AS g, sum(quantity) AS q
+    FROM f GROUP BY 1, 2
+),
+m AS (
+    SELECT customer_key, year_month, sum(g) AS sales_amount, count(*) AS sales_order_quantity, sum(q) AS item_quantity
+    FROM o GROUP BY 1, 2
+),
+spans AS (SELECT customer_key, min(year_month) AS s, max(year_month) AS e FROM m WHERE year_month IS NOT NULL GROUP BY 1),
+grid AS (
+    SELECT customer_key, g::DATE AS year_month
+    FROM spans, generate_series(s::TIMESTAMP, e::TIMESTAMP, INTERVAL 1 MONTH) t(g)
+    WHERE g BETWEEN TIMESTAMP '2010-01-01' AND TIMESTAMP '2030-12-01'
+),
+d AS (
+    SELECT grid.customer_key, grid.year_month, m.sales_amount, m.sales_order_quantity, m.item_quantity
+    FROM grid LEFT JOIN m ON m.customer_key = grid.customer_key AND m.year_month = grid.year_month
+),
+w AS (
+    SELECT *,
+           sum(sales_amount) OVER run AS lifetime_sales_amount,
+           sum(sales_order_quantity) OVER run AS lifetime_sales_order_quantity,
+           sum(item_quantity) OVER run AS lifetime_item_quantity,
+           lag(sales_amount) OVER (PARTITION BY customer_key ORDER BY year_month) AS lm_sales_amount,
+           sum(sales_amount) OVER (PARTITION BY customer_key ORDER BY year_month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS l12m_sales_amount
+    FROM d
+    WINDOW run AS (PARTITION BY customer_key ORDER BY year_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+r AS (
+    SELECT *,
+           percent_rank() OVER (PARTITION BY year_month ORDER BY sales_amount ASC NULLS FIRST) AS monetary_percentile,
+           percent_rank() OVER (PARTITION BY year_month ORDER BY lifetime_sales_amount ASC NULLS FIRST) AS lifetime_monetary_percentile,
+           percent_rank() OVER (PARTITION BY year_month ORDER BY lm_sales_amount ASC NULLS FIRST) AS lm_monetary_percentile,
+           percent_rank() OVER (PARTITION BY year_month ORDER BY l12m_sales_amount ASC NULLS FIRST) AS l12m_monetary_percentile
+    FROM w
+)
+SELECT customer_key, year_month, sales_amount, sales_order_quantity, item_quantity,
+       monetary_percentile, {_inclusive_segment_sql("monetary_percentile")} AS monetary_segment,
+       lifetime_sales_amount, lifetime_sales_order_quantity, lifetime_item_quantity,
+       lifetime_monetary_percentile, {_inclusive_segment_sql("lifetime_monetary_percentile")} AS lifetime_monetary_segment,
+       lm_sales_amount, lm_monetary_percentile, {_inclusive_segment_sql("lm_monetary_percentile")} AS lm_monetary_segment,
+       l12m_sales_amount, l12m_monetary_percentile, {_inclusive_segment_sql("l12m_monetary_percentile")} AS l12m_monetary_segment
+FROM r
+"""
