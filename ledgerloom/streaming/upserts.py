@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import GROSS_TYPE
 from ledgerloom.functions.dates import month_start
 from ledgerloom.operators.versions import latest_version
+from ledgerloom.plans import analytics as A
 from ledgerloom.plans import facts as FA
+from ledgerloom.plans import staging as S
 from ledgerloom.plans.checks import ingest_python_findings, ingest_sql_findings
 from ledgerloom.plans.staging import sales_orders_latest
 from ledgerloom.session import cut_lineage, work_folder
@@ -291,3 +293,21 @@ def load_stream_fact_sales_order_line(spark: SparkSession, root: str) -> DataFra
 
 def load_stream_linter_findings(spark: SparkSession, root: str) -> DataFrame:
     return linter_findings_stream(spark, root, work_folder(spark, "linter-findings"))
+
+
+# --- reference SQL (DuckDB) for the final tables of the streams, used by the tests -----------
+
+STREAM_ORDER_LINES_UPSERT_SQL = (
+    "SELECT order_line_id, order_id, stock_item_id, quantity, unit_price, last_edited_when FROM ("
+    + S.ORDER_LINES_LATEST_SQL
+    + ")"
+)
+
+STREAM_DAILY_SALES_SQL = S.LATEST_LINES_AND_HEADERS_SQL + """
+SELECT h.order_date, count(*) AS lines, sum(l.quantity * l.unit_price) AS gross_amount
+FROM l JOIN h ON h.order_id = l.order_id WHERE h.order_date IS NOT NULL GROUP BY 1
+"""
+
+STREAM_CUSTOMER_MONTH_TOTALS_SQL = "SELECT customer_id, month, gross_amount, orders FROM (" + A.CUSTOMER_MONTHLY_SPEND_SQL + ")"
+
+STREAM_FACT_SALES_ORDER_LINE_SQL = FA.FACT_SALES_ORDER_LINE_POINT_IN_TIME_SQL
