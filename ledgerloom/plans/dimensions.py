@@ -379,7 +379,7 @@ def dim_category(categories: DataFrame) -> DataFrame:
     """
     members = category_members(categories)
     parents = members.select(F.col("category_key").alias("_p_key"), F.col("category_name").alias("_p_name"))
-    # The category tree is a fixed-size reference table.
+    # The category tree is a fixed-size lookup table.
     named = members.join(broadcast_if_small(parents), F.col("parent_category_key") == F.col("_p_key"), "left")
     named = named.select(
         "category_key", "category_name", "parent_category_key", F.col("_p_name").alias("parent_category_name"), "category_level"

@@ -1,4 +1,4 @@
-"""Queries whose output is not fixed by a reference answer: brute-force versions, round trips
+"""Queries without a fixed expected answer: brute-force versions, round trips
 and properties."""
 
 from __future__ import annotations
