@@ -705,13 +705,16 @@ FROM lab CROSS JOIN pt
 """
 
 # Customer versions: every customer (and the two sentinel customers) with each membership period.
-CUSTOMER_VERSIONS_SQL = f"""
+# Membership periods with the sentinel members, as the CTE ``mem``.
+MEMBERSHIP_PERIODS_CTE_SQL = """
 mem AS (
     SELECT customer_id, coalesce(membership, 'Undefined') AS membership, begin_effective_date, end_effective_date
     FROM (SELECT DISTINCT * FROM memberships WHERE customer_id IS NOT NULL)
     UNION ALL SELECT 0, 'Undefined', NULL, NULL
     UNION ALL SELECT -1, 'Invalid', NULL, NULL
-),
+)"""
+
+CUSTOMER_VERSIONS_SQL = MEMBERSHIP_PERIODS_CTE_SQL + f""",
 v AS (
     SELECT c.customer_id,
            CASE WHEN c.customer_id = 0 THEN 0 WHEN c.customer_id = -1 THEN -1
@@ -807,3 +810,62 @@ LEFT JOIN pp p2 ON p2.person_key = s.alternate_contact_person_key
 LEFT JOIN dm ON dm.delivery_method_key = s.delivery_method_key
 LEFT JOIN ct ON ct.city_key = s.delivery_city_key
 """
+
+
+def _code_sql(code_set: str) -> str:
+    return (
+        f"SELECT code_id AS k, code_name AS n FROM code_lists WHERE code_set = '{code_set}' "
+        "UNION ALL SELECT 0, 'Undefined' UNION ALL SELECT -1, 'Invalid'"
+    )
+
+
+DIM_CUSTOMER_SQL = "WITH " + MEMBERSHIP_PERIODS_CTE_SQL + f""",
+b AS (
+    SELECT customer_id, customer_name,
+           CASE WHEN is_statement_sent THEN 'Sent Statement' WHEN NOT is_statement_sent THEN 'Not Sent Statement' ELSE 'Undefined' END AS is_statement_sent,
+           CASE WHEN is_on_credit_hold THEN 'On Credit Hold' WHEN NOT is_on_credit_hold THEN 'Not On Credit Hold' ELSE 'Undefined' END AS is_on_credit_hold,
+           payment_days, credit_limit, standard_discount_percentage,
+           coalesce(bill_to_customer_id, 0) AS bill_to_customer_key, coalesce(customer_category_id, 0) AS customer_category_key,
+           coalesce(buying_group_id, 0) AS buying_group_key, coalesce(primary_contact_person_id, 0) AS primary_contact_person_key,
+           coalesce(alternate_contact_person_id, 0) AS alternate_contact_person_key, coalesce(delivery_method_id, 0) AS delivery_method_key,
+           coalesce(delivery_city_id, 0) AS delivery_city_key, account_opened_date
+    FROM customers
+    UNION ALL SELECT 0, 'Undefined', 'Undefined', 'Undefined', NULL, NULL, NULL, 0, 0, 0, 0, 0, 0, 0, NULL
+    UNION ALL SELECT -1, 'Invalid', 'Invalid', 'Invalid', NULL, NULL, NULL, -1, -1, -1, -1, -1, -1, -1, NULL
+),
+cc AS ({_code_sql("customer_category")}),
+bg AS ({_code_sql("buying_group")}),
+pp AS ({DIM_PERSON_SQL}),
+dm AS ({DIM_DELIVERY_METHOD_SQL}),
+ct AS ({DIM_CITY_SQL})
+SELECT CASE WHEN b.customer_id = 0 THEN 0 WHEN b.customer_id = -1 THEN -1
+            ELSE {_key_sql("b.customer_id::VARCHAR || m.membership || strftime(m.begin_effective_date, '%Y-%m-%d')")} END AS customer_key,
+       b.customer_id, b.customer_name, b.is_statement_sent, b.is_on_credit_hold, b.payment_days, b.credit_limit,
+       b.standard_discount_percentage, m.membership, m.begin_effective_date, m.end_effective_date,
+       b.bill_to_customer_key, {_looked_up_sql("bt", "customer_id", "customer_name", "bill_to_customer_name", "'Invalid'")},
+       b.customer_category_key, {_looked_up_sql("cc", "k", "n", "customer_category_name", "'Invalid'")},
+       b.buying_group_key, {_looked_up_sql("bg", "k", "n", "buying_group_name", "'Invalid'")},
+       b.primary_contact_person_key, {_looked_up_sql("p1", "person_key", "full_name", "primary_contact_full_name", "'Invalid'")},
+       b.alternate_contact_person_key, {_looked_up_sql("p2", "person_key", "full_name", "alternate_contact_full_name", "'Invalid'")},
+       b.delivery_method_key, {_looked_up_sql("dm", "delivery_method_key", "delivery_method_name", "delivery_method_name", "'Invalid'")},
+       b.delivery_city_key, {_looked_up_sql("ct", "city_key", "city_name", "delivery_city_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "state_province_key", "delivery_state_province_key", "-1")},
+       {_looked_up_sql("ct", "city_key", "state_province_name", "delivery_state_province_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "sales_territory", "delivery_sales_territory", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "country_key", "delivery_country_key", "-1")},
+       {_looked_up_sql("ct", "city_key", "country_name", "delivery_country_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "country_type", "delivery_country_type", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "continent_name", "delivery_continent_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "region_name", "delivery_region_name", "'Invalid'")},
+       {_looked_up_sql("ct", "city_key", "subregion_name", "delivery_subregion_name", "'Invalid'")},
+       b.account_opened_date
+FROM b
+LEFT JOIN b bt ON bt.customer_id = b.bill_to_customer_key
+LEFT JOIN cc ON cc.k = b.customer_category_key
+LEFT JOIN bg ON bg.k = b.buying_group_key
+LEFT JOIN pp p1 ON p1.person_key = b.primary_contact_person_key
+LEFT JOIN pp p2 ON p2.person_key = b.alternate_contact_person_key
+LEFT JOIN dm ON dm.delivery_method_key = b.delivery_method_key
+LEFT JOIN ct ON ct.city_key = b.delivery_city_key
+LEFT JOIN mem m ON m.customer_id = b.customer_id
+"""
