@@ -52,22 +52,27 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
 
 
 def map_texts(
-    df: DataFrame, score: Callable[[list[str]], dict[str, list]], added: str, id_col: str = "doc_id", text_col: str = "text"
+    df: DataFrame,
+    score: Callable[[list[str]], dict[str, list]],
+    added: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    names: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add columns computed from each whole text, without a shuffle.
 
     ``score`` gets the texts of a block and returns a list per added column. ``added`` names the
-    columns and their types. The result holds the id, under its own name, and the added columns,
+    columns and their types, ``names`` just the columns where a type has commas. The result holds the id, under its own name, and the added columns,
     one row per input row; every other input column stays out, so that no name can clash.
     """
-    names = [part.split()[0] for part in added.split(",")]
+    names = names or tuple(part.split()[0] for part in added.split(","))
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {added}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches):
             found = score(texts)
-            yield pa.RecordBatch.from_arrays([block.column("id"), *(pa.array(found[n]) for n in names)], ["id", *names])
+            yield pa.RecordBatch.from_arrays([block.column("id"), *(found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in names)], ["id", *names])
 
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
