@@ -45,7 +45,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
-    if not configured and sc.master.startswith("local"):
+    if not configured and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         configured = tempfile.mkdtemp(prefix="run-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
