@@ -31,10 +31,11 @@ def follow_links(links: DataFrame, stop_on_self: bool, self_status: str = "root"
     state = cut_lineage(state)
     finished: list[DataFrame] = []
     while True:
+        # Chains that end here are done; a shared NULL would send them all to one task of the join.
+        finished.append(state.filter(F.col("_next").isNull()).select("id", "last", "hops", F.lit(end_status).alias("status")))
+        state = state.filter(F.col("_next").isNotNull())
         j = state.join(known, F.col("_next") == F.col("_known"), "left")
-        status = F.when(F.col("_next").isNull(), F.lit(end_status))
-        if stop_on_self:
-            status = status.when(F.col("_next") == F.col("last"), F.lit(self_status))
+        status = F.when(F.lit(stop_on_self) & (F.col("_next") == F.col("last")), F.lit(self_status))
         status = status.when(F.col("_known").isNull(), F.lit("dangling")).when(F.array_contains("_seen", F.col("_next")), F.lit("cycle"))
         step = cut_lineage(j.select("id", "last", "hops", "_seen", "_next", status.alias("status")))
         finished.append(step.filter(F.col("status").isNotNull()).select("id", "last", "hops", "status"))

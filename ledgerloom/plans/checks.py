@@ -11,6 +11,7 @@ single quotes rejected).
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,27 +67,19 @@ def decoded(files: DataFrame, language: str) -> DataFrame:
 # --- JSON ----------------------------------------------------------------------------------
 
 
-def _match_offsets(text: Column, pattern: str) -> Column:
-    """Array of (position, match) for every non-overlapping match, scanning left to right.
+def _match_steps(text: Column, order: int, rule: str, pattern: str) -> Column:
+    """Per match, in order: how many code points lie between it and the match before, and its length.
 
-    ``split`` and ``regexp_extract_all`` walk the same matcher, so match i starts after the
-    first i pieces and i matches; offsets are running sums of code-point lengths.
+    ``split`` and ``regexp_extract_all`` walk the same matcher, so match i follows piece i. Both
+    arrays are computed once and paired, so the work grows with the text, not with its square.
     """
     p = "(?U)" + pattern
-    matches = F.regexp_extract_all(text, F.lit(p), F.lit(0))
-    pieces = F.split(text, p, -1)
-    steps = F.transform(matches, lambda m, i: F.length(F.element_at(pieces, i + 1)) + F.length(m))
-    ends = F.aggregate(
-        steps,
-        F.array().cast("array<bigint>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0).cast("bigint")) + x)),
-    )
-    return F.transform(
-        matches,
-        lambda m, i: F.struct(
-            (F.element_at(ends, i + 1) - F.length(m)).cast("bigint").alias("position"), m.alias("match")
-        ),
+    steps = F.zip_with(
+        F.split(text, p, -1),
+        F.regexp_extract_all(text, F.lit(p), F.lit(0)),
+        lambda piece, m: F.struct(F.lit(order).alias("order"), F.lit(rule).alias("rule"), F.length(piece).alias("gap"), F.length(m).alias("size")),
     )
+    return F.filter(steps, lambda s: s["size"].isNotNull())  # the text behind the last match
 
 
 def json_pattern_findings(files: DataFrame) -> DataFrame:
@@ -96,21 +89,58 @@ def json_pattern_findings(files: DataFrame) -> DataFrame:
     findings, comma hints first. Valid nested objects may fire: these are hints, and
     ``json_quarantine`` decides validity.
     """
-    f = decoded(files, "json")
-    tagged = F.concat(
-        F.transform(_match_offsets(F.col("content"), MISSING_COMMA_PATTERN), lambda s: F.struct(F.lit(MISSING_COMMA).alias("rule"), s["position"].alias("position"))),
-        F.transform(_match_offsets(F.col("content"), MISSING_COLON_PATTERN), lambda s: F.struct(F.lit(MISSING_COLON).alias("rule"), s["position"].alias("position"))),
+    text = F.col("content")
+    steps = F.concat(
+        _match_steps(text, 0, MISSING_COMMA, MISSING_COMMA_PATTERN),
+        _match_steps(text, 1, MISSING_COLON, MISSING_COLON_PATTERN),
     )
-    out = f.select("path", "language", F.posexplode(tagged).alias("_i", "_f"))
-    return out.select(
+    found = decoded(files, "json").select("path", "language", F.posexplode(steps).alias("_i", "_s")).select("path", "language", "_i", "_s.*")
+    so_far = Window.partitionBy("path", "order").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
+    return found.select(
         "path",
         "language",
         (F.col("_i") + 1).cast("int").alias("seq"),
-        F.col("_f.rule").alias("rule"),
-        F.col("_f.position").alias("position"),
+        "rule",
+        (F.sum(F.col("gap") + F.col("size")).over(so_far) - F.col("size")).cast("bigint").alias("position"),
     )
 
 
+JSON_TOKEN = re.compile(
+    r"""[ \t\n\r]*(?:(?P<string>"(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")"""
+    r"""|(?P<other>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|true|false|null|NaN|-?Infinity)|(?P<mark>[\[\]{},:]))"""
+)
+
+
+def nested_json_error(text: str) -> str | None:
+    """First fault of a JSON text of any depth, or None; it keeps a stack instead of recursing."""
+    at, stack, wanted = 0, [], "value"
+    while at < len(text):
+        m = JSON_TOKEN.match(text, at)
+        if not m:
+            break
+        kind, token = m.lastgroup, m[m.lastgroup]
+        if token in ("[", "{") and "value" in wanted:
+            stack.append(token)
+            wanted = "value or ]" if token == "[" else "key or }"
+        elif token in ("]", "}") and (f"or {token}" in wanted or wanted == "end" and stack and stack[-1] + token in ("[]", "{}")):
+            stack.pop()
+            wanted = "end"
+        elif token == "," and wanted == "end" and stack:
+            wanted = "value" if stack[-1] == "[" else "key"
+        elif token == ":" and wanted == ":":
+            wanted = "value"
+        elif kind == "string" and "key" in wanted:
+            wanted = ":"
+        elif kind != "mark" and "value" in wanted:
+            wanted = "end"
+        else:
+            break
+        at = m.end()
+    if wanted == "end" and not stack and not text[at:].strip(" \t\n\r"):
+        return None
+    return f"unexpected text at char {at}"
+
+
 def _json_verdict_batch(texts: pd.Series) -> pd.DataFrame:
     valid, message = [], []
     for t in texts:
@@ -119,13 +149,13 @@ def _json_verdict_batch(texts: pd.Series) -> pd.DataFrame:
             message.append("file is not valid UTF-8")
             continue
         try:
-            json.loads(t)
+            json.loads(t, parse_int=str)  # numbers of any length
         except ValueError as e:
             valid.append(False)
             message.append(str(e))
         except RecursionError:
-            valid.append(False)
-            message.append("nesting too deep")
+            message.append(nested_json_error(t))
+            valid.append(message[-1] is None)
         else:
             valid.append(True)
             message.append(None)
@@ -316,9 +346,15 @@ def latest_outputs(tool_outputs: DataFrame, tool: str) -> DataFrame:
     return latest_version(t, "path", "received_at")
 
 
+def _valid_outputs(tool_outputs: DataFrame, tool: str) -> DataFrame:
+    """The newest outputs whose whole payload is valid JSON; Spark's reader alone is more lenient."""
+    out = latest_outputs(tool_outputs, tool).filter(F.col("payload").isNotNull())
+    return out.withColumn("_v", json_verdict(F.col("payload"))).filter("_v.valid").drop("_v")
+
+
 def _objects(arr: Column) -> Column:
-    """Entries of a parsed ``array<string>`` that are JSON objects."""
-    return F.filter(arr, lambda e: F.ltrim(e).startswith("{"))
+    """JSON texts of those entries of an ``array<variant>`` that are objects; a string keeps its quotes."""
+    return F.filter(F.transform(arr, lambda e: F.to_json(e)), lambda e: e.startswith("{"))
 
 
 VIOLATION = "struct<start_line_no: int, start_line_pos: int, code: string, description: string>"
@@ -332,10 +368,10 @@ def ingest_sql_findings(tool_outputs: DataFrame, with_rule: bool = False) -> Dat
     voids the others; non-object entries, results without violations and unparseable
     payloads give no rows. ``seq`` follows payload order (result, then violation).
     """
-    out = latest_outputs(tool_outputs, SQL_LINTER)
-    results = _objects(F.from_json(F.col("payload"), "array<string>"))
+    out = _valid_outputs(tool_outputs, SQL_LINTER)
+    results = _objects(F.from_json(F.col("payload"), "array<variant>"))
     violations = F.flatten(
-        F.transform(results, lambda r: F.coalesce(_objects(F.from_json(r, "struct<violations: array<string>>")["violations"]), F.array().cast("array<string>")))
+        F.transform(results, lambda r: F.coalesce(_objects(F.from_json(r, "struct<violations: array<variant>>")["violations"]), F.array().cast("array<string>")))
     )
     parsed = F.transform(violations, lambda v: F.from_json(v, VIOLATION))
     x = out.select("path", F.posexplode(parsed).alias("_i", "_v"))
@@ -353,8 +389,8 @@ def ingest_sql_findings(tool_outputs: DataFrame, with_rule: bool = False) -> Dat
 
 def ingest_python_findings(tool_outputs: DataFrame) -> DataFrame:
     """One row per message object of the newest Python linter output per path."""
-    out = latest_outputs(tool_outputs, PYTHON_LINTER)
-    parsed = F.transform(_objects(F.from_json(F.col("payload"), "array<string>")), lambda v: F.from_json(v, PYTHON_MESSAGE))
+    out = _valid_outputs(tool_outputs, PYTHON_LINTER)
+    parsed = F.transform(_objects(F.from_json(F.col("payload"), "array<variant>")), lambda v: F.from_json(v, PYTHON_MESSAGE))
     x = out.select("path", F.posexplode(parsed).alias("_i", "_m"))
     return x.select(
         "path",
@@ -371,7 +407,7 @@ def unified_findings(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
     """Linter findings (SQL and Python) and the JSON checks in the common findings shape.
 
     SQL linter findings have language 'sql' and Python linter findings 'python', whatever the
-    path; JSON files list pattern hints first and the decoding error last. ``seq`` renumbers
+    path, and come in this order; JSON files list pattern hints first and the decoding error last. ``seq`` renumbers
     each file's findings from 1 in that order.
     """
     sql = ingest_sql_findings(tool_outputs, with_rule=True).select(
@@ -379,15 +415,15 @@ def unified_findings(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
         "line", "column", F.lit(None).cast("bigint").alias("position"), "message",
     )
     py = ingest_python_findings(tool_outputs).select(
-        "path", F.lit("python").alias("language"), F.lit(0).alias("_src"), F.col("seq").alias("_o"), F.col("symbol").alias("rule"), F.col("type").alias("severity"),
+        "path", F.lit("python").alias("language"), F.lit(1).alias("_src"), F.col("seq").alias("_o"), F.col("symbol").alias("rule"), F.col("type").alias("severity"),
         "line", "column", F.lit(None).cast("bigint").alias("position"), "message",
     )
     pat = json_pattern_findings(files).select(
-        "path", "language", F.lit(1).alias("_src"), F.col("seq").alias("_o"), "rule", F.lit(None).cast("string").alias("severity"),
+        "path", "language", F.lit(2).alias("_src"), F.col("seq").alias("_o"), "rule", F.lit(None).cast("string").alias("severity"),
         F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("column"), "position", F.lit(None).cast("string").alias("message"),
     )
     bad = json_quarantine(files).filter(~F.col("valid")).select(
-        "path", F.lit("json").alias("language"), F.lit(2).alias("_src"), F.lit(1).alias("_o"), "rule", F.lit(None).cast("string").alias("severity"),
+        "path", F.lit("json").alias("language"), F.lit(3).alias("_src"), F.lit(1).alias("_o"), "rule", F.lit(None).cast("string").alias("severity"),
         F.lit(None).cast("int").alias("line"), F.lit(None).cast("int").alias("column"), F.lit(None).cast("bigint").alias("position"), "message",
     )
     allf = sql.unionByName(py).unionByName(pat).unionByName(bad)
@@ -413,10 +449,15 @@ def rule_frequency(findings: DataFrame) -> DataFrame:
 def top_offending_files(findings: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` files with the most findings, ties broken by path; rank 1..n.
 
+    ``language`` is that of most of a file's findings, on a tie the first by name.
+
     Counts are combined per path before the shuffle; the final top-n keeps only n rows per
     task (Spark's TakeOrderedAndProject), so no task sorts the whole table.
     """
-    per_file = findings.groupBy("path", "language").agg(F.count(F.lit(1)).alias("findings"))
+    per_language = findings.groupBy("path", "language").agg(F.count(F.lit(1)).alias("n"))
+    per_file = per_language.groupBy("path").agg(
+        F.min_by("language", F.struct(-F.col("n"), "language")).alias("language"), F.sum("n").alias("findings")
+    )
     top = per_file.orderBy(F.col("findings").desc(), F.col("path").asc()).limit(n)
     w = Window.orderBy(F.col("findings").desc(), F.col("path").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "language", "findings")

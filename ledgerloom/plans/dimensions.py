@@ -359,59 +359,47 @@ def dim_customer(customers: DataFrame, memberships: DataFrame, code_lists: DataF
 # --- category hierarchy -------------------------------------------------------------------
 
 
-def category_members(categories: DataFrame) -> DataFrame:
-    """Categories with name, parent and level filled, plus the sentinel members 0 and -1."""
-    df = categories.select(
+def category_columns(categories: DataFrame) -> DataFrame:
+    """Categories with name, parent and level filled."""
+    return categories.select(
         F.col("category_id").alias("category_key"),
         fill_text(F.col("category_name")).alias("category_name"),
         fill_key(F.col("parent_category_id")).alias("parent_category_key"),
         F.coalesce(F.col("category_level"), F.lit(0).cast("bigint")).alias("category_level"),
     )
-    return add_sentinels(df, ["category_key", "parent_category_key", "category_level"])
+
+
+def category_members(categories: DataFrame) -> DataFrame:
+    """The categories and the sentinel members 0 and -1."""
+    return add_sentinels(category_columns(categories), ["category_key", "parent_category_key", "category_level"])
 
 
 def dim_category(categories: DataFrame) -> DataFrame:
     """Categories of declared level 1-4 with parent name and the ancestor at each level.
 
     Levels are trusted as declared. Above the node, level k holds the ancestor reached after
-    (level - k) parent links (NULL when a link dangles); below it, key 0 and 'Undefined'. The
-    hierarchy is bounded at four levels, so the flattening is three self-joins.
+    (level - k) parent links, NULL where a link names no category; below it, key 0 and
+    'Undefined'. The hierarchy is bounded at four levels, so the flattening is three self-joins.
     """
-    members = category_members(categories)
-    parents = members.select(F.col("category_key").alias("_p_key"), F.col("category_name").alias("_p_name"))
-    # The category tree is a fixed-size lookup table.
-    named = members.join(broadcast_if_small(parents), F.col("parent_category_key") == F.col("_p_key"), "left")
-    named = named.select(
-        "category_key", "category_name", "parent_category_key", F.col("_p_name").alias("parent_category_name"), "category_level"
-    )
-    up1 = named.select(
-        F.col("category_key").alias("_u1_key"),
-        F.col("parent_category_key").alias("_u1_parent_key"),
-        F.col("parent_category_name").alias("_u1_parent_name"),
-    )
-    up2 = named.select(
-        F.col("category_key").alias("_u2_key"),
-        F.col("parent_category_key").alias("_u2_parent_key"),
-        F.col("parent_category_name").alias("_u2_parent_name"),
-    )
-    nodes = named.filter(F.col("category_level").between(1, 4))
-    j = nodes.join(broadcast_if_small(up1), F.col("parent_category_key") == F.col("_u1_key"), "left")
-    j = j.join(broadcast_if_small(up2), F.col("_u1_parent_key") == F.col("_u2_key"), "left")
+    members = category_columns(categories)
+    joined = members.filter(F.col("category_level").between(1, 4)).withColumn("_0_parent", F.col("parent_category_key"))
+    for up in (1, 2, 3):
+        above = members.select(
+            F.col("category_key").alias(f"_{up}_key"), F.col("category_name").alias(f"_{up}_name"), F.col("parent_category_key").alias(f"_{up}_parent")
+        )
+        joined = joined.join(broadcast_if_small(above), F.col(f"_{up - 1}_parent") == F.col(f"_{up}_key"), "left")
     lvl = F.col("category_level")
-    zero = F.lit(0).cast("bigint")
-    undef = F.lit(UNDEFINED)
-    # Ancestor (key, name) at distance 0..3 above the node.
-    anc_key = [F.col("category_key"), F.col("parent_category_key"), F.col("_u1_parent_key"), F.col("_u2_parent_key")]
-    anc_name = [F.col("category_name"), F.col("parent_category_name"), F.col("_u1_parent_name"), F.col("_u2_parent_name")]
+    keys = ["category_key", "_1_key", "_2_key", "_3_key"]
+    names = ["category_name", "_1_name", "_2_name", "_3_name"]
     cols = []
     for k in range(1, 5):
-        key_expr = F.when(lvl < k, zero)
-        name_expr = F.when(lvl < k, undef)
+        key_expr = F.when(lvl < k, F.lit(0).cast("bigint"))
+        name_expr = F.when(lvl < k, F.lit(UNDEFINED))
         for level in range(k, 5):
-            key_expr = key_expr.when(lvl == level, anc_key[level - k])
-            name_expr = name_expr.when(lvl == level, anc_name[level - k])
+            key_expr = key_expr.when(lvl == level, F.col(keys[level - k]))
+            name_expr = name_expr.when(lvl == level, F.col(names[level - k]))
         cols += [key_expr.alias(f"category_level_{k}_key"), name_expr.alias(f"category_level_{k}_name")]
-    return j.select("category_key", "category_name", "parent_category_key", "parent_category_name", "category_level", *cols)
+    return joined.select("category_key", "category_name", "parent_category_key", F.col("_1_name").alias("parent_category_name"), "category_level", *cols)
 
 
 def dim_category_map_bridge(category_dim: DataFrame) -> DataFrame:
@@ -727,29 +715,21 @@ v AS (
 
 DIM_CATEGORY_SQL = """
 WITH m AS (
-    SELECT category_id AS category_key, coalesce(category_name, 'Undefined') AS category_name,
-           coalesce(parent_category_id, 0) AS parent_category_key, coalesce(category_level, 0) AS category_level
+    SELECT category_id AS key, coalesce(category_name, 'Undefined') AS name,
+           coalesce(parent_category_id, 0) AS parent, coalesce(category_level, 0) AS level
     FROM categories
-    UNION ALL SELECT 0, 'Undefined', 0, 0
-    UNION ALL SELECT -1, 'Invalid', -1, -1
-),
-n AS (SELECT m.*, p.category_name AS parent_category_name FROM m LEFT JOIN m p ON p.category_key = m.parent_category_key),
-j AS (
-    SELECT n.*, u1.parent_category_key AS k2, u1.parent_category_name AS n2, u2.parent_category_key AS k3, u2.parent_category_name AS n3
-    FROM n LEFT JOIN n u1 ON u1.category_key = n.parent_category_key
-    LEFT JOIN n u2 ON u2.category_key = u1.parent_category_key
-    WHERE n.category_level BETWEEN 1 AND 4
 )
-SELECT category_key, category_name, parent_category_key, parent_category_name, category_level,
-       CASE category_level WHEN 1 THEN category_key WHEN 2 THEN parent_category_key WHEN 3 THEN k2 WHEN 4 THEN k3 END AS category_level_1_key,
-       CASE category_level WHEN 1 THEN category_name WHEN 2 THEN parent_category_name WHEN 3 THEN n2 WHEN 4 THEN n3 END AS category_level_1_name,
-       CASE category_level WHEN 1 THEN 0 WHEN 2 THEN category_key WHEN 3 THEN parent_category_key WHEN 4 THEN k2 END AS category_level_2_key,
-       CASE category_level WHEN 1 THEN 'Undefined' WHEN 2 THEN category_name WHEN 3 THEN parent_category_name WHEN 4 THEN n2 END AS category_level_2_name,
-       CASE WHEN category_level < 3 THEN 0 WHEN category_level = 3 THEN category_key ELSE parent_category_key END AS category_level_3_key,
-       CASE WHEN category_level < 3 THEN 'Undefined' WHEN category_level = 3 THEN category_name ELSE parent_category_name END AS category_level_3_name,
-       CASE WHEN category_level < 4 THEN 0 ELSE category_key END AS category_level_4_key,
-       CASE WHEN category_level < 4 THEN 'Undefined' ELSE category_name END AS category_level_4_name
-FROM j
+SELECT m.key AS category_key, m.name AS category_name, m.parent AS parent_category_key, a.name AS parent_category_name, m.level AS category_level,
+       CASE m.level WHEN 1 THEN m.key WHEN 2 THEN a.key WHEN 3 THEN b.key WHEN 4 THEN c.key END AS category_level_1_key,
+       CASE m.level WHEN 1 THEN m.name WHEN 2 THEN a.name WHEN 3 THEN b.name WHEN 4 THEN c.name END AS category_level_1_name,
+       CASE m.level WHEN 1 THEN 0 WHEN 2 THEN m.key WHEN 3 THEN a.key WHEN 4 THEN b.key END AS category_level_2_key,
+       CASE m.level WHEN 1 THEN 'Undefined' WHEN 2 THEN m.name WHEN 3 THEN a.name WHEN 4 THEN b.name END AS category_level_2_name,
+       CASE WHEN m.level < 3 THEN 0 WHEN m.level = 3 THEN m.key ELSE a.key END AS category_level_3_key,
+       CASE WHEN m.level < 3 THEN 'Undefined' WHEN m.level = 3 THEN m.name ELSE a.name END AS category_level_3_name,
+       CASE WHEN m.level < 4 THEN 0 ELSE m.key END AS category_level_4_key,
+       CASE WHEN m.level < 4 THEN 'Undefined' ELSE m.name END AS category_level_4_name
+FROM m LEFT JOIN m a ON a.key = m.parent LEFT JOIN m b ON b.key = a.parent LEFT JOIN m c ON c.key = b.parent
+WHERE m.level BETWEEN 1 AND 4
 """
 
 DIM_CATEGORY_MAP_BRIDGE_SQL = f"""

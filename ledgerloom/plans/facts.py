@@ -73,6 +73,7 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     q, p, r = F.col("quantity"), F.col("unit_price"), F.col("tax_rate")
     l = lines.select(
         F.col("order_line_id").alias("sales_order_line_key"),
+        F.col("order_id").alias("_l_order_id"),
         fill_key(F.col("order_id")).alias("sales_order_key"),
         fill_key(F.col("stock_item_id")).alias("product_key"),
         fill_key(F.col("package_type_id")).alias("package_type_key"),
@@ -99,7 +100,8 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         utc_date(F.col("picking_completed_when")).alias("order_picking_completed_when"),
         *(["customer_key"] if "customer_key" in headers.columns else []),
     )
-    return l.join(h, F.col("sales_order_key") == F.col("_h_order_id"), "left")
+    # the id as it came: lines without one match no header, least of all an order 0
+    return l.join(h, F.col("_l_order_id") == F.col("_h_order_id"), "left").drop("_l_order_id")
 
 
 def _fact_select(df: DataFrame) -> DataFrame:

@@ -169,7 +169,7 @@ def normalize_sql(text: Column) -> Column:
     Each step is a regular expression over the whole text, so the fix is idempotent: running
     it on its own output changes nothing.
     """
-    t = F.regexp_replace(text, "\t", "    ")
+    t = F.regexp_replace(text, r"(?m)(?:^|\G)\t", "    ")  # only as indentation: a tab may be part of a value
     t = F.regexp_replace(t, r"(?m)[ \t]+$", "")
     # A leading comma moves to the end of the previous line (unless that line ends in a comment).
     t = F.regexp_replace(t, r"(?m)^([^\n]*[^\s,][^\n-]*)\n([ ]*),[ ]*", "$1,\n$2")
@@ -177,8 +177,10 @@ def normalize_sql(text: Column) -> Column:
     t = F.regexp_replace(t, r"(?m)^(\s*\),)\n(?:[ ]*\n)*(?=[ ]*\S)", "$1\n\n")
     t = F.regexp_replace(t, r"^\s+", "")
     t = F.regexp_replace(t, r"\s+$", "")
-    body_ends_with_semicolon = F.regexp_replace(t, r"(?s)--[^\n]*$", "").rlike(r";\s*$")
-    return F.when(F.length(t) == 0, t).when(body_ends_with_semicolon, F.concat(t, F.lit("\n"))).otherwise(F.concat(t, F.lit(";\n")))
+    ends = F.regexp_replace(t, r"(?:\s*--[^\n]*+)+$", "").rlike(r";\s*$")
+    # behind a comment the semicolon needs a line of its own
+    end = F.when(ends, F.lit("\n")).when(t.rlike(r"--[^\n]*$"), F.lit("\n;\n")).otherwise(F.lit(";\n"))
+    return F.when(F.length(t) == 0, t).otherwise(F.concat(t, end))
 
 
 def normalize_text(text: Column) -> Column:
@@ -200,17 +202,26 @@ def normalize_sources(files: DataFrame) -> DataFrame:
     )
 
 
+# Double-quoted strings, single-quoted ones without a double quote, and the text between them.
+JSON_PARTS = r"""\x22(?:[^\x22\\\n]++|\\.)*+\x22|'[^'\x22\n]*+'|[^'\x22]++|['\x22]"""
+
+
 def repair_json_text(text: Column) -> Column:
-    """Regular-expression repairs for common JSON faults.
+    """Regular-expression repairs for common JSON faults, none of which touches a string's value.
 
     Single-quoted strings become double-quoted (when they hold no double quote), a missing
     comma is added between a value and the next key on a new line, and trailing commas
     before a closing bracket are removed.
     """
-    t = F.regexp_replace(text, r"'([^'\"\n]*)'", "\"$1\"")
-    t = F.regexp_replace(t, r"(\"|\d|true|false|null|\}|\])([ \t]*\n\s*\")", "$1,$2")
-    t = F.regexp_replace(t, r",(\s*[\}\]])", "$1")
-    return t
+
+    def repair(part: Column) -> Column:
+        between = F.regexp_replace(part, r",(\s*[\}\]])", "$1")
+        between = F.regexp_replace(between, r"(^|\d|true|false|null|\}|\])([ \t]*\n\s*)$", "$1,$2")
+        single = F.concat(F.lit('"'), F.substring(part, F.lit(2), F.length(part) - 2), F.lit('"'))
+        return F.when(part.startswith('"'), part).when(part.rlike("^'.*'$"), single).otherwise(between)
+
+    parts = F.regexp_extract_all(text, F.lit(JSON_PARTS), F.lit(0))
+    return F.regexp_replace(F.array_join(F.transform(parts, repair), ""), r"^,|,(\s*)$", "$1")
 
 
 def repair_json(files: DataFrame) -> DataFrame:

@@ -101,16 +101,49 @@ def test_segment_model_beats_same_segment_baseline(spark, sf):
     assert pred and all(p.predicted_segment in ("High", "Medium", "Low") and 0 <= p.probability <= 1 for p in pred)
 
 
-def test_full_build_writes_every_model_and_resumes(spark, sf):
+def test_full_build_resumes_after_a_stop_and_readers_get_complete_builds(spark, sf):
     out = work_folder(spark, "test-build")
-    build = R.new_build_id()
-    first = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, build).collect()}
+    first = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, "1").collect()}
     assert len(first) == 17 and all(v > 0 for v in first.values())
     assert first["fact_sales_order_line"] == FA.load_fact_sales_order_line(spark, sf).count()
-    resumed = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, build).collect()}
-    assert resumed == first
-    rebuilt = {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out).collect()}
-    assert rebuilt == first
+    # a newer build that stopped while it wrote its second model: one part file, no commit
+    D.load_dim_delivery_method(spark, sf).write.parquet(f"{out}/dim_delivery_method/build=2/try-a")
+    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/dim_package_type/build=2/try-a")
+    assert R.latest_complete_build(spark, out) == "1"
+    assert R.read_model(spark, out, "dim_package_type").count() == first["dim_package_type"]
+    assert {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, "2").collect()} == first
+    assert R.latest_complete_build(spark, out) == "2"
+    assert R.latest_complete_build(spark, f"{out}/none") is None
+
+
+def test_ranks_do_not_depend_on_exchange_reuse(spark):
+    df = spark.range(200_000).select("id", F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("v"))
+    expected = df.withColumn("p", F.percent_rank().over(Window.orderBy("v")))
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        try:
+            ours = with_percent_rank(df, "v", "q")
+            assert expected.join(ours, "id").where(F.abs(F.col("p") - F.col("q")) > 1e-12).isEmpty()
+        finally:
+            spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_categories_with_missing_links(spark):
+    # made-up rows: a root, a full branch, a dangling parent, a deep node without a parent, no name
+    rows = [(1, "a", None, 1), (2, "b", 1, 2), (3, "c", 2, 3), (4, "d", 3, 4), (5, "e", 99, 2), (6, "f", None, 4), (7, None, 0, 1), (8, "g", 7, None)]
+    got = {r.category_key: r for r in D.dim_category(spark.createDataFrame(rows, "category_id long, category_name string, parent_category_id long, category_level long")).collect()}
+    levels = {k: [(r[f"category_level_{i}_key"], r[f"category_level_{i}_name"]) for i in range(1, 5)] for k, r in got.items()}
+    below = (0, "Undefined")
+    assert levels == {
+        1: [(1, "a"), below, below, below],
+        2: [(1, "a"), (2, "b"), below, below],
+        3: [(1, "a"), (2, "b"), (3, "c"), below],
+        4: [(1, "a"), (2, "b"), (3, "c"), (4, "d")],
+        5: [(None, None), (5, "e"), below, below],
+        6: [(None, None), (None, None), (None, None), (6, "f")],
+        7: [(7, "Undefined"), below, below, below],
+    }
+    assert [got[k].parent_category_name for k in (1, 2, 5, 7)] == [None, "a", None, None]
 
 
 @settings(max_examples=15, deadline=None)
