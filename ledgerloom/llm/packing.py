@@ -10,6 +10,7 @@ thousand documents and for a trillion.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
@@ -20,22 +21,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import WordTable, read_table, text_blocks, tokenizer_path, words_of
+from ledgerloom.llm.texts import WordTable, read_table, text_blocks, tokenizer_path
 from ledgerloom.session import cut_lineage
 
 CAPACITY = 4096
 END_ID = 1
-GROUPS = 16
+
+#: Numbers of groups to plan with; the plan with the fewest sequences is taken.
+GROUPS = (8, 16, 32)
 
 #: Pieces of one length are numbered in so many parts, since one length may be very common.
 PARTS = 64
 
 
+#: A punctuation mark behind a letter, both ASCII: the tokenizer always cuts there.
+CUTS = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z].)")
+
+
+def parts_of(text: str) -> list[bytes]:
+    """Words in lower case, apart from the punctuation behind them, so that fewer are distinct.
+
+    Texts that may hold special strings keep their words whole and their case as it is.
+    """
+    raw = text.encode("utf-8", "surrogatepass")
+    return raw.split() if b"<|" in raw else CUTS.sub(rb" \g<0>", raw.lower()).split()
+
+
 @cache
 def id_table(path: str) -> WordTable:
     """A worker's table: word to its ids as little-endian unsigned 32-bit numbers.
 
-    For vocabularies that drop white space, the ids of a text are those of its words in order.
+    For vocabularies that drop white space and case, the ids of a text are those of its words in order.
+    Plain lower-case words go straight to the merges, since nothing before them changes such a word.
     """
     import os
 
@@ -45,13 +62,17 @@ def id_table(path: str) -> WordTable:
     library = Tokenizer.from_file(path)
     library.no_truncation()
     library.no_padding()
-    apart = [i for w in ("a", "b", "'s", "1") for i in library.encode(w, add_special_tokens=False).ids]
-    if library.encode(" a b\n's  1 ", add_special_tokens=False).ids != apart:
-        raise ValueError(f"{path} does not drop white space, so words depend on their surroundings")
+    merge = library.model.tokenize
+    apart = [t.id for w in ("plain", "b", "'s", "1", "words", ",") for t in merge(w)]
+    if library.encode(" Plain b\n's  1 wordS,", add_special_tokens=False).ids != apart:
+        raise ValueError(f"{path} keeps white space or case, so words depend on their surroundings")
 
     def learn(words: list[bytes]) -> list[bytes]:
-        found = library.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        ids = {w: [t.id for t in merge(w.decode())] for w in words if w.isalpha() and w.islower()}  # ASCII alone
+        others = [w for w in words if w not in ids]
+        found = library.encode_batch_fast([w.decode("utf-8", "replace") for w in others], add_special_tokens=False)
+        ids.update((w, e.ids) for w, e in zip(others, found, strict=True))
+        return [np.array(ids[w], "<u4").tobytes() for w in words]
 
     return WordTable(learn)
 
@@ -70,7 +91,7 @@ def token_pieces(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = id_table(tokenizer_file)
         for block, texts in text_blocks(batches):
-            found = [words_of(t) for t in texts]
+            found = [parts_of(t) for t in texts]
             table.cover(found)
             owner, piece, ids = [], [], []
             for k, words in enumerate(found):
@@ -98,7 +119,7 @@ class SequencePlan:
     ``first`` on, go ``each`` at a time into the sequences from ``sequence`` on, starting at ``offset``.
     """
 
-    def __init__(self, counts: dict[int, int], capacity: int = CAPACITY, groups: int = GROUPS):
+    def __init__(self, counts: dict[int, int], capacity: int, groups: int):
         self.capacity, self.sequences = capacity, 0
         self.places: list[tuple[int, int, int, int, int]] = []
         self.placed = dict.fromkeys(counts, 0)
@@ -186,6 +207,10 @@ class SequencePlan:
             n -= used * each
 
 
+def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> SequencePlan:
+    return min((SequencePlan(counts, capacity, groups) for groups in GROUPS), key=lambda plan: plan.sequences)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length") -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens.
 
@@ -200,7 +225,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "
     before[sums["_length"].to_numpy(), sums["_part"].to_numpy() + 1] = sums["count"].to_numpy()
     before = before.cumsum(axis=1)
     counts = {int(n): int(before[n, -1]) for n in np.flatnonzero(before[:, -1])}
-    places = np.array(sorted(SequencePlan(counts, capacity).places), np.int64).reshape(-1, 5)
+    places = np.array(sorted(plan_sequences(counts, capacity).places), np.int64).reshape(-1, 5)
     number = F.row_number().over(Window.partitionBy("_length", "_part").orderBy(*kept))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

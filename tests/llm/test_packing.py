@@ -41,7 +41,7 @@ def test_plans_are_gapless_and_tight():
         counts = Counter(pick.randint(1, top) for _ in range(pick.randint(0, 600)))
         if case % 3 == 0 and counts:
             counts[pick.choice(list(counts))] += 500
-        plan = packing.SequencePlan(counts, capacity)
+        plan = packing.plan_sequences(counts, capacity)
         for pieces in expand(plan, counts):
             end = 0
             for offset, length in sorted(pieces):
@@ -69,3 +69,15 @@ def test_pieces_hold_the_librarys_ids(spark):
     whole = packing.packed_sequences(packed).collect()
     assert sum(len(r.ids) for r in whole) == 4 * sum(map(len, got.values()))
     assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
+def test_ids_of_odd_texts():
+    path = tokenizer_path("word_bpe_49k.json")
+    library, table, pick = Tokenizer.from_file(path), packing.id_table(path), random.Random(6)
+    # made-up fragments around letters, punctuation, contractions and special strings
+    parts = ["a", "The", "ing", "'s", "'", "'re", "12", " ", "\n", "\x1c", "\xa0", "é", "e\u0301", "Σ", "—", ",", ".)", "<|endoftext|>", "<|", "İ", "🙂", "_", "\x00", "K"]
+    for _ in range(20_000):
+        text = "".join(pick.choices(parts, k=pick.randint(0, 10)))
+        words = packing.parts_of(text)
+        table.cover([words])
+        assert np.frombuffer(b"".join(table[w] for w in words), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
