@@ -84,17 +84,3 @@ def lookup(
         else:
             out.append(col.alias(name))
     return joined.select(*df.columns, *out)
-
-
-def coalesce_fetched(df: DataFrame, text_cols: Sequence[str], key_cols: Sequence[str] = ()) -> DataFrame:
-    """Replace NULL in fetched text columns by 'Invalid' and in fetched key columns by -1."""
-    exprs = []
-    for c in df.columns:
-        if c in text_cols:
-            exprs.append(F.coalesce(F.col(c), F.lit(INVALID)).alias(c))
-        elif c in key_cols:
-            exprs.append(F.coalesce(F.col(c), F.lit(-1).cast("bigint")).alias(c))
-        else:
-            exprs.append(F.col(c))
-    return df.select(*exprs)
-

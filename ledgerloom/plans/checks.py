@@ -252,12 +252,12 @@ def _keyword_case_mixed(text: Column) -> Column:
     return (upper & lower) | mixed
 
 
-def sql_style_findings(files: DataFrame) -> DataFrame:
-    """Text-level SQL style findings per line.
+def sql_style_findings(files: DataFrame, max_line: int = MAX_SQL_LINE, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Text-level SQL style findings per line, without the rules in ``exclude``.
 
     Rules: leading blank line or whitespace; trailing whitespace; tabs; ``date``, ``quarter``
     or ``year`` used as an alias; no blank line after a CTE; a leading comma; ``*`` in a select
-    list; lines over 135 characters; mixed keyword case; runs of spaces inside a line; and no
+    list; lines over ``max_line`` characters; mixed keyword case; runs of spaces inside a line; and no
     final semicolon (reported on the last non-blank line).
     """
     f = decoded(files, "sql")
@@ -282,7 +282,7 @@ def sql_style_findings(files: DataFrame) -> DataFrame:
             F.greatest(F.instr(code, "*"), F.lit(1)),
             "Wildcard in a select list.",
         ),
-        ("long_line", F.length(t) > MAX_SQL_LINE, F.lit(MAX_SQL_LINE + 1), "Line is longer than 135 characters."),
+        ("long_line", F.length(t) > max_line, F.lit(max_line + 1), f"Line is longer than {max_line} characters."),
         ("keyword_case", _keyword_case_mixed(code), F.lit(1), "Inconsistent keyword capitalisation."),
         ("multiple_spaces", code.rlike(r"\S {2,}\S"), F.regexp_instr(code, F.lit(r"\S {2,}\S")) + 1, "Several spaces inside a line."),
     ]
@@ -297,11 +297,11 @@ def sql_style_findings(files: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("column"),
         F.lit("Statement does not end with a semicolon.").alias("message"),
     ).filter(~F.regexp_replace(F.regexp_replace(F.col("content"), r"--[^\n]*", ""), r"\s+$", "").endswith(";") & (F.length(F.trim(F.col("content"))) > 0))
-    return _number(hits.unionByName(last))
+    return _number(hits.unionByName(last).filter(~F.col("rule").isin(*exclude)))
 
 
-def python_style_findings(files: DataFrame) -> DataFrame:
-    """Text-level Python style findings per line.
+def python_style_findings(files: DataFrame, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Text-level Python style findings per line, without the rules in ``exclude``.
 
     Rules: several imports on one line; function name not snake_case; class name not
     PascalCase; indentation not a multiple of four spaces; several statements on one line
@@ -329,7 +329,7 @@ def python_style_findings(files: DataFrame) -> DataFrame:
         ("trailing_whitespace", t.rlike(r"[ \t]+$"), F.length(F.regexp_replace(t, r"[ \t]+$", "")) + 1, "Trailing whitespace."),
         ("tab", t.contains("\t"), F.instr(t, "\t"), "Tab character used for indentation or spacing."),
     ]
-    return _number(_rule_hits(lines, rules, "convention"))
+    return _number(_rule_hits(lines, [r for r in rules if r[0] not in exclude], "convention"))
 
 
 def style_findings(files: DataFrame) -> DataFrame:

@@ -132,7 +132,7 @@ def dim_date(code_lists: DataFrame, start: dt.date = CALENDAR_START, end: dt.dat
     days = date_spine(spark, start, end)
     hol = holidays(code_lists).filter(F.col("holiday_date").isNotNull())
     # Holidays are a fixed-size code set; the day spine is bounded by the calendar range.
-    joined = days.join(F.broadcast(hol), days["date"] == hol["holiday_date"], "left")
+    joined = days.join(broadcast_if_small(hol), days["date"] == hol["holiday_date"], "left")
     d = F.col("date")
     day_long, day_short = D.day_names(d)
     yw_num, yw = D.iso_week_labels(d)

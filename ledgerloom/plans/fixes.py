@@ -272,12 +272,6 @@ def recheck_fixes(files: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def file_outcomes(files: DataFrame, fixes: DataFrame, rechecked: DataFrame) -> DataFrame:
-    """Per routed file: findings of the own checks before and after its fix."""
-    per_file = rechecked.groupBy("path").agg(F.sum("before").alias("findings_before"), F.sum("after").alias("findings_after"))
-    return files.select("path", "language").join(fixes.select("path", "status"), "path", "left").join(per_file, "path", "left")
-
-
 # --- results ------------------------------------------------------------------------------------
 
 RESULT_COLUMNS = ("path", "language", "report", "fixed", "status")
@@ -310,9 +304,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
+#: Holds an entry for each version whose write was finished. Readers of ``out`` skip such names.
+FINISHED = "_finished"
+
+
 def read_results(spark: SparkSession, out: str) -> DataFrame:
-    """The current result table in ``out``: for each (language, bucket) its newest version."""
-    t = spark.read.parquet(out)
+    """The current result table in ``out``: for each (language, bucket) its newest finished version.
+
+    What a stopped write left behind stays out of sight, and hides nothing.
+    """
+    t = spark.read.parquet(out).join(spark.read.parquet(f"{out}/{FINISHED}/*"), "version", "left_semi")
     newest = t.groupBy("language", "path_bucket").agg(F.max("version").alias("version"))
     return t.join(newest, ["language", "path_bucket", "version"], "left_semi")
 
@@ -331,9 +332,9 @@ def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame
     spark = results.sparkSession
     bucket = F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int").alias("path_bucket")
     new = results.select(*RESULT_COLUMNS, bucket)
-    if _exists(spark, out):
+    if _exists(spark, f"{out}/{FINISHED}"):
         old = read_results(spark, out)
-        version = (old.agg(F.max("version")).first()[0] or 0) + 1
+        version = (spark.read.parquet(out).agg(F.max("version")).first()[0] or 0) + 1
         touched = new.select("language", "path_bucket").distinct()
         kept = old.join(touched, ["language", "path_bucket"], "left_semi").join(new.select("path"), "path", "left_anti")
         merged = cut_lineage(new.unionByName(kept.select(*new.columns)))
@@ -347,6 +348,7 @@ def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame
         .partitionBy("language", "path_bucket", "version")
         .parquet(out)
     )
+    spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{out}/{FINISHED}/{version}")
     return read_results(spark, out).select(*RESULT_COLUMNS)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans import checks as K
 from ledgerloom.plans import fixes as X
+from ledgerloom.session import work_folder
 
 
 def json_files(spark, texts: dict[str, str]):
@@ -72,3 +73,21 @@ def test_fixes_leave_values_alone(spark):
     once = spark.createDataFrame([(t,) for t in sql], "t string").select("t", X.normalize_sql(F.col("t")).alias("once"))
     got = {r.t: (r.once, r.twice) for r in once.withColumn("twice", X.normalize_sql(F.col("once"))).collect()}
     assert got == {t: (fixed, fixed) for t, fixed in sql.items()}
+
+
+def test_style_rules_can_be_left_out(spark):
+    sql = spark.createDataFrame([("a.sql", "sql", "SELECT 1 ,  2\n, 3", "ok")], "path string, language string, content string, status string")
+    assert {r.rule for r in K.sql_style_findings(sql, max_line=10).collect()} == {"long_line", "multiple_spaces", "leading_comma", "missing_semicolon"}
+    assert {r.rule for r in K.sql_style_findings(sql, exclude=("multiple_spaces", "missing_semicolon")).collect()} == {"leading_comma"}
+
+
+def test_an_unfinished_write_hides_no_result(spark):
+    out = work_folder(spark, "test-results")
+    # made-up results
+    rows = spark.createDataFrame([(f"p{k}", "sql", "r", None, "fixed") for k in range(20)], "path string, language string, report string, fixed string, status string")
+    assert X.write_results(rows, out, buckets=2).count() == 20
+    stopped = rows.limit(1).withColumns({"path_bucket": F.lit(0), "version": F.lit(2)})
+    stopped.write.mode("append").partitionBy("language", "path_bucket", "version").parquet(out)
+    assert X.read_results(spark, out).count() == 20
+    assert X.write_results(rows.limit(3).withColumn("status", F.lit("again")), out, buckets=2).where("status = 'again'").count() == 3
+    assert X.read_results(spark, out).count() == 20
