@@ -64,6 +64,30 @@ def load_customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     return customer_monthly_spend(current_lines(spark, root, require_customer=True, require_date=True))
 
 
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order in each month from then on.
+
+    ``orders`` has one row per order. Customers are reduced to one row per month with an order
+    before any join; months without orders come from the calendar, so every cohort is gap-free.
+    """
+    dated = orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    active = dated.select("customer_id", month_start(F.col("order_date")).alias("month")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    counts = active.join(first, "customer_id").groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = counts.filter("month = cohort").select("cohort", F.col("active_customers").alias("cohort_customers"))
+    last = counts.agg(F.max("month").alias("last"))  # one row
+    every = F.explode(F.expr("sequence(cohort, last, interval 1 month)"))
+    months = sizes.crossJoin(F.broadcast(last)).select("cohort", "cohort_customers", every.alias("month"))
+    n = F.coalesce("active_customers", F.lit(0).cast("bigint"))
+    return months.join(counts, ["cohort", "month"], "left").select(
+        "cohort", "month", "cohort_customers", n.alias("active_customers"), (n / F.col("cohort_customers")).alias("retention")
+    )
+
+
+def load_customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customer_cohort_retention(sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date")))
+
+
 def customer_lifetime_gross(lines: DataFrame) -> DataFrame:
     """Per header customer (non-NULL): lifetime gross, NULL when no line has a gross."""
     return lines.groupBy("customer_id").agg(_sum_gross().alias("gross_amount"))
@@ -347,6 +371,23 @@ SELECT customer_id, month, gross_amount, orders,
 FROM m
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+, a AS (
+    SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+    FROM h WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+f AS (SELECT customer_id, min(month) AS cohort FROM a GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_customers FROM f GROUP BY 1),
+g AS (
+    SELECT s.*, unnest(generate_series(cohort, (SELECT max(month) FROM a), INTERVAL 1 MONTH))::DATE AS month
+    FROM s
+)
+SELECT g.cohort, g.month, g.cohort_customers, count(f.customer_id) AS active_customers,
+       count(f.customer_id) / g.cohort_customers AS retention
+FROM g LEFT JOIN (a JOIN f USING (customer_id)) f ON f.cohort = g.cohort AND f.month = g.month
+GROUP BY g.cohort, g.month, g.cohort_customers
+"""
+
 GLOBAL_PERCENT_RANK_SQL = LATEST_LINES_AND_HEADERS_SQL + """
 , g AS (
     SELECT h.customer_id, sum(l.quantity * l.unit_price) AS gross_amount

@@ -280,22 +280,21 @@ RESULT_COLUMNS = ("path", "language", "report", "fixed", "status")
 def audit_results(files: DataFrame, tool_outputs: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """One result row per routed file: report, proposed fix and status.
 
-    Undecodable files get status 'undecodable' and no fix. ``findings`` may be passed when
-    they are already computed (see ``all_findings``).
+    Fix and status are those of ``extract_fixes``, for undecodable files too; ``outcomes`` tells
+    such files apart. ``findings`` may be passed when they are already computed (see
+    ``all_findings``).
     """
     if findings is None:
         findings = all_findings(files, tool_outputs)
     reports = render_reports(files, findings)
     fixes = extract_fixes(files, tool_outputs)
-    j = reports.join(fixes.select("path", "fixed", "status"), "path").join(files.select("path", F.col("status").alias("_decode")), "path")
-    undecodable = F.col("_decode") == F.lit(UNDECODABLE)
-    return j.select(
-        "path",
-        "language",
-        "report",
-        F.when(~undecodable, F.col("fixed")).alias("fixed"),
-        F.when(undecodable, F.lit(UNDECODABLE)).otherwise(F.col("status")).alias("status"),
-    )
+    return reports.join(fixes.select("path", "fixed", "status"), "path").select(*RESULT_COLUMNS)
+
+
+def outcomes(results: DataFrame, files: DataFrame) -> DataFrame:
+    """Path, language and status of each result, with 'undecodable' where the file has no text."""
+    bad = files.filter(F.col("status") == F.lit(UNDECODABLE)).select("path", F.col("status").alias("_bad"))
+    return results.join(bad, "path", "left").select("path", "language", F.coalesce("_bad", "status").alias("status"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -398,7 +397,7 @@ def code_audit_changed_run(source_files: DataFrame, tool_outputs: DataFrame, out
     checked = changes.filter("check").select("path")
     files = routed_files(source_files).join(checked, "path", "left_semi")
     written = write_results(audit_results(files, tool_outputs), out)
-    outcome = written.join(checked, "path", "left_semi").select("path", F.col("status").alias("outcome"))
+    outcome = outcomes(written, files).join(checked, "path", "left_semi").select("path", F.col("status").alias("outcome"))
     j = changes.join(outcome, "path", "left")
     return j.select(
         "path", "language", "change", F.when(F.col("change") == "deleted", F.lit("deleted")).otherwise(F.col("outcome")).alias("outcome")
@@ -565,7 +564,8 @@ def load_write_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit_summary(spark: SparkSession, root: str) -> DataFrame:
-    return audit_summary(load_write_results(spark, root))
+    files, _ = _inputs(spark, root)
+    return audit_summary(outcomes(load_write_results(spark, root), files))
 
 
 def load_code_audit_run(spark: SparkSession, root: str) -> DataFrame:
