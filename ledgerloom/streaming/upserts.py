@@ -156,7 +156,8 @@ def _group_log_stream(
     ``group_of(lines)`` maps lines (order_id, ...) to rows carrying ``keys``; ``aggregate``
     turns such rows into one row per group.
     """
-    headers = sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date"))
+    # merged once per run, not once per batch
+    headers = cut_lineage(sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = cut_lineage(latest_version(batch, "order_line_id", "last_edited_when"))
@@ -238,6 +239,7 @@ def fact_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
     version of a line wins on read. ``compact`` writes it partitioned by order month.
     """
     _, headers, versions = FA.load_fact_inputs(spark, root)
+    headers, versions = cut_lineage(headers), cut_lineage(versions)  # merged once per run, not once per batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = latest_version(batch, "order_line_id", "last_edited_when")
