@@ -26,7 +26,7 @@ SCRIPTS = [
     (0x0041, 0x024F), (0x0370, 0x03FF), (0x0400, 0x052F), (0x0530, 0x058F), (0x0590, 0x05FF), (0x0600, 0x077F),
     (0x0900, 0x097F), (0x0980, 0x09FF), (0x0B80, 0x0BFF), (0x0E00, 0x0E7F), (0x10A0, 0x10FF), (0x1E00, 0x1EFF),
     (0x3040, 0x30FF), (0x4E00, 0x9FFF), (0xAC00, 0xD7AF),
-]
+]
 
 TRIGRAMS = 1 << 16
 
