@@ -1,10 +1,8 @@
 """Following parent and next links through a table, for chains of any length.
 
-Each step is one join of the rows still walking against the link table; rows that stop leave
-the walk, so later steps shrink. The state is cut from its lineage at every step (reliable
-checkpoint), so a lost executor recomputes one step, not the whole walk. The number of steps
-is the length of the longest chain; every row carries the nodes of its own chain to detect
-cycles, which costs space in proportion to that chain only.
+Every join doubles the distance that a walk has covered, so the number of rounds grows with the
+logarithm of the longest chain. Each round writes only the rows still walking (reliable checkpoint),
+and a lost executor recomputes one round. No row carries the nodes of its chain.
 """
 
 from __future__ import annotations
@@ -14,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import cut_lineage
 
+DANGLING = "dangling"
+CYCLE = "cycle"
+
 
 def follow_links(links: DataFrame, stop_on_self: bool, self_status: str = "root", end_status: str = "end") -> DataFrame:
     """Walk ``links(id, next)`` from every id to the last node of its chain.
@@ -23,37 +24,66 @@ def follow_links(links: DataFrame, stop_on_self: bool, self_status: str = "root"
     the chain ('cycle'). Returns id, last (the last node reached), hops (links followed) and
     status. ``links`` must have one row per id.
     """
-    nodes = links.select(F.col("id").alias("_node"), F.col("next").alias("_node_next"))
+    links = cut_lineage(links.select("id", "next"))
+    # A missing link ends its chain at once; a shared NULL would send those rows to one task of the join.
+    finished = links.filter(F.col("next").isNull()).select("id", F.col("id").alias("last"), F.lit(0).alias("hops"), F.lit(end_status).alias("status"))
     known = links.select(F.col("id").alias("_known"))
-    state = links.select(
-        "id", F.col("id").alias("last"), F.lit(0).alias("hops"), F.array(F.col("id")).alias("_seen"), F.col("next").alias("_next")
+    linked = links.filter(F.col("next").isNotNull()).join(known, F.col("next") == F.col("_known"), "left")
+    status = F.when(F.lit(stop_on_self) & (F.col("next") == F.col("id")), F.lit(self_status)).when(F.col("_known").isNull(), F.lit(DANGLING))
+    step = cut_lineage(
+        linked.select(
+            "id",
+            F.when(status.isNull(), F.col("next")).otherwise(F.col("id")).alias("last"),
+            F.when(status.isNull(), 1).otherwise(0).alias("hops"),
+            F.col("id").alias("least"),
+            status.alias("status"),
+        )
     )
-    state = cut_lineage(state)
-    finished: list[DataFrame] = []
+    reach, before = 1, None
     while True:
-        # Chains that end here are done; a shared NULL would send them all to one task of the join.
-        finished.append(state.filter(F.col("_next").isNull()).select("id", "last", "hops", F.lit(end_status).alias("status")))
-        state = state.filter(F.col("_next").isNotNull())
-        j = state.join(known, F.col("_next") == F.col("_known"), "left")
-        status = F.when(F.lit(stop_on_self) & (F.col("_next") == F.col("last")), F.lit(self_status))
-        status = status.when(F.col("_known").isNull(), F.lit("dangling")).when(F.array_contains("_seen", F.col("_next")), F.lit("cycle"))
-        step = cut_lineage(j.select("id", "last", "hops", "_seen", "_next", status.alias("status")))
-        finished.append(step.filter(F.col("status").isNotNull()).select("id", "last", "hops", "status"))
+        finished = finished.unionByName(step.filter(F.col("status").isNotNull()).drop("least"))
         walking = step.filter(F.col("status").isNull())
-        if walking.limit(1).count() == 0:
+        n = walking.count()
+        # Every unfinished chain has a node that the next round finishes, unless it leads into a cycle.
+        if n == 0 or n == before and reach >= n:
             break
-        moved = walking.join(nodes, F.col("_next") == F.col("_node")).select(
-            "id",
-            F.col("_node").alias("last"),
-            (F.col("hops") + 1).alias("hops"),
-            F.concat("_seen", F.array("_node")).alias("_seen"),
-            F.col("_node_next").alias("_next"),
+        before = n
+        ahead = finished.withColumn("least", F.col("id")).unionByName(walking)
+        ahead = ahead.select(F.col("id").alias("_at"), F.col("last").alias("_last"), F.col("hops").alias("_hops"), F.col("least").alias("_least"), F.col("status").alias("_status"))
+        moved = walking.drop("status").join(ahead, F.col("last") == F.col("_at"))
+        step = cut_lineage(
+            moved.select(
+                "id",
+                F.col("_last").alias("last"),
+                (F.col("hops") + F.col("_hops")).alias("hops"),
+                F.least("least", "_least").alias("least"),
+                F.col("_status").alias("status"),
+            )
         )
-        state = cut_lineage(moved)
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+        reach *= 2
+    return finished if n == 0 else finished.unionByName(_close_cycles(walking, links))
+
+
+def _close_cycles(walking: DataFrame, links: DataFrame) -> DataFrame:
+    """Results of the rows whose chain never ends.
+
+    They have all walked further than their number, so the nodes they stand on are those of the
+    cycles, and ``least`` is the same for the nodes of one cycle and different for others.
+    """
+    on_cycle = cut_lineage(walking.join(walking.select(F.col("last").alias("id")).distinct(), "id", "left_semi").select("id", "least"))
+    sizes = on_cycle.groupBy("least").agg((F.count("*") - 1).cast("int").alias("hops"))
+    # a walk from a node of a cycle ends at the node before it
+    previous = links.join(on_cycle.select("id"), "id", "left_semi").select(F.col("next").alias("id"), F.col("id").alias("last"))
+    round_trips = cut_lineage(on_cycle.join(sizes, "least").join(previous, "id").select("id", "last", "hops", F.lit(CYCLE).alias("status")))
+    tails = cut_lineage(walking.select("id").join(on_cycle, "id", "left_anti").join(links, "id"))
+    if tails.isEmpty():
+        return round_trips
+    entry = tails.select(F.col("id").alias("_tail_end"), F.col("next").alias("_entry"))
+    around = round_trips.select(F.col("id").alias("_entry"), F.col("last").alias("_last"), F.col("hops").alias("_hops"))
+    led_in = follow_links(tails, stop_on_self=False).join(entry, F.col("last") == F.col("_tail_end")).join(around, "_entry")
+    return round_trips.unionByName(
+        led_in.select("id", F.col("_last").alias("last"), (F.col("hops") + 1 + F.col("_hops")).alias("hops"), F.lit(CYCLE).alias("status"))
+    )
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:
@@ -61,13 +91,12 @@ def ancestors(nodes: DataFrame) -> DataFrame:
 
     ``nodes(id, parent)``: a row is its own ancestor at distance 0; links stop at NULL or 0
     parents and at ids that name no row. Each pair appears once at its smallest distance, so a
-    cycle ends the walk.
+    cycle ends the walk. A round writes its new pairs alone.
     """
     parent = nodes.filter(F.col("parent").isNotNull() & (F.col("parent") != 0)).select(F.col("id").alias("_child"), F.col("parent").alias("_parent"))
     ids = nodes.select(F.col("id").alias("_id")).distinct()
-    edges = parent.join(ids, F.col("_parent") == F.col("_id"), "left_semi")
-    pairs = cut_lineage(nodes.select("id").distinct().select(F.col("id").alias("id"), F.col("id").alias("ancestor_id"), F.lit(0).alias("distance")))
-    frontier = pairs
+    edges = cut_lineage(parent.join(ids, F.col("_parent") == F.col("_id"), "left_semi"))
+    pairs = frontier = cut_lineage(nodes.select("id").distinct().select("id", F.col("id").alias("ancestor_id"), F.lit(0).alias("distance")))
     d = 0
     while True:
         d += 1
@@ -77,9 +106,7 @@ def ancestors(nodes: DataFrame) -> DataFrame:
             .distinct()
             .join(pairs, ["id", "ancestor_id"], "left_anti")
         )
-        nxt = cut_lineage(nxt)
-        if nxt.limit(1).count() == 0:
-            break
-        pairs = cut_lineage(pairs.unionByName(nxt))
-        frontier = nxt
-    return pairs
+        frontier = cut_lineage(nxt)
+        if frontier.isEmpty():
+            return pairs
+        pairs = pairs.unionByName(frontier)

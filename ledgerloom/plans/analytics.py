@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import GROSS_TYPE
-from ledgerloom.functions.dates import month_start
+from ledgerloom.functions.dates import month_start, utc_date
 from ledgerloom.operators.ranking import with_percent_rank
 from ledgerloom.operators.sizing import broadcast_if_small
 from ledgerloom.plans.staging import (
@@ -88,6 +88,28 @@ def load_customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customer_cohort_retention(sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date")))
 
 
+def late_picking_by_month(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Order lines picked after the day promised for delivery, per month of the order.
+
+    ``lines`` and ``headers`` are current versions. Lines without a header, an order date or a
+    promised date are left out. ``late_share`` refers to picked lines and is NULL where there are none.
+    """
+    dated = headers.select("order_id", "order_date", "expected_delivery_date").dropna()
+    picked = utc_date(F.col("picking_completed_when"))
+    rows = lines.select("order_id", picked.alias("picked")).join(dated, "order_id")
+    counts = rows.groupBy(month_start(F.col("order_date")).alias("month")).agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("picked").isNull()).alias("unpicked"),
+        F.count_if(F.col("picked") > F.col("expected_delivery_date")).alias("late"),
+    )
+    return counts.withColumn("late_share", F.try_divide(F.col("late").cast("double"), F.col("lines") - F.col("unpicked")))
+
+
+def load_late_picking_by_month(spark: SparkSession, root: str) -> DataFrame:
+    lines = order_lines_latest(read_table(spark, root, "order_lines"), ("order_id", "picking_completed_when"))
+    return late_picking_by_month(lines, sales_orders_latest(read_table(spark, root, "sales_orders"), ("order_date", "expected_delivery_date")))
+
+
 def customer_lifetime_gross(lines: DataFrame) -> DataFrame:
     """Per header customer (non-NULL): lifetime gross, NULL when no line has a gross."""
     return lines.groupBy("customer_id").agg(_sum_gross().alias("gross_amount"))
@@ -388,6 +410,14 @@ FROM g LEFT JOIN (a JOIN f USING (customer_id)) f ON f.cohort = g.cohort AND f.m
 GROUP BY g.cohort, g.month, g.cohort_customers
 """
 
+LATE_PICKING_BY_MONTH_SQL = LATEST_LINES_AND_HEADERS_SQL + """
+SELECT date_trunc('month', h.order_date)::DATE AS month, count(*) AS lines,
+       count(*) FILTER (WHERE l.picking_completed_when IS NULL) AS unpicked,
+       count(*) FILTER (WHERE l.picking_completed_when::DATE > h.expected_delivery_date) AS late,
+       late / nullif(lines - unpicked, 0) AS late_share
+FROM l JOIN h ON h.order_id = l.order_id WHERE h.order_date IS NOT NULL AND h.expected_delivery_date IS NOT NULL GROUP BY 1
+"""
+
 GLOBAL_PERCENT_RANK_SQL = LATEST_LINES_AND_HEADERS_SQL + """
 , g AS (
     SELECT h.customer_id, sum(l.quantity * l.unit_price) AS gross_amount

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import OK
 from ledgerloom.operators.versions import latest_version
-from ledgerloom.plans.corpus import routed_files
+from ledgerloom.plans.corpus import CURRENT, PREVIOUS, routed_files
+from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import read_table
 
 FINDING_COLUMNS = ("path", "language", "seq", "rule", "severity", "line", "column", "position", "message")
@@ -463,6 +464,33 @@ def top_offending_files(findings: DataFrame, n: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "language", "findings")
 
 
+def finding_counts(files: DataFrame) -> DataFrame:
+    """Number of findings per path and rule of the checks that need nothing but the files."""
+    found = [sql_style_findings(files), python_style_findings(files), json_pattern_findings(files), json_quarantine(files).filter(~F.col("valid"))]
+    rules = found[0].select("path", "rule")
+    for more in found[1:]:
+        rules = rules.unionByName(more.select("path", "rule"))
+    return rules.groupBy("path", "rule").agg(F.count("*").alias("n"))
+
+
+def findings_since_last_snapshot(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Paths and rules whose number of findings differs between two snapshots of decoded files.
+
+    ``change`` tells whether the file was added, deleted or modified; a missing file has 0 findings.
+    Only files whose text differs are checked.
+    """
+    mark = F.sha2(F.coalesce("content", F.lit("")), 256)
+    old = previous.select("path", "language", F.struct("status", mark.alias("mark")).alias("old"))
+    new = current.select("path", F.col("language").alias("new_language"), F.struct("status", mark.alias("mark")).alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "deleted").otherwise("modified")
+    both = old.join(new, "path", "full_outer").filter(~F.col("old").eqNullSafe(F.col("new")))
+    changed = cut_lineage(both.select("path", F.coalesce("new_language", "language").alias("language"), change.alias("change")))
+    before, after = (finding_counts(files.join(changed.select("path"), "path", "left_semi")) for files in (previous, current))
+    counts = before.withColumnRenamed("n", "previous").join(after.withColumnRenamed("n", "current"), ["path", "rule"], "full_outer")
+    differ = counts.fillna(0, ["previous", "current"]).filter(F.col("previous") != F.col("current"))
+    return differ.join(changed, "path").select("path", "language", "rule", "change", "previous", "current")
+
+
 # --- loaders ---------------------------------------------------------------------------------
 
 
@@ -498,6 +526,11 @@ def load_unified_findings(spark: SparkSession, root: str) -> DataFrame:
     return unified_findings(_files(spark, root), read_table(spark, root, "tool_outputs"))
 
 
+def load_findings_since_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    source = read_table(spark, root, "source_files")
+    return findings_since_last_snapshot(routed_files(source, PREVIOUS), routed_files(source, CURRENT))
+
+
 def load_rule_frequency(spark: SparkSession, root: str) -> DataFrame:
     return rule_frequency(load_unified_findings(spark, root))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from ledgerloom.operators.chains import follow_links
 from ledgerloom.plans import analytics as A
 from ledgerloom.plans import reports as R
 
@@ -44,6 +45,16 @@ def test_backorder_chain_end_matches_walk(spark, sf):
     assert got == expected
 
 
+def test_long_chains_cycles_and_what_leads_into_them(spark):
+    links = {i: i + 1 for i in range(100)} | {100: None}  # one long chain
+    links |= {200 + i: 200 + (i + 1) % 7 for i in range(7)} | {300: 301, 301: 204, 302: 302, 303: 302}  # cycles and tails
+    links |= {400: 999, 401: 400}  # 999 is no id
+    rows = spark.createDataFrame(list(links.items()), "id long, next long")
+    for stop_on_self in (True, False):
+        got = {r.id: (r.last, r.hops, r.status) for r in follow_links(rows, stop_on_self).collect()}
+        assert got == {i: _walk(links, i, stop_on_self, "end") for i in links}
+
+
 def test_category_ancestry_matches_breadth_first_walk(spark, sf):
     c = pd.read_parquet(f"{sf}/categories.parquet")
     ids = set(int(i) for i in c.category_id)

@@ -17,6 +17,7 @@ from ledgerloom.plans import facts as FA
 from ledgerloom.plans import reports as R
 from ledgerloom.plans import staging as S
 from ledgerloom.session import work_folder
+from ledgerloom.sources.tables import read_table
 
 
 def test_reconciliation_checks(spark, sf):
@@ -114,6 +115,10 @@ def test_full_build_resumes_after_a_stop_and_readers_get_complete_builds(spark,
     assert {r.model: r.rows for r in R.warehouse_full_build(spark, sf, out, "2").collect()} == first
     assert R.latest_complete_build(spark, out) == "2"
     assert R.latest_complete_build(spark, f"{out}/none") is None
+    # a build made in parts counts only with its last model
+    R.warehouse_full_build(spark, sf, out, "3", tables={"code_lists": read_table(spark, sf, "code_lists").limit(0)}, models=R.BUILD_ORDER[:2])
+    assert R.latest_complete_build(spark, out) == "2"
+    assert {r.model: r.rows for r in R.latest_model_rows(spark, out).collect()} == first
 
 
 def test_ranks_do_not_depend_on_exchange_reuse(spark):
