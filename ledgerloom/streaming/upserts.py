@@ -7,8 +7,10 @@ a second attempt with the same rows, and the merge on read keeps one of identica
 restart from the checkpoint never loses or doubles rows and nothing is deleted. The current
 table is the change log merged by key on read, the newest version winning, so a late row
 carrying an old edit time changes nothing, while a late row that is genuinely newer replaces
-its key. ``compact`` writes the merged table as plain Parquet to a new folder when readers
-want no merge.
+its key. Every few batches the log is folded into its current rows, and readers take the newest
+fold and the batches behind it, so what a batch reads follows the size of the table and not its
+history. ``compact`` writes the merged table as plain Parquet to a new folder when readers want
+no merge.
 
 Aggregates whose inputs can be replaced (daily and customer-month sales) are kept as a second
 log of recomputed groups: each batch finds the groups its lines touch (their new and their
@@ -38,8 +40,15 @@ from ledgerloom.sources.tables import read_table, table_path
 
 LOG = "log"
 GROUPS = "groups"
+FOLDED = "folded"
 CHECKPOINT = "_checkpoint"
 
+#: Input files of one batch. More files mean fewer batches, each with more memory and later results.
+FILES_PER_BATCH = 16
+
+#: Batches after which a log is folded.
+FOLD_EVERY = 16
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -52,7 +61,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Table ``name`` under ``root`` as a file stream with its declared schema, oldest files first.
 
     A table stored as a folder streams its files; a table stored as one file streams the
@@ -75,15 +84,42 @@ def write_batch(df: DataFrame, out: str, part: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
-def read_log(spark: SparkSession, out: str, part: str, schema: str | None = None, upto: int | None = None) -> DataFrame | None:
-    """All rows of a change log with their ``batch_id``, optionally up to one batch."""
+def read_log(spark: SparkSession, out: str, part: str) -> DataFrame | None:
+    """All rows of a change log with their ``batch_id``."""
     path = f"{out.rstrip('/')}/{part}"
     if not _exists(spark, path):
         return None
-    df = spark.read.option("basePath", path).parquet(path).drop("attempt")
+    return spark.read.option("basePath", path).parquet(path).drop("attempt")
+
+
+def _folds(spark: SparkSession, out: str) -> dict[int, str]:
+    """Complete folds of a log: the last batch that each holds, and its folder."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{FOLDED}/*/*/_SUCCESS")
+    found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []
+    folders = [f.getPath().getParent() for f in found]
+    return {int(f.getParent().getName().removeprefix("upto=")): f.toString() for f in folders}
+
+
+def read_changes(spark: SparkSession, out: str, columns: Sequence[str], upto: int | None = None) -> DataFrame | None:
+    """Rows that merge to the table as of batch ``upto``, by default the last: the newest fold and
+    the batches behind it. None if there are none yet."""
+    log = read_log(spark, out, LOG)
+    if log is None:
+        return None
     if upto is not None:
-        df = df.filter(F.col("batch_id") <= upto)
-    return df
+        log = log.filter(F.col("batch_id") <= upto)
+    folds = {last: folder for last, folder in _folds(spark, out).items() if upto is None or last <= upto}
+    if not folds:
+        return log.select(*columns)
+    last = max(folds)
+    return spark.read.parquet(folds[last]).select(*columns).unionByName(log.filter(F.col("batch_id") > last).select(*columns))
+
+
+def fold(spark: SparkSession, out: str, key: str, version: str, columns: Sequence[str], batch_id: int, every: int) -> None:
+    """Write the current rows of a log to a new folder if ``every`` batches have passed."""
+    if (batch_id + 1) % every == 0:
+        now = merged(read_changes(spark, out, columns, batch_id), key, version, columns)
+        now.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{FOLDED}/upto={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], out: str) -> None:
@@ -121,18 +157,21 @@ def compact(df: DataFrame, out: str, partition_by: Sequence[str] = ()) -> None:
 LINE_COLUMNS = tuple(f.name for f in RAW_TABLES["order_lines"].fields)
 
 
-def current_lines(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame | None:
+def current_lines(spark: SparkSession, out: str) -> DataFrame | None:
     """Merged order lines of an upsert log: one row per order_line_id, its latest version."""
-    return merged(read_log(spark, out, LOG, upto=upto), "order_line_id", "last_edited_when", LINE_COLUMNS)
+    return merged(read_changes(spark, out, LINE_COLUMNS), "order_line_id", "last_edited_when", LINE_COLUMNS)
 
 
-def upsert_order_lines(spark: SparkSession, root: str, out: str) -> DataFrame:
+def upsert_order_lines(
+    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+) -> DataFrame:
     """Stream ``order_lines`` into an upsert log at ``out`` and return the current lines."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_version(batch, "order_line_id", "last_edited_when"), out, LOG, batch_id)
+        fold(spark, out, "order_line_id", "last_edited_when", LINE_COLUMNS, batch_id, fold_every)
 
-    run_stream(stream_table(spark, root, "order_lines"), handle, out)
+    run_stream(stream_table(spark, root, "order_lines", files_per_batch), handle, out)
     return current_lines(spark, out)
 
 
@@ -150,6 +189,8 @@ def _group_log_stream(
     keys: Sequence[str],
     group_of: Callable[[DataFrame], DataFrame],
     aggregate: Callable[[DataFrame], DataFrame],
+    files_per_batch: int,
+    fold_every: int,
 ) -> None:
     """Maintain per-group aggregates of the current lines as a log of recomputed groups.
 
@@ -162,7 +203,7 @@ def _group_log_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = cut_lineage(latest_version(batch, "order_line_id", "last_edited_when"))
         ids = new.select("order_line_id")
-        earlier = read_log(spark, out, LOG, upto=batch_id - 1)
+        earlier = read_changes(spark, out, LINE_COLUMNS, batch_id - 1)
         write_batch(new, out, LOG, batch_id)
         touched_lines = new.select("order_line_id", "order_id")
         if earlier is not None:
@@ -172,7 +213,7 @@ def _group_log_stream(
         touched = group_of(touched_lines.join(headers, "order_id")).select(*keys).distinct()
         # Lines that ever sat on an order of a touched group; only they are merged again.
         orders = group_of(headers).join(touched, [*keys], "left_semi")
-        log = read_log(spark, out, LOG, upto=batch_id)
+        log = read_changes(spark, out, LINE_COLUMNS, batch_id)
         candidates = log.join(orders.select("order_id").distinct(), "order_id", "left_semi").select("order_line_id").distinct()
         now = merged(log.join(candidates, "order_line_id", "left_semi"), "order_line_id", "last_edited_when", LINE_COLUMNS)
         rows = group_of(now.join(headers, "order_id"))
@@ -180,8 +221,9 @@ def _group_log_stream(
         tomb = touched.join(fresh.select(*keys), [*keys], "left_anti")
         out_rows = fresh.withColumn("_deleted", F.lit(False)).unionByName(tomb.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         write_batch(out_rows, out, GROUPS, batch_id)
+        fold(spark, out, "order_line_id", "last_edited_when", LINE_COLUMNS, batch_id, fold_every)
 
-    run_stream(stream_table(spark, root, "order_lines"), handle, out)
+    run_stream(stream_table(spark, root, "order_lines", files_per_batch), handle, out)
 
 
 def current_groups(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
@@ -203,9 +245,11 @@ def _daily_aggregate(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("gross").cast(GROSS_TYPE).alias("gross_amount"))
 
 
-def daily_sales_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
+def daily_sales_stream(
+    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+) -> DataFrame:
     """Daily lines and gross by order date, maintained from the order line stream."""
-    _group_log_stream(spark, root, out, ["order_date"], _daily_rows, _daily_aggregate)
+    _group_log_stream(spark, root, out, ["order_date"], _daily_rows, _daily_aggregate, files_per_batch, fold_every)
     return current_groups(spark, out, ["order_date"]).select("order_date", "lines", "gross_amount")
 
 
@@ -222,16 +266,20 @@ def _customer_month_aggregate(rows: DataFrame) -> DataFrame:
     return per_order.groupBy("customer_id", "month").agg(F.sum("_g").cast(GROSS_TYPE).alias("gross_amount"), F.count(F.lit(1)).alias("orders"))
 
 
-def customer_month_totals_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
+def customer_month_totals_stream(
+    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+) -> DataFrame:
     """Customer-month gross and distinct orders, maintained from the order line stream."""
-    _group_log_stream(spark, root, out, ["customer_id", "month"], _customer_month_rows, _customer_month_aggregate)
+    _group_log_stream(spark, root, out, ["customer_id", "month"], _customer_month_rows, _customer_month_aggregate, files_per_batch, fold_every)
     return current_groups(spark, out, ["customer_id", "month"]).select("customer_id", "month", "gross_amount", "orders")
 
 
 # --- point-in-time fact ---------------------------------------------------------------------
 
 
-def fact_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
+def fact_stream(
+    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+) -> DataFrame:
     """The point-in-time order-line fact upserted by line from the order line stream.
 
     Each batch's newest line versions get their fact rows (header and customer version from
@@ -239,6 +287,7 @@ def fact_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
     version of a line wins on read. ``compact`` writes it partitioned by order month.
     """
     _, headers, versions = FA.load_fact_inputs(spark, root)
+    columns = [*FA.POINT_IN_TIME_COLUMNS, "last_edited_when"]
     headers, versions = cut_lineage(headers), cut_lineage(versions)  # merged once per run, not once per batch
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -246,11 +295,11 @@ def fact_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
         rows = FA.fact_sales_order_line_point_in_time(new, headers, versions).join(
             new.select(F.col("order_line_id").alias("sales_order_line_key"), "last_edited_when"), "sales_order_line_key"
         )
-        write_batch(rows.select(*FA.POINT_IN_TIME_COLUMNS, "last_edited_when"), out, LOG, batch_id)
+        write_batch(rows.select(*columns), out, LOG, batch_id)
+        fold(spark, out, "sales_order_line_key", "last_edited_when", columns, batch_id, fold_every)
 
-    run_stream(stream_table(spark, root, "order_lines"), handle, out)
-    log = read_log(spark, out, LOG)
-    return merged(log, "sales_order_line_key", "last_edited_when", [*FA.POINT_IN_TIME_COLUMNS, "last_edited_when"]).select(*FA.POINT_IN_TIME_COLUMNS)
+    run_stream(stream_table(spark, root, "order_lines", files_per_batch), handle, out)
+    return merged(read_changes(spark, out, columns), "sales_order_line_key", "last_edited_when", columns).select(*FA.POINT_IN_TIME_COLUMNS)
 
 
 def compact_fact(fact: DataFrame, out: str) -> None:

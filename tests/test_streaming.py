@@ -72,12 +72,27 @@ def test_multi_batch_aggregates_equal_batch(spark, sf):
     lines = spark.read.schema(ORDER_LINES).parquet(f"{sf}/order_lines.parquet")
     lines.repartition(4, "order_line_id", "last_edited_when").write.parquet(f"{root}/order_lines.parquet")
     spark.read.parquet(f"{sf}/sales_orders.parquet").write.parquet(f"{root}/sales_orders.parquet")
-    daily = U.daily_sales_stream(spark, root, work_folder(spark, "test-multi-daily"))
+    daily = U.daily_sales_stream(spark, root, work_folder(spark, "test-multi-daily"), files_per_batch=1)
     batch = A.current_lines(spark, root, require_date=True).groupBy("order_date").agg(
         A.F.count(A.F.lit(1)).alias("lines"), A.F.sum("gross").cast("decimal(38,2)").alias("gross_amount")
     )
     cols = ["order_date", "lines", "gross_amount"]
     assert spark_rows(daily, cols) == spark_rows(batch, cols)
-    cm = U.customer_month_totals_stream(spark, root, work_folder(spark, "test-multi-cm"))
+    cm = U.customer_month_totals_stream(spark, root, work_folder(spark, "test-multi-cm"), files_per_batch=1)
     cols = ["customer_id", "month", "gross_amount", "orders"]
     assert spark_rows(cm, cols) == spark_rows(A.load_customer_monthly_spend(spark, root), cols)
+
+
+def test_many_batches_with_folds_equal_batch(spark, sf):
+    root = work_folder(spark, "test-many")
+    # versions of one line lie in different files
+    lines = spark.read.parquet(f"{sf}/order_lines.parquet")
+    lines.repartition(5, "last_edited_when").write.parquet(f"{root}/order_lines.parquet")
+    spark.read.parquet(f"{sf}/sales_orders.parquet").write.parquet(f"{root}/sales_orders.parquet")
+    cols = list(U.LINE_COLUMNS)
+    out = work_folder(spark, "test-many-lines")
+    assert spark_rows(U.upsert_order_lines(spark, root, out, files_per_batch=1, fold_every=2), cols) == spark_rows(S.load_order_lines_latest(spark, sf), cols)
+    assert sorted(U._folds(spark, out)) == [1, 3]
+    months = U.customer_month_totals_stream(spark, root, work_folder(spark, "test-many-months"), files_per_batch=1, fold_every=2)
+    cols = ["customer_id", "month", "gross_amount", "orders"]
+    assert spark_rows(months, cols) == spark_rows(A.load_customer_monthly_spend(spark, sf), cols)
