@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.texts import read_table
+from ledgerloom.session import cut_lineage
 
 TABLES = 8
 PROBES = 14
@@ -49,8 +51,9 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows."""
-    return np.array(column.to_pylist(), np.float64)
+    """Vectors of one length as rows, straight from the column's own memory."""
+    parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.concatenate([part.flatten().to_numpy().reshape(len(part), -1) for part in parts if len(part)])
 
 
 def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
@@ -58,7 +61,7 @@ def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column("vector")])
+            sizes = pc.list_value_length(batch.column("vector")).to_numpy()
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 vectors = matrix(part.column("vector"))
@@ -107,18 +110,19 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, the found row's id and ``score``, the cosine in double
     precision; ties go to the smaller id. Rows without an id, and vectors that are null, empty, zero or
     hold a null or non-finite component, take no part; repeated rows count once. Vectors of different
-    length never meet.
+    length never meet. Of different vectors with one id the smallest counts.
     """
     value = F.transform(vector_col, lambda x: x.cast("double"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.coalesce(bad, F.lit(True)) & F.exists("vector", lambda x: x != 0))
-    rows = rows.dropDuplicates(["id"])
+    rows = rows.groupBy("id").agg(F.min("vector").alias("vector"), F.max("asks").alias("asks"))
     # the smallest ids of equal vectors are enough to fill k places after a query's own is left out
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     few = rows.select("id", "vector").withColumn("n", first).where(F.col("n") <= k + 1)
-    distinct = few.groupBy("vector").agg(F.min("id").alias("key"), F.collect_list("id").alias("ids")).checkpoint()
-    asking = rows.where("asks").select("id", "vector").join(distinct.select("key", "vector"), "vector").select("id", "key", "vector").checkpoint()
+    distinct = cut_lineage(few.groupBy("vector").agg(F.min("id").alias("key"), F.collect_list("id").alias("ids")))
+    asking = rows.where("asks").select("id", "vector").join(distinct.select("key", "vector"), "vector")
+    asking = cut_lineage(asking.select("id", "key", "vector"))
     axes = 2 * 64
     slices = 1 + distinct.count() // (axes * GROUP_VECTORS)
     turns = 1 + asking.count() * probes // (axes * GROUP_QUERIES)

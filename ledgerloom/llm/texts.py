@@ -34,8 +34,6 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
-
-
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut Arrow batches into blocks of bounded text, each with its texts; null texts read as empty."""
     for batch in batches:
@@ -62,8 +60,9 @@ def map_texts(
     """Add columns computed from each whole text, without a shuffle.
 
     ``score`` gets the texts of a block and returns a list per added column. ``added`` names the
-    columns and their types, ``names`` just the columns where a type has commas. The result holds the id, under its own name, and the added columns,
-    one row per input row; every other input column stays out, so that no name can clash.
+    columns and their types, ``names`` just the columns where a type has commas. The result holds the
+    id, under its own name, and the added columns, one row per input row; every other input column
+    stays out, so that no name can clash.
     """
     names = names or tuple(part.split()[0] for part in added.split(","))
     rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -93,7 +92,7 @@ class WordTable(dict):
         new: set = set()
         for words in texts:
             new.update(words)
-        missing = new - self.keys()
+        missing = {w for w in new if w not in self}
         if missing and len(self) + len(missing) > self.entries:
             self.clear()
             missing = new
