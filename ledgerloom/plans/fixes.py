@@ -404,23 +404,28 @@ def code_audit_changed_run(source_files: DataFrame, tool_outputs: DataFrame, out
     )
 
 
-def code_audit_resume(files: DataFrame, tool_outputs: DataFrame, out: str, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+#: Files whose outcomes an audit records with one write, so a stop loses the work on no more of them.
+GROUP_FILES = 50_000
+
+
+def code_audit_resume(
+    files: DataFrame, tool_outputs: DataFrame, out: str, group_files: int = GROUP_FILES, stop_after: int | None = None
+) -> DataFrame:
     """Run or restart an audit whose outcomes are recorded per file in ``out``.
 
-    Files without a recorded outcome are split into ``batches`` groups by path hash; each
-    group's results are appended as one committed write, so a stop loses at most the group in
-    flight and a restart skips every recorded file. ``stop_after`` ends the run after that
-    many groups (a planned stop). Returns the recorded table: path, language, status.
+    Files without a recorded outcome are split by path hash into groups of about ``group_files``;
+    each group's results are appended as one committed write, so a stop loses at most the group in
+    flight and a restart skips every recorded file. Only the group's own tool outputs are shuffled.
+    ``stop_after`` ends the run after that many groups (a planned stop). Returns the recorded table:
+    path, language, status.
     """
     spark = files.sparkSession
     done = spark.read.parquet(out).select("path") if _exists(spark, out) else None
     todo = files if done is None else files.join(done, "path", "left_anti")
-    group = F.pmod(F.xxhash64("path"), F.lit(batches))
-    for i in range(batches):
-        if stop_after is not None and i >= stop_after:
-            break
-        part = todo.filter(group == F.lit(i))
-        results = audit_results(part, tool_outputs)
+    groups = -(-todo.count() // group_files)
+    own = F.pmod(F.xxhash64("path"), F.lit(max(groups, 1)))
+    for i in range(groups if stop_after is None else min(groups, stop_after)):
+        results = audit_results(todo.filter(own == i), tool_outputs.filter(own == i))
         results.select(*RESULT_COLUMNS).write.mode("append").parquet(out)
     if not _exists(spark, out):
         return spark.createDataFrame([], "path string, language string, status string")

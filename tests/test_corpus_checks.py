@@ -243,11 +243,14 @@ def test_audit_resume_finishes_without_doubling(spark, sf):
     files = C.routed_files(read_table(spark, sf, "source_files"))
     tools = read_table(spark, sf, "tool_outputs")
     out = work_folder(spark, "test-resume")
-    partial = X.code_audit_resume(files, tools, out, batches=4, stop_after=1).count()
-    final = X.code_audit_resume(files, tools, out, batches=4)
+    quarter = files.count() // 4
+    partial = X.code_audit_resume(files, tools, out, group_files=quarter, stop_after=1).count()
+    final = X.code_audit_resume(files, tools, out, group_files=2 * quarter)
     paths = [r.path for r in final.collect()]
     assert 0 < partial < len(paths)
     assert len(paths) == len(set(paths)) == files.count()
+    at_once = {tuple(r) for r in X.audit_results(files, tools).select("path", "language", "status").collect()}
+    assert {tuple(r) for r in final.collect()} == at_once
     summary = {(r.language, r.status): r.files for r in X.audit_summary(final).collect()}
     assert sum(summary.values()) == files.count()
 

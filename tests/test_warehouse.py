@@ -169,3 +169,11 @@ def test_sorted_outputs_come_back_in_order(spark, sf):
     assert members == sorted(members)
     dates = [r.date_for_reporting for r in D.load_dim_year_month_comparing(spark, sf).collect()]
     assert dates == sorted(dates)
+
+
+def test_rows_without_a_key_are_set_aside(spark):
+    out = work_folder(spark, "test-null-keys")
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (None, None)], "order_id long, note string")
+    R.quarantine_null_keys({"sales_orders": rows, "empty": rows.limit(0)}, out)
+    assert {r.note for r in spark.read.parquet(f"{out}/sales_orders").collect()} == {"b", None}
+    assert spark.read.parquet(f"{out}/empty").count() == 0
