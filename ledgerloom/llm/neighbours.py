@@ -51,9 +51,9 @@ def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of one length as rows, straight from the column's own memory."""
+    """Vectors of one length as rows, in double precision."""
     parts = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return np.concatenate([part.flatten().to_numpy().reshape(len(part), -1) for part in parts if len(part)])
+    return np.concatenate([part.flatten().to_numpy().reshape(len(part), -1) for part in parts if len(part)]).astype(np.float64)
 
 
 def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
@@ -71,7 +71,7 @@ def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
                     bucket = (np.int64(size) * tables + table) * (4 * np.int64(size) + 4) + axes.ravel()
                     yield pa.RecordBatch.from_arrays([pa.array(bucket), *part.take(pa.array(at)).columns], ["bucket", "key", "vector"])
 
-    return rows.mapInArrow(run, "bucket long, key long, vector array<double>")
+    return rows.mapInArrow(run, f"bucket long, key long, vector {rows.schema['vector'].dataType.simpleString()}")
 
 
 def best_in_bucket(k: int):
@@ -112,7 +112,9 @@ def nearest_neighbours(
     hold a null or non-finite component, take no part; repeated rows count once. Vectors of different
     length never meet. Of different vectors with one id the smallest counts.
     """
-    value = F.transform(vector_col, lambda x: x.cast("double"))
+    # single precision stays so until vectors are compared, since every table ships them all
+    single = vectors.select(vector_col).dtypes[0][1] == "array<float>"
+    value = F.transform(vector_col, lambda x: x.cast("float" if single else "double"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), value.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & (F.size("vector") > 0) & ~F.coalesce(bad, F.lit(True)) & F.exists("vector", lambda x: x != 0))

@@ -1,6 +1,7 @@
 """Nearest neighbours: recall against brute force, ties, copies and odd vectors."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import neighbours
@@ -25,11 +26,12 @@ def test_recall_against_brute_force(spark, data_root):
     assert np.mean(hits) >= 0.9
 
 
-def test_copies_ties_and_odd_vectors(spark):
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_copies_ties_and_odd_vectors(spark, kind):
     copies = [(k, [1.0, 2.0, 0.5]) for k in range(1, 200)]
     odd = [(300, None), (301, [0.0] * 3), (302, [1.0, None, 1.0]), (303, [float("nan")] * 3), (304, []), (None, [1.0] * 3), (305, [1.0])]
     rows = [(0, [1.0, 2.0, 0.5]), *copies, copies[5], *odd, (306, [float("inf"), 1.0, 1.0])]
-    vectors = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, embedding array<double>, score string")
+    vectors = spark.createDataFrame([(*r, "x") for r in rows], f"vec_id long, embedding array<{kind}>, score string")
     got = neighbours.nearest_neighbours(vectors, F.col("vec_id").isin(0, 3, 150, 300, 305)).orderBy("query_id", "rank").collect()
     assert [(r.query_id, r.vec_id) for r in got] == [(q, x) for q in (0, 3, 150) for x in [y for y in range(7) if y != q][:5]]
     assert all(abs(r.score - 1) < 1e-12 for r in got)
