@@ -1,14 +1,15 @@
 """Language-model scores from a class-based bigram model (Brown et al., 1992).
 
-Exchange clustering puts frequent words, and the endings of all other words, into classes so that
-neighbouring classes predict each other best. A token's probability is that of its class after the
-previous token's class, times that of the word within its class:
+Exchange clustering puts the most frequent words into classes so that neighbouring classes predict each
+other best. Every other word of the training texts joins the class whose neighbours are most like its
+own. Only words that training never saw go by their ending. A token's probability is that of its class
+after the previous token's class, times that of the word within its class:
 
     P(w | v) = P(class(w) | class(v)) * P(w | class(w))
 
 Counting, clustering and scoring read every text. What the driver holds is bounded: the neighbour
-counts of ``ITEMS`` items and the counts of ``FREQUENT`` words. The counts of all other words stay in a
-distributed table, which the words of each document join.
+counts of ``ITEMS`` items and the counts and classes of ``FREQUENT`` words. Those of all other words stay
+in a distributed table, which the words of each document join.
 """
 
 from __future__ import annotations
@@ -28,15 +29,18 @@ from ledgerloom.session import work_folder
 #: The end of a text. No word holds a blank.
 END = b" "
 
-#: Items to cluster: the end, frequent words and, for all others, endings of two bytes.
+#: Items to cluster: the end, frequent words and, for all others, endings of two letters.
 ITEMS = 2048
 ENDINGS = 512
 CLASSES = 64
 ROUNDS = 8
 
-#: Most frequent words, whose counts every task knows.
+#: Most frequent words, whose counts and classes every task knows.
 FREQUENT = 100_000
 
+#: Neighbours that a task gathers before it hands on their counts.
+GATHERED = 2_000_000
+
 #: How strongly a class's overall share counts against what follows the previous class.
 PRIOR = 20.0
 
@@ -47,7 +51,11 @@ def tokens_of(text: str) -> list[bytes]:
 
 
 def ending(word: bytes) -> bytes:
-    return b"\n" + word[-2:]
+    return b"\n" + word.decode("utf-8", "surrogatepass")[-2:].encode("utf-8", "surrogatepass")
+
+
+#: The item of words whose ending has none.
+OTHER = b"\n"
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,13 +76,13 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class Items:
-    """Numbers of the items: 0 is the end and everything that has no item of its own."""
+    """Numbers of the items: 0 is the end."""
 
     words: dict[bytes, int]
 
     def number(self, word: bytes) -> int:
         own = self.words.get(word)
-        return own if own is not None else self.words.get(ending(word), 0)
+        return own if own is not None else self.words.get(ending(word), self.words[OTHER])
 
 
 def count_neighbours(texts: DataFrame, items: Items) -> np.ndarray:
@@ -152,66 +160,138 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarra
     return own
 
 
+def count_contexts(texts: DataFrame, items: Items, classes: np.ndarray) -> DataFrame:
+    """For every word without an item, the classes before it and, from ``CLASSES`` on, after it, with counts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names: list[bytes] = []
+        kinds: list[int] = []  # of each word: its class, less CLASSES if it has no item
+        parts: list[np.ndarray] = []
+
+        def learn(words: list[bytes]) -> range:
+            first = len(names)
+            names.extend(words)
+            kinds.extend(int(classes[items.number(w)]) - (0 if w in items.words else CLASSES) for w in words)
+            return range(first, len(names))
+
+        def rows() -> pa.RecordBatch:
+            keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
+            word, context = np.divmod(keys, 2 * CLASSES)
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            ends = pa.array(np.append(starts, len(word)), pa.int32())
+            columns = [pa.array([names[k] for k in word[starts]], pa.binary())]
+            columns += [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (context, n)]
+            return pa.RecordBatch.from_arrays(columns, ["word", "contexts", "times"])
+
+        table = WordTable(learn)
+        for _, block in text_blocks(batches):
+            found = [tokens_of(t) for t in block]
+            table.cover(found)
+            at = np.fromiter((table[w] for words in found for w in words), np.int64)
+            kind = np.array(kinds)[at]
+            path = kind % CLASSES
+            rare = np.flatnonzero(kind < 0)  # never last, since an end follows
+            parts += [at[rare] * 2 * CLASSES + np.where(rare > 0, path[rare - 1], 0), (at[rare] * 2 + 1) * CLASSES + path[rare + 1]]
+            if sum(map(len, parts)) > GATHERED:
+                yield rows()
+                for held in (table, names, kinds, parts):
+                    held.clear()
+        yield rows()
+
+    found = texts.mapInArrow(run, "word binary, contexts array<int>, times array<int>").groupBy("word")
+    return found.agg(F.flatten(F.collect_list("contexts")).alias("contexts"), F.flatten(F.collect_list("times")).alias("times"))
+
+
+def join_classes(contexts: DataFrame, joint: np.ndarray) -> DataFrame:
+    """Word, ``n`` and ``class`` of every row: the class that makes the word's neighbours likeliest.
+
+    ``joint`` has how often each class follows each other one. Class 0 stays the end's own.
+    """
+    before, after = joint.sum(axis=1), joint.sum(axis=0)
+    share = (before + 0.5) / (before + 0.5).sum()
+    left = np.log((joint + PRIOR * share[:, None]) / (after + PRIOR))
+    right = np.log((joint.T + PRIOR * share[:, None]) / (before + PRIOR))
+    likely = np.concatenate([left, right])
+    likely[:, 0] = -1e9
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("contexts")
+            word = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
+            cells = word * 2 * CLASSES + lists.flatten().to_numpy()
+            times = np.bincount(cells, batch.column("times").flatten().to_numpy(), len(batch) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            own = (times @ likely).argmax(axis=1)
+            n = times[:, :CLASSES].sum(axis=1).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(own, pa.int32())], ["word", "n", "class"])
+
+    return contexts.mapInArrow(run, "word binary, n long, class int")
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """``follows`` has log10 P(class | previous class). Within class k, a word seen n times has
-    (n - discount) / totals[k], a new word ``unseen[k]``, a logarithm."""
+    """Within class k, a word seen n times has (n - discount) / totals[k], a new word ``unseen[k]``, a
+    logarithm. ``frequent`` has count and class of words."""
 
     items: Items
     classes: np.ndarray
-    follows: np.ndarray
     totals: np.ndarray
     unseen: np.ndarray
     discount: float
-    frequent: dict[bytes, int]
+    frequent: dict[bytes, tuple[int, int]]
     tokens: int
     types: int
 
     def class_of(self, word: bytes) -> int:
-        return int(self.classes[self.items.number(word)])
+        """The class of a frequent word, and the one that any other word has if training never saw it."""
+        known = self.frequent.get(word)
+        return known[1] if known else int(self.classes[self.items.number(word)])
 
 
-def learn_classes(texts: DataFrame, counts: DataFrame) -> ClassModel:
-    """Cluster and estimate from all of ``texts`` (a column ``text``) and their word ``counts``."""
+def learn_classes(texts: DataFrame, counts: DataFrame) -> tuple[ClassModel, DataFrame]:
+    """Cluster all words of ``texts`` (a column ``text``), given their ``counts``.
+
+    Also returns the table of all words with ``n`` and ``class``.
+    """
+    spark = texts.sparkSession
     tokens, types, once, twice = counts.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = dict(zip(map(bytes, top["word"].to_pylist()), top["n"].to_pylist(), strict=True))
-    chosen = [w for w in list(frequent)[: ITEMS - ENDINGS] if w != END]
-    last = F.concat(F.lit(b"\n"), F.expr("substring(word, greatest(length(word) - 1, 1), 2)"))
-    ends = counts.where(F.col("word") != END).groupBy(last.alias("word")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(ENDINGS).toArrow()
-    items = Items({END: 0} | {w: k for k, w in enumerate([*chosen, *map(bytes, ends["word"].to_pylist())], 1)})
+    top = counts.orderBy(F.desc("n"), "word").limit(ITEMS - ENDINGS).toArrow()
+    seeds = dict(zip(map(bytes, top["word"].to_pylist()), top["n"].to_pylist(), strict=True))
+    last = F.concat(F.lit(OTHER), F.expr("cast(right(cast(word as string), 2) as binary)"))
+    ends = counts.where(F.col("word") != END).groupBy(last.alias("word")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(ENDINGS - 1).toArrow()
+    chosen = [*(w for w in seeds if w != END), *map(bytes, ends["word"].to_pylist()), OTHER]
+    items = Items({END: 0} | {w: k for k, w in enumerate(chosen, 1)})
     pairs = count_neighbours(texts, items)
     classes = exchange(pairs, CLASSES)
+    member = np.eye(CLASSES)[classes]
 
-    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = [items.number(bytes(w)) for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(classes[np.array(numbers, np.int64)]), batch.column("n")], ["class", "n"])
+    own = [(w, n, int(classes[items.words[w]])) for w, n in seeds.items()]
+    folder = work_folder(spark, "word-classes")
+    others = join_classes(count_contexts(texts, items, classes), member.T @ pairs @ member)
+    others.unionByName(spark.createDataFrame(own, "word binary, n long, class int")).write.parquet(folder)
+    words = spark.read.parquet(folder)
 
-    sums = counts.mapInArrow(classify, "class long, n long").groupBy("class")
-    sums = sums.agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum((F.col("n") == 1).cast("long")).alias("once")).toArrow()
+    sums = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("types"), F.sum((F.col("n") == 1).cast("long")).alias("once")).toArrow()
     by_class = np.zeros((3, CLASSES))
     by_class[:, sums["class"].to_numpy()] = [sums[c].to_numpy() for c in ("n", "types", "once")]
     totals, known, single = by_class
     discount = min(0.9, max(0.1, (once or 0) / max(1, (once or 0) + 2 * (twice or 0))))
     # new words of a class share what discounting frees, as if there were as many as were seen once
     freed = np.where(known > 0, discount * known / np.maximum(totals, 1), 1.0)
-    member = np.eye(CLASSES)[classes]
-    joint = member.T @ pairs @ member
-    share = (totals + 0.5) / (totals + 0.5).sum()
-    follows = (joint + PRIOR * share) / (joint.sum(axis=1, keepdims=True) + PRIOR)
-    return ClassModel(items, classes, np.log10(follows), np.maximum(totals, 1), np.log10(freed / (single + 1)), discount, frequent, tokens or 0, types or 0)
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = dict(zip(map(bytes, top["word"].to_pylist()), zip(top["n"].to_pylist(), top["class"].to_pylist(), strict=True), strict=True))
+    return ClassModel(items, classes, np.maximum(totals, 1), np.log10(freed / (single + 1)), discount, frequent, tokens or 0, types or 0), words
 
 
-def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities) of every row.
+def trace_texts(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The classes of every text's tokens, a byte each, as ``path``, and what does not depend on their order.
 
-    ``base_score`` takes each token alone, with 0.1 added to its count. Null and empty texts consist of
-    the end alone. Repeated rows get equal scores.
+    Returns ``id``, ``copies`` (rows that agree on id and text are one), ``path``, ``n_known``,
+    ``base_score`` and ``within``, the log10 probability of the words within their classes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.xxhash64(text_col).alias("copy"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by ITEMS, FREQUENT and CLASSES
     norm = float(np.log10(model.tokens + 0.1 * (model.types + 1)))
+    kind = rows.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -219,13 +299,13 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: s
         classes: list[int] = []
         known: list[tuple[float, float]] = []
 
-        def learn(words: list[bytes]) -> range:
+        def learn(new: list[bytes]) -> range:
             if not table:
                 classes.clear()
                 known.clear()
             first = len(classes)
-            for word in words:
-                own, n = m.class_of(word), m.frequent.get(word)
+            for word in new:
+                own, n = m.class_of(word), m.frequent.get(word, (None,))[0]
                 classes.append(own)
                 known.append((np.nan, np.nan) if n is None else (np.log10((n - m.discount) / m.totals[own]), np.log10(n + 0.1)))
             return range(first, len(classes))
@@ -234,57 +314,120 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame, id_col: s
         for block, texts in text_blocks(batches):
             found = [tokens_of(t) for t in texts]
             table.cover(found)
-            by_word, figures = np.array(classes), np.array(known)
-            owner, word, number, kind, sums = [], [], [], [], []
-            for k, words in enumerate(found):
-                at = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-                path = by_word[at]
-                near = figures[at]
-                rare = np.flatnonzero(np.isnan(near[:, 0]))
-                total = np.nansum(near, axis=0)
-                chain = m.follows[np.concatenate([[0], path[:-1]]), path].sum()
-                owner.append(k)
-                word.append(b"\n%d" % k)  # no word: it carries what is known already
-                number.append(len(words))
-                kind.append(-1 - (len(words) - len(rare)))
-                sums.append((total[0] + chain, total[1] - norm * len(words)))
-                for w, n in Counter([words[i] for i in rare]).items():
-                    owner.append(k)
-                    word.append(w)
-                    number.append(n)
-                    kind.append(m.class_of(w))
-                    sums.append((0.0, 0.0))
-            score, base = np.array(sums).T
-            columns = [block.column("id").take(pa.array(owner)), block.column("copy").take(pa.array(owner))]
-            columns += [pa.array(word, pa.binary()), pa.array(number, pa.int64()), pa.array(kind, pa.int64()), pa.array(score), pa.array(base)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "word", "number", "kind", "score", "base"])
-
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, copy long, word binary, number long, kind long, score double, base double"
-    words = rows.mapInArrow(run, schema).join(counts, "word", "left")
-    whole, n = F.col("kind") < 0, F.col("number")
-    unseen = F.element_at(F.array(*map(F.lit, model.unseen.tolist())), (F.col("kind") + 1).cast("int"))
-    total = F.element_at(F.array(*map(F.lit, model.totals.tolist())), (F.col("kind") + 1).cast("int"))
+            sizes = np.array([len(t) for t in found])
+            starts = np.cumsum(sizes) - sizes
+            at = np.fromiter((table[w] for t in found for w in t), np.int64, sizes.sum())
+            path, near = np.array(classes, np.uint8)[at], np.array(known)[at]
+            rare = np.isnan(near[:, 0])
+            within, base = np.add.reduceat(np.where(rare[:, None], 0.0, near), starts).T
+            here = np.flatnonzero(rare)
+            owner = np.repeat(np.arange(len(found)), sizes)[here]
+            place = here - starts[owner]
+            # a text's own row carries what is known already; its word is none
+            word = [b"\n%d" % k for k in range(len(found))] + [found[k][i] for k, i in zip(owner.tolist(), place.tolist(), strict=True)]
+            paths = [path[a : a + n].tobytes() for a, n in zip(starts, sizes, strict=True)] + [None] * len(here)
+            take, blank = pa.array(np.concatenate([np.arange(len(found)), owner])), np.zeros(len(here))
+            columns = [block.column("id").take(take), block.column("copy").take(take), pa.array(word, pa.binary()), pa.array(paths, pa.binary())]
+            columns += [pa.array(np.concatenate([np.full(len(found), -1), place]), pa.int32()), pa.array(np.concatenate([np.zeros(len(found)), path[here]]).astype(np.int32))]
+            columns += [pa.array(np.concatenate([sizes - np.add.reduceat(rare.astype(np.int64), starts), blank]).astype(np.int64))]
+            columns += [pa.array(np.concatenate([x, blank])) for x in (within, base - norm * sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "copy", "word", "path", "place", "ending", "known", "within", "base"])
+
+    schema = f"id {kind}, copy long, word binary, path binary, place int, ending int, known long, within double, base double"
+    found = rows.mapInArrow(run, schema).join(words, "word", "left").repartition("id", "copy")
+    whole, own = F.col("place") < 0, F.coalesce("class", "ending")
+    unseen = F.element_at(F.array(*map(F.lit, model.unseen.tolist())), own + 1)
+    total = F.element_at(F.array(*map(F.lit, model.totals.tolist())), own + 1)
     within = F.when(F.col("n").isNull(), unseen).otherwise(F.log10((F.col("n") - model.discount) / total))
-    sums = words.groupBy("id", "copy").agg(
-        F.sum(whole.cast("long")).alias("copies"),
-        F.sum(F.when(whole, n).otherwise(0)).alias("n_tokens"),
-        F.sum(F.when(whole, -1 - F.col("kind")).when(F.col("n").isNotNull(), n).otherwise(0)).alias("n_known"),
-        F.sum(F.when(whole, F.col("base")).otherwise(n * F.log10(F.coalesce("n", F.lit(0)) + 0.1))).alias("base_score"),
-        F.sum(F.when(whole, F.col("score")).otherwise(n * within)).alias("score"),
+    copies = F.sum(whole.cast("long"))
+    sums = found.groupBy("id", "copy").agg(
+        copies.alias("copies"),
+        F.first("path", ignorenulls=True).alias("path"),
+        F.collect_list(F.when(~whole, F.col("place"))).alias("places"),
+        F.collect_list(F.when(~whole, own)).alias("classes"),
+        (F.sum(F.when(whole, F.col("known")).otherwise(F.col("n").isNotNull().cast("long"))) / copies).cast("long").alias("n_known"),
+        (F.sum(F.when(whole, F.col("base")).otherwise(F.log10(F.coalesce("n", F.lit(0)) + 0.1))) / copies).alias("base_score"),
+        (F.sum(F.when(whole, F.col("within")).otherwise(within)) / copies).alias("within"),
     )
-    each = [(F.col(c) / F.col("copies")).cast(kind).alias(c) for c, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    one = sums.select(F.col("id").alias(id_col), *each, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy"))
-    return one.drop("_copy")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            path, starts, _ = joined_paths(batch)
+            places = batch.column("places")
+            path = path.copy()
+            path[np.repeat(starts, places.value_lengths().to_numpy()) + places.flatten().to_numpy()] = batch.column("classes").flatten().to_numpy()
+            cut = pa.array([path[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(path)], strict=True)], pa.binary())
+            kept = ["id", "copies", "n_known", "base_score", "within"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), cut], [*kept, "path"])
+
+    return sums.drop("copy").mapInArrow(fill, f"id {kind}, copies long, n_known long, base_score double, within double, path binary")
+
+
+def joined_paths(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All paths of a batch in a row, where each begins, and their lengths."""
+    paths = batch.column("path").to_pylist()
+    sizes = np.array([len(p) for p in paths], np.int64)
+    return np.frombuffer(b"".join(paths), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def steps_of(path: np.ndarray) -> np.ndarray:
+    """Numbers of the class pairs along joined paths. Each ends with class 0, after which the next begins."""
+    return np.concatenate([[0], path[:-1]]).astype(np.int64) * CLASSES + path
+
+
+def learn_steps(traces: DataFrame, model: ClassModel) -> np.ndarray:
+    """log10 P(class | previous class), from the paths of the training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(CLASSES * CLASSES)
+        for batch in batches:
+            if len(batch):
+                path, _, sizes = joined_paths(batch)
+                sums += np.bincount(steps_of(path), np.repeat(batch.column("copies").to_numpy(), sizes), len(sums))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums.astype(np.int64))], ["step", "n"])
+
+    steps = traces.select("copies", "path").mapInArrow(run, "step long, n long").groupBy("step").agg(F.sum("n").alias("n")).toArrow()
+    joint = np.zeros(CLASSES * CLASSES)
+    joint[steps["step"].to_numpy()] = steps["n"].to_numpy()
+    joint = joint.reshape(CLASSES, CLASSES)
+    share = (model.totals + 0.5) / (model.totals + 0.5).sum()
+    return np.log10((joint + PRIOR * share) / (joint.sum(axis=1, keepdims=True) + PRIOR))
+
+
+def score_traces(traces: DataFrame, follows: np.ndarray, id_col: str = "doc_id") -> DataFrame:
+    """Id, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` (log10 probabilities) of every row.
+
+    ``base_score`` takes each token alone, with 0.1 added to its count. Null and empty texts consist of
+    the end alone. Repeated rows get equal scores.
+    """
+    kind = traces.schema["id"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                path, starts, sizes = joined_paths(batch)
+                score = np.add.reduceat(follows.ravel()[steps_of(path)], starts) + batch.column("within").to_numpy()
+                columns = [batch.column("id"), pa.array(sizes), batch.column("n_known"), batch.column("base_score"), pa.array(score), batch.column("copies")]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score", "copies"])
+
+    found = traces.mapInArrow(run, f"id {kind}, n_tokens long, n_known long, base_score double, score double, copies long")
+    one = found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return one.drop("copies", "copy").withColumnRenamed("id", id_col)
 
 
 def load_document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probabilities of all documents, learned from nine tenths of them; ``held_out`` marks the others."""
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+
+    def held_out(column: str) -> F.Column:
+        return F.coalesce(F.crc32(F.col(column).cast("string")) % 10 == 0, F.lit(False))
+
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    texts = docs.where(~held_out).select("text")
+    texts = docs.where(~held_out("doc_id")).select("text")
     folder = work_folder(spark, "word-counts")
     texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    model = learn_classes(texts, counts)
-    found = score_texts(docs, model, counts)
-    return found.withColumn("held_out", held_out).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    model, words = learn_classes(texts, spark.read.parquet(folder))
+    folder = work_folder(spark, "class-paths")
+    trace_texts(docs, model, words).write.parquet(folder)
+    traces = spark.read.parquet(folder)
+    found = score_traces(traces, learn_steps(traces.where(~held_out("id")), model))
+    return found.withColumn("held_out", held_out("doc_id")).withColumn("train_tokens", F.lit(model.tokens).cast("long"))

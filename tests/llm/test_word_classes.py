@@ -57,17 +57,40 @@ def test_probabilities_and_odd_rows(spark, monkeypatch):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n string")
     learned = docs.where("doc_id != 6").select("text")
     counts = learned.mapInArrow(word_classes.count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).cache()
-    model = word_classes.learn_classes(learned, counts)
-    assert np.allclose((10**model.follows).sum(axis=1), 1)
+    model, words = word_classes.learn_classes(learned, counts)
+    follows = word_classes.learn_steps(word_classes.trace_texts(docs.where("doc_id != 6"), model, words), model)
+    assert np.allclose((10**follows).sum(axis=1), 1)
     mass = np.zeros(word_classes.CLASSES)
     for r in counts.collect():
         k = model.class_of(bytes(r.word))
         mass[k] += (r.n - model.discount) / model.totals[k]
     assert (mass + 10**model.unseen <= 1 + 1e-9).all()
-    got = word_classes.score_texts(docs, model, counts).collect()
+    got = word_classes.score_traces(word_classes.trace_texts(docs, model, words), follows).collect()
     assert len(got) == len(rows)
     by_id = {r.doc_id: r for r in got}
     assert [by_id[k].n_tokens for k in range(1, 7)] == [4, 4, 1, 1, 6, 100_001]
     assert by_id[3].score == by_id[4].score and by_id[6].n_known == 1
-    nothing = word_classes.learn_classes(learned.limit(0), counts.limit(0))
-    assert word_classes.score_texts(docs, nothing, counts.limit(0)).where("score < 0").count() == len(rows)
+    nothing, none = word_classes.learn_classes(learned.limit(0), counts.limit(0))
+    traces = word_classes.trace_texts(docs, nothing, none)
+    follows = word_classes.learn_steps(traces.limit(0), nothing)
+    assert word_classes.score_traces(traces, follows).where("score < 0").count() == len(rows)
+
+
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "ITEMS", 12)
+    monkeypatch.setattr(word_classes, "ENDINGS", 4)
+    monkeypatch.setattr(word_classes, "FREQUENT", 5)
+    # made-up sentences; all rare words end alike, half of them are used like "cat", half like "runs"
+    common = ["the cat runs off", "the dog runs off", "the cat sits off", "the dog sits off"] * 200
+    things, deeds = [f"a{k}zz" for k in range(20)], [f"b{k}zz" for k in range(20)]
+    rare = [f"the {w} runs off" for w in things] * 3 + [f"the cat {w} off" for w in deeds] * 3 + ["the a1zz b1zz off"]
+    docs = spark.createDataFrame(list(enumerate(common + rare)), "doc_id long, text string")
+    counts = docs.mapInArrow(word_classes.count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).cache()
+    model, words = word_classes.learn_classes(docs, counts)
+    found = {bytes(r.word).decode(): (r["class"], r.n) for r in words.collect()}
+    assert {w.encode(): n for w, (_, n) in found.items()} == {bytes(r.word): r.n for r in counts.collect()}
+    assert {found[w][0] for w in things}.isdisjoint({found[w][0] for w in deeds} | {0})
+    assert 0 not in {found[w][0] for w in deeds}
+    # every path has the classes of the table, also where rare words meet
+    paths = Counter(bytes(r.path) for r in word_classes.trace_texts(docs, model, words).collect())
+    assert paths == Counter(bytes(found[w][0] for w in [*t.split(), " "]) for t in common + rare)
