@@ -3,12 +3,14 @@
 Signs and fast Hadamard transforms turn every unit vector by a pseudo-random rotation. The signed
 axis nearest to the result is the vector's bucket; each table has a rotation of its own. A query looks
 into the buckets of its several nearest axes in every table, and what it finds there is ranked by exact
-cosine. Equal vectors are searched for once, whatever their number.
+cosine. Equal vectors are searched for once, whatever their number. Where hashing would save nothing, and
+for queries that find too little, all buckets of one table are searched, which misses no vector.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from ledgerloom.llm.texts import read_table
 from ledgerloom.session import cut_lineage
 
 TABLES = 8
+#: Buckets probed in each table for vectors of 33 to 64 components; ``reach`` has those for others.
 PROBES = 14
 
 #: Most distinct vectors, and most queries, that an average bucket brings into one task.
@@ -38,9 +41,25 @@ def hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(width)
 
 
+def padded(size: int) -> int:
+    """The power of two to which vectors are filled up."""
+    return 1 << max(1, int(size) - 1).bit_length()
+
+
+def reach(size: int, tables: int, probes: int) -> tuple[int, int]:
+    """Tables, and probes in each, for vectors of ``size`` components.
+
+    On random vectors an equal recall takes probes that grow with the width to the power of 4/3. Where
+    they come to as many as one table has buckets, that table is searched as a whole.
+    """
+    width = padded(size)
+    probes = ceil(probes * max(1.0, width / 64) ** (4 / 3))
+    return (tables, probes) if tables * probes < 2 * width else (1, 2 * width)
+
+
 def nearest_axes(vectors: np.ndarray, table: int, probes: int) -> np.ndarray:
     """For each vector the ``probes`` signed axes nearest to it after the table's rotation, nearest first."""
-    width = 1 << max(1, vectors.shape[1] - 1).bit_length()
+    width = padded(vectors.shape[1])
     pick = np.random.default_rng([table, width])
     turned = np.zeros((len(vectors), width))
     turned[:, : vectors.shape[1]] = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -56,8 +75,11 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([part.flatten().to_numpy().reshape(len(part), -1) for part in parts if len(part)]).astype(np.float64)
 
 
-def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
-    """A row per table and probed bucket, with the vector's length as part of the bucket."""
+def add_buckets(rows: DataFrame, tables: int, probes: int, asks: bool) -> DataFrame:
+    """A row per table and bucket, with the vector's length as part of the bucket.
+
+    A vector lies in one bucket of each table, and one that ``asks`` looks into all that ``reach`` names.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,8 +87,9 @@ def add_buckets(rows: DataFrame, tables: int, probes: int) -> DataFrame:
             for size in np.unique(sizes):
                 part = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 vectors = matrix(part.column("vector"))
-                for table in range(tables):
-                    axes = nearest_axes(vectors, table, probes)
+                used, probed = reach(size, tables, probes)
+                for table in range(used):
+                    axes = nearest_axes(vectors, table, probed if asks else 1)
                     at = np.repeat(np.arange(len(axes)), axes.shape[1])
                     bucket = (np.int64(size) * tables + table) * (4 * np.int64(size) + 4) + axes.ravel()
                     yield pa.RecordBatch.from_arrays([pa.array(bucket), *part.take(pa.array(at)).columns], ["bucket", "key", "vector"])
@@ -125,26 +148,40 @@ def nearest_neighbours(
     distinct = cut_lineage(few.groupBy("vector").agg(F.min("id").alias("key"), F.collect_list("id").alias("ids")))
     asking = rows.where("asks").select("id", "vector").join(distinct.select("key", "vector"), "vector")
     asking = cut_lineage(asking.select("id", "key", "vector"))
-    axes = 2 * 64
-    slices = 1 + distinct.count() // (axes * GROUP_VECTORS)
-    turns = 1 + asking.count() * probes // (axes * GROUP_QUERIES)
+    sizes = {r.size: r["count"] for r in distinct.groupBy(F.size("vector").alias("size")).count().collect()}
+    slices = 1 + max((n // (2 * padded(size) * GROUP_VECTORS) for size, n in sizes.items()), default=0)
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    ours = add_buckets(asking.select("key", "vector").dropDuplicates(["key"]), tables, probes)
-    ours = ours.withColumn("turn", F.pmod(F.xxhash64("key"), F.lit(turns)).cast("int")).withColumn("slice", every(slices))
-    theirs = add_buckets(distinct.select("key", "vector"), tables, 1)
-    theirs = theirs.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)).cast("int")).withColumn("turn", every(turns))
-    by = ["bucket", "slice", "turn"]
-    found = ours.groupBy(*by).cogroup(theirs.groupBy(*by)).applyInArrow(best_in_bucket(k + 1), "query long, key long, score double")
-    found = found.dropDuplicates(["query", "key"])
-    top = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
-    found = found.withColumn("n", top).where(F.col("n") <= k + 1).join(distinct.select("key", "ids"), "key")
-    pairs = found.join(asking.select(F.col("id").alias("query_id"), F.col("key").alias("query")), "query")
-    pairs = pairs.select("query_id", F.explode("ids").alias("id"), "score").where("id != query_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    def search(asking: DataFrame, tables: int, probes: int) -> DataFrame:
+        share = max((reach(size, tables, probes)[1] / (2 * padded(size)) for size in sizes), default=0)
+        turns = 1 + int(asking.count() * min(share, 1)) // GROUP_QUERIES
+        ours = add_buckets(asking.select("key", "vector").dropDuplicates(["key"]), tables, probes, True)
+        ours = ours.withColumn("turn", F.pmod(F.xxhash64("key"), F.lit(turns)).cast("int")).withColumn("slice", every(slices))
+        theirs = add_buckets(distinct.select("key", "vector"), tables, probes, False)
+        theirs = theirs.withColumn("slice", F.pmod(F.xxhash64("key"), F.lit(slices)).cast("int")).withColumn("turn", every(turns))
+        by = ["bucket", "slice", "turn"]
+        found = ours.groupBy(*by).cogroup(theirs.groupBy(*by)).applyInArrow(best_in_bucket(k + 1), "query long, key long, score double")
+        found = found.dropDuplicates(["query", "key"])
+        top = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
+        found = found.withColumn("n", top).where(F.col("n") <= k + 1).join(distinct.select("key", "ids"), "key")
+        pairs = found.join(asking.select(F.col("id").alias("query_id"), F.col("key").alias("query")), "query")
+        pairs = pairs.select("query_id", F.explode("ids").alias("id"), "score").where("id != query_id")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+
+    found = search(asking, tables, probes)
+    hashed = [size for size in sizes if reach(size, tables, probes)[1] < 2 * padded(size)]
+    if not hashed:
+        return found
+    found = cut_lineage(found)
+    filled = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = cut_lineage(asking.where(F.size("vector").isin(hashed)).join(filled, "id", "left_anti"))
+    if short.isEmpty():
+        return found
+    again = search(short, 1, 2 * padded(max(hashed)))
+    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(again)
 
 
 def load_nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,3 +36,13 @@ def test_copies_ties_and_odd_vectors(spark, kind):
     assert [(r.query_id, r.vec_id) for r in got] == [(q, x) for q in (0, 3, 150) for x in [y for y in range(7) if y != q][:5]]
     assert all(abs(r.score - 1) < 1e-12 for r in got)
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize(("rows", "width"), [(6, 64), (4, 64), (2000, 256)])
+def test_few_or_wide_vectors_miss_nothing(spark, rows, width):
+    matrix = np.random.default_rng(3).normal(size=(rows, width))
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(vectors, F.col("vec_id") < 20).orderBy("query_id", "rank").collect()
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    order = [[x for x in np.argsort(-(matrix @ matrix[q])) if x != q][:5] for q in range(min(rows, 20))]
+    assert [(r.query_id, r.vec_id) for r in got] == [(q, x) for q, best in enumerate(order) for x in best]
