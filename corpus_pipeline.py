@@ -26,8 +26,14 @@ def with_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter and texts in which no language has half of the letters."""
-    found = identify_languages(with_rows(docs), learn_languages(docs), id_col="row")
+    """Drop texts without a letter and texts in which no language has half of the letters.
+
+    Documents without any known language teach none; then every text with a letter stays.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(with_rows(docs), model, id_col="row")
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE)).select("row.*")
 
 

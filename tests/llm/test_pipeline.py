@@ -25,6 +25,13 @@ def test_stages_on_odd_rows(spark):
     assert {r.doc_id for r in packed} == {None, 0, 2, 7, 9}
 
 
+def test_documents_without_languages_stay(spark):
+    rows = [(0, "some words", None), (1, "12 34", None), (2, None, None), (3, "слова", None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_clear_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3]
+
+
 def test_all_stages_on_the_documents(spark, sf):
     packed = corpus_pipeline.run(spark, sf)
     sums = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
