@@ -22,8 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import read_table, text_blocks
-from ledgerloom.session import cut_lineage
+from ledgerloom.llm.texts import read_table, text_blocks, written
 
 #: Least number of consecutive words that count as a repeated passage.
 LENGTH = 50
@@ -35,11 +34,17 @@ INVERSES = np.array([pow(int(b), -1, 1 << 64) for b in BASES], np.uint64)
 BLANK = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
+POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """The first ``n`` powers of ``base``, modulo 2^64."""
-    out = np.full(n, base)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """The first ``n`` powers of ``base``, modulo 2^64, from a table that grows with the longest text."""
+    known = POWERS.get(int(base))
+    if known is None or len(known) < n:
+        known = np.full(max(n, 1 << 14), base)
+        known[0] = 1
+        POWERS[int(base)] = known = np.multiply.accumulate(known)
+    return known[:n]
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -98,12 +103,13 @@ class Passages:
             self.anchor = hashes[chosen[new]].view(np.int64)
             self.whole = self.runs.between(self.first, self.last + length).view(np.int64)
 
-    def mark(self) -> int:
-        """Tells this text from others that have the same id."""
-        return int(self.runs.between(np.array([0]), np.array([len(self.words)])).view(np.int64)[0])
+    def has(self, first: np.ndarray, last: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Which runs from the ``first`` to the ``last`` window have these hashes; tells rows with one id apart."""
+        fits = last + self.length <= len(self.words)
+        first, last = np.where(fits, first, 0), np.where(fits, last + self.length, 0)
+        return fits & (self.runs.between(first, last).view(np.int64) == hashes)
 
-    def windows(self, first: int, last: int) -> np.ndarray:
-        start = np.arange(first, last + 1)
+    def windows(self, start: np.ndarray) -> np.ndarray:
         return self.runs.between(start, start + self.length).view(np.int64)
 
 
@@ -114,76 +120,78 @@ def join_back(rows: DataFrame, found: DataFrame, keys: list[str], total: int) ->
     they are few at any size of the data.
     """
     hot = F.col("n") > F.lit(int(total * HOT) + 1)
-    few, rest = F.broadcast(found.where(hot)), found.where(~hot)
-    return rows.join(few, keys).unionByName(rows.join(rest, keys))
-
-
-def read_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    few = F.broadcast(found.where(hot))
+    others = rows.join(F.broadcast(found.where(hot).select(*keys)), keys, "left_anti")
+    return rows.join(few, keys).unionByName(others.join(found.where(~hot), keys)).drop("n")
 
 
 def find_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """All anchors: ``id``, ``mark``, ``anchor``, ``whole`` (hash of its reach), ``first`` and ``last`` window."""
+    """All anchors: ``id``, ``anchor``, ``whole`` (hash of its reach), ``first`` and ``last`` window."""
     kind = texts.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, mark long, seeds array<struct<anchor: long, whole: long, first: int, last: int>>"
-    names = ["anchor", "whole", "first", "last"]
+    names, types = ["anchor", "whole", "first", "last"], ["i8", "i8", "i4", "i4"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, found in text_blocks(batches):
             own = [Passages(t.encode("utf-8", "surrogatepass"), length) for t in found]
-            ends = np.cumsum([0, *(len(p.first) for p in own)]).astype(np.int32)
-            seeds = [pa.array(np.concatenate([getattr(p, name) for p in own]).astype(kind)) for name, kind in zip(names, ("i8", "i8", "i4", "i4"), strict=True)]
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(seeds, names))
-            yield pa.RecordBatch.from_arrays([block.column("id"), pa.array([p.mark() for p in own], pa.int64()), lists], ["id", "mark", "seeds"])
+            ids = block.column("id").take(pa.array(np.repeat(np.arange(len(own)), [len(p.first) for p in own])))
+            seeds = [pa.array(np.concatenate([getattr(p, name) for p in own]).astype(t)) for name, t in zip(names, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([ids, *seeds], ["id", *names])
+
+    return texts.mapInArrow(run, f"id {kind}, anchor long, whole long, first int, last int")
 
-    return texts.mapInArrow(run, schema).select("id", "mark", F.inline("seeds"))
 
+def asked_ranges(block: pa.RecordBatch, row: int, own: Passages) -> np.ndarray:
+    """The ranges in column ``ranges`` that hold for this text: rows of (first, last, anchor)."""
+    ranges = block.column("ranges")[row].values
+    if ranges is None:
+        return np.zeros((0, 3), np.int64)
+    first, last, hashes, anchor = (ranges.field(k).to_numpy().astype(np.int64) for k in range(4))
+    return np.stack([first, last, anchor], axis=1)[own.has(first, last, hashes)]
 
-def window_rows(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Every window that chose one of the ``wanted`` anchors: ``anchor``, ``id``, ``mark``, ``first`` and ``window``."""
+
+def with_ranges(texts: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
+    """Texts with their ranges (``id``, ``first``, ``last``, ``hash``, ``anchor``) as an array."""
+    return texts.join(ranges.groupBy("id").agg(F.collect_list(F.struct("first", "last", "hash", "anchor")).alias("ranges")), "id", how)
+
+
+def window_rows(texts: DataFrame, asked: DataFrame, length: int) -> DataFrame:
+    """Every window in the ranges ``asked`` for: ``id``, ``anchor``, ``first`` and ``window``, its hash."""
     kind = texts.schema["id"].dataType.simpleString()
-    per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("mark", "anchor", "first", "last")).alias("asked"))
-    names = ["id", "mark", "anchor", "first", "windows"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, found in text_blocks(batches):
             for row, text in enumerate(found):
                 own = Passages(text.encode("utf-8", "surrogatepass"), length)
-                mark = own.mark()
-                asked = [a for a in block.column("asked")[row].as_py() if a["mark"] == mark]
-                if asked:
-                    columns = [pa.array([a[c] for a in asked], k) for c, k in (("anchor", pa.int64()), ("first", pa.int32()))]
-                    windows = [own.windows(a["first"], a["last"]) for a in asked]
-                    ids = block.column("id").take(pa.array([row] * len(asked)))
-                    marks = pa.array([mark] * len(asked), pa.int64())
-                    yield pa.RecordBatch.from_arrays([ids, marks, *columns, pa.array(windows, pa.list_(pa.int64()))], names)
-
-    schema = f"id {kind}, mark long, anchor long, first int, windows array<long>"
-    rows = texts.join(per_text, "id").mapInArrow(run, schema)
-    rows = rows.select("id", "mark", "anchor", F.col("first").alias("start"), F.posexplode("windows").alias("at", "window"))
-    return rows.select("id", "mark", "anchor", "window", (F.col("start") + F.col("at")).alias("first"))
-
+                ranges = asked_ranges(block, row, own)
+                if len(ranges):
+                    sizes = ranges[:, 1] - ranges[:, 0] + 1
+                    start = np.arange(sizes.sum()) + np.repeat(ranges[:, 0] - np.cumsum(sizes) + sizes, sizes)
+                    ids = block.column("id").take(pa.array(np.full(len(start), row)))
+                    columns = [pa.array(np.repeat(ranges[:, 2], sizes)), pa.array(start.astype("i4")), pa.array(own.windows(start))]
+                    yield pa.RecordBatch.from_arrays([ids, *columns], ["id", "anchor", "first", "window"])
 
-def earlier(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The smallest id and the number of rows of each combination of ``keys`` that two ids share."""
-    return rows.groupBy(*keys).agg(F.min("id").alias("owner"), F.max("id").alias("other"), F.count("*").alias("n")).where("owner < other").drop("other")
+    return with_ranges(texts, asked, "inner").mapInArrow(run, f"id {kind}, anchor long, first int, window long")
 
 
 def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges of windows that start in an earlier text too: ``id``, ``mark``, ``first`` and ``last`` window."""
-    anchors = cut_lineage(find_anchors(texts.where("id is not null"), length))
-    total = anchors.count()
-    reaches = anchors.groupBy("anchor", "whole").agg(F.min("id").alias("owner"), F.count("*").alias("n"))
-    reaches = cut_lineage(reaches)
-    copied = join_back(anchors, reaches.where("n > 1"), ["anchor", "whole"], total).where("id > owner").select("id", "mark", "first", "last")
-    # an anchor with one reach is settled; of several, one text of each reach compares its windows
-    several = reaches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    open_reaches = join_back(reaches.drop("n"), several, ["anchor"], total).select("anchor", "whole", "owner")
-    asked = anchors.join(open_reaches.withColumnRenamed("owner", "id"), ["anchor", "whole", "id"])
-    windows = cut_lineage(window_rows(texts, asked, length))
+    """Ranges of windows that start in an earlier text too: ``id``, ``first`` and ``last`` window, ``hash``, ``anchor``."""
+    anchors = written(find_anchors(texts.where("id is not null"), length))
+    shared = anchors.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("id") < F.max("id")).alias("met"), (F.min("whole") < F.max("whole")).alias("differ")
+    )
+    met = written(join_back(anchors, shared.where("met").drop("met"), ["anchor"], anchors.count()))
+    keys = ["anchor", "whole"]
+    reaches = met.groupBy(*keys).agg(F.min("id").alias("owner"), F.count("*").alias("n"))
+    # a reach that an earlier text has is a repeat as a whole; where an anchor has several, one text of each
+    # compares its windows
+    owned = written(join_back(met, reaches, keys, met.count()).where("id > owner or differ").withColumnRenamed("whole", "hash"))
+    names = ["id", "first", "last", "hash", "anchor"]
+    windows = written(window_rows(texts, owned.where("id = owner").select(*names), length))
     keys = ["anchor", "window"]
-    alike = join_back(windows, earlier(windows, keys), keys, windows.count()).where("id > owner")
-    return copied.unionByName(alike.select("id", "mark", "first", F.col("first").alias("last")))
+    earliest = windows.groupBy(*keys).agg(F.min("id").alias("owner"), F.max("id").alias("other"), F.count("*").alias("n"))
+    alike = join_back(windows, earliest.where("owner < other").drop("other"), keys, windows.count()).where("id > owner")
+    single = alike.select("id", "first", F.col("first").alias("last"), F.col("window").alias("hash"), "anchor")
+    return owned.where("id > owner").select(*names).unionByName(single)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -196,35 +204,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     Null, empty and short texts have no passage. Rows that share an id don't remove each other's words. Rows
     without an id stay whole and remove nothing. An empty table gives no rows; other columns are ignored.
     """
-    texts = read_texts(docs, id_col, text_col)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    ranges = repeated_ranges(texts, length)
-    per_text = ranges.groupBy("id").agg(F.collect_list(F.struct("mark", "first", "last")).alias("ranges"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, found in text_blocks(batches):
             counts, removed, kept = [], [], []
             for row, text in enumerate(found):
                 raw = text.encode("utf-8", "surrogatepass")
-                words = raw.split()
-                ranges = block.column("ranges")[row].as_py() or []
-                if ranges:
-                    mark = Passages(raw, length).mark()
+                left = words = raw.split()
+                if block.column("ranges")[row].is_valid:
+                    ranges = asked_ranges(block, row, Passages(raw, length))
                     change = np.zeros(len(words) + 1, np.int64)
-                    own = np.array([(r["first"], r["last"]) for r in ranges if r["mark"] == mark], np.int64).reshape(-1, 2)
-                    np.add.at(change, own[:, 0], 1)
-                    np.add.at(change, own[:, 1] + length, -1)
+                    np.add.at(change, ranges[:, 0], 1)
+                    np.add.at(change, ranges[:, 1] + length, -1)
                     left = [words[k] for k in np.flatnonzero(change.cumsum()[:-1] == 0)]
-                else:
-                    left = words
                 counts.append(len(words))
                 removed.append(len(words) - len(left))
                 kept.append(b" ".join(left))
             columns = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays([block.column("id"), *columns], ["id", "n_words", "n_removed", "kept"])
 
-    joined = texts.join(per_text, "id", "left")
-    return joined.mapInArrow(run, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
+    return with_ranges(texts, repeated_ranges(texts, length), "left").mapInArrow(run, f"id {kind}, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col)
 
 
 def load_documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
