@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import OK
 from ledgerloom.operators.versions import latest_version
 from ledgerloom.plans.corpus import CURRENT, PREVIOUS, routed_files
-from ledgerloom.session import cut_lineage
-from ledgerloom.sources.tables import read_table
+from ledgerloom.session import cut_lineage, work_folder
+from ledgerloom.sources.tables import read_table, write_partitioned
 
 FINDING_COLUMNS = ("path", "language", "seq", "rule", "severity", "line", "column", "position", "message")
 
@@ -347,61 +347,97 @@ def latest_outputs(tool_outputs: DataFrame, tool: str) -> DataFrame:
     return latest_version(t, "path", "received_at")
 
 
-def _valid_outputs(tool_outputs: DataFrame, tool: str) -> DataFrame:
-    """The newest outputs whose whole payload is valid JSON; Spark's reader alone is more lenient."""
-    out = latest_outputs(tool_outputs, tool).filter(F.col("payload").isNotNull())
-    return out.withColumn("_v", json_verdict(F.col("payload"))).filter("_v.valid").drop("_v")
+VIOLATION = "struct<start_line_no: int, start_line_pos: int, code: string, description: string>"
+PYTHON_MESSAGE = "struct<type: string, line: int, column: int, message: string, symbol: string>"
 
+#: What an entry of a linter's payload is: a finding, or the report line for what it is instead.
+FINDING = "finding"
+NO_VIOLATIONS = " - No violations found in this section.\n"
+BAD_RESULT = " - Invalid result format.\n"
+BAD_VIOLATION = "  - Invalid violation format.\n"
+BAD_MESSAGE = "  - Invalid lint result format.\n"
+
+
+def _sql_entries(results: list) -> list[tuple[str, object]]:
+    out = []
+    for result in results:
+        if not isinstance(result, dict):
+            out.append((BAD_RESULT, None))
+        elif not isinstance(result.get("violations"), list) or not result["violations"]:
+            out.append((NO_VIOLATIONS, None))
+        else:
+            out += [(FINDING, v) if isinstance(v, dict) else (BAD_VIOLATION, None) for v in result["violations"]]
+    return out
 
-def _objects(arr: Column) -> Column:
-    """JSON texts of those entries of an ``array<variant>`` that are objects; a string keeps its quotes."""
-    return F.filter(F.transform(arr, lambda e: F.to_json(e)), lambda e: e.startswith("{"))
 
+def _python_entries(messages: list) -> list[tuple[str, object]]:
+    return [(FINDING, m) if isinstance(m, dict) else (BAD_MESSAGE, None) for m in messages]
+
+
+def linter_entries(tool_outputs: DataFrame, tool: str) -> DataFrame:
+    """Per path the ``entries`` (kind, JSON text) of one linter's newest output, in payload order.
+
+    Paths whose payload is NULL, no valid JSON or no array are left out, so that an empty array of
+    entries always means a linter that found nothing. Where an object repeats a key, its last value counts.
+    """
+    flatten = _sql_entries if tool == SQL_LINTER else _python_entries
+
+    def read(payloads: pd.Series) -> pd.Series:
+        out = []
+        for payload in payloads:
+            try:
+                found = json.loads(payload, parse_constant=lambda _: None)
+            except (TypeError, ValueError, RecursionError):
+                found = None
+            out.append([{"kind": k, "entry": None if e is None else json.dumps(e)} for k, e in flatten(found)] if isinstance(found, list) else None)
+        return pd.Series(out, dtype=object)
+
+    entries = F.pandas_udf(read, "array<struct<kind: string, entry: string>>")(F.col("payload"))
+    return latest_outputs(tool_outputs, tool).select("path", entries.alias("entries")).filter(F.col("entries").isNotNull())
 
-VIOLATION = "struct<start_line_no: int, start_line_pos: int, code: string, description: string>"
-PYTHON_MESSAGE = "struct<type: string, line: int, column: int, message: string, symbol: string>"
+
+def _linter_findings(tool_outputs: DataFrame, tool: str, fields: str) -> DataFrame:
+    """Path, ``seq`` from 1 and the parsed fields ``_f`` of every finding of one linter."""
+    found = F.filter("entries", lambda e: e["kind"] == FINDING)
+    parsed = F.transform(found, lambda e: F.from_json(e["entry"], fields))
+    x = linter_entries(tool_outputs, tool).select("path", F.posexplode(parsed).alias("_i", "_f"))
+    return x.select("path", (F.col("_i") + 1).cast("int").alias("seq"), "_f")
+
+
+def linter_notes(tool_outputs: DataFrame) -> DataFrame:
+    """Report lines for what the linters sent besides findings: malformed entries and results without violations.
+
+    ``seq`` is the number of findings before the note, ``at`` its place among the linter's entries.
+    """
+    notes = []
+    for tool in (SQL_LINTER, PYTHON_LINTER):
+        x = linter_entries(tool_outputs, tool).select("path", "entries", F.posexplode("entries").alias("at", "_e")).filter(F.col("_e.kind") != FINDING)
+        before = F.size(F.filter(F.slice("entries", F.lit(1), F.col("at")), lambda e: e["kind"] == FINDING))
+        notes.append(x.select("path", before.alias("seq"), (F.col("at") + 1).alias("at"), F.col("_e.kind").alias("line")))
+    return notes[0].unionByName(notes[1])
 
 
 def ingest_sql_findings(tool_outputs: DataFrame, with_rule: bool = False) -> DataFrame:
     """One row per violation of the newest SQL linter output per path.
 
-    The payload is parsed as an array of raw entries first, so one malformed entry never
-    voids the others; non-object entries, results without violations and unparseable
-    payloads give no rows. ``seq`` follows payload order (result, then violation).
+    Non-object entries, results without violations and unparseable payloads give no rows.
+    ``seq`` follows payload order (result, then violation).
     """
-    out = _valid_outputs(tool_outputs, SQL_LINTER)
-    results = _objects(F.from_json(F.col("payload"), "array<variant>"))
-    violations = F.flatten(
-        F.transform(results, lambda r: F.coalesce(_objects(F.from_json(r, "struct<violations: array<variant>>")["violations"]), F.array().cast("array<string>")))
-    )
-    parsed = F.transform(violations, lambda v: F.from_json(v, VIOLATION))
-    x = out.select("path", F.posexplode(parsed).alias("_i", "_v"))
     cols = [
         "path",
-        (F.col("_i") + 1).cast("int").alias("seq"),
-        F.col("_v.start_line_no").alias("line"),
-        F.col("_v.start_line_pos").alias("column"),
-        F.col("_v.description").alias("message"),
+        "seq",
+        F.col("_f.start_line_no").alias("line"),
+        F.col("_f.start_line_pos").alias("column"),
+        F.col("_f.description").alias("message"),
     ]
     if with_rule:
-        cols.append(F.col("_v.code").alias("rule"))
-    return x.select(*cols)
+        cols.append(F.col("_f.code").alias("rule"))
+    return _linter_findings(tool_outputs, SQL_LINTER, VIOLATION).select(*cols)
 
 
 def ingest_python_findings(tool_outputs: DataFrame) -> DataFrame:
     """One row per message object of the newest Python linter output per path."""
-    out = _valid_outputs(tool_outputs, PYTHON_LINTER)
-    parsed = F.transform(_objects(F.from_json(F.col("payload"), "array<variant>")), lambda v: F.from_json(v, PYTHON_MESSAGE))
-    x = out.select("path", F.posexplode(parsed).alias("_i", "_m"))
-    return x.select(
-        "path",
-        (F.col("_i") + 1).cast("int").alias("seq"),
-        F.col("_m.type").alias("type"),
-        F.col("_m.line").alias("line"),
-        F.col("_m.column").alias("column"),
-        F.col("_m.message").alias("message"),
-        F.col("_m.symbol").alias("symbol"),
-    )
+    return _linter_findings(tool_outputs, PYTHON_LINTER, PYTHON_MESSAGE).select("path", "seq", "_f.*")
 
 
 def unified_findings(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
@@ -440,6 +476,12 @@ def all_findings(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
     return _typed_findings(u.unionByName(s).withColumn("seq", F.row_number().over(w)))
 
 
+def write_findings(findings: DataFrame, out: str) -> DataFrame:
+    """Write findings to the new folder ``out``, partitioned by language, and read them back."""
+    write_partitioned(findings, out, ["language"])
+    return findings.sparkSession.read.schema(findings.schema).parquet(out).select(*findings.columns)
+
+
 def rule_frequency(findings: DataFrame) -> DataFrame:
     """Findings and distinct files per (language, rule), the NULL rule included."""
     return findings.groupBy("language", "rule").agg(
@@ -498,6 +540,10 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return routed_files(read_table(spark, root, "source_files"))
 
 
+def _findings(spark: SparkSession, root: str) -> DataFrame:
+    return unified_findings(_files(spark, root), read_table(spark, root, "tool_outputs"))
+
+
 def load_json_pattern_findings(spark: SparkSession, root: str) -> DataFrame:
     return json_pattern_findings(_files(spark, root)).select("path", "seq", "rule", "position")
 
@@ -523,7 +569,7 @@ def load_ingest_python_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_unified_findings(spark: SparkSession, root: str) -> DataFrame:
-    return unified_findings(_files(spark, root), read_table(spark, root, "tool_outputs"))
+    return write_findings(_findings(spark, root), work_folder(spark, "findings"))
 
 
 def load_findings_since_last_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -532,8 +578,8 @@ def load_findings_since_last_snapshot(spark: SparkSession, root: str) -> DataFra
 
 
 def load_rule_frequency(spark: SparkSession, root: str) -> DataFrame:
-    return rule_frequency(load_unified_findings(spark, root))
+    return rule_frequency(_findings(spark, root))
 
 
 def load_top_offending_files(spark: SparkSession, root: str) -> DataFrame:
-    return top_offending_files(load_unified_findings(spark, root))
+    return top_offending_files(_findings(spark, root))

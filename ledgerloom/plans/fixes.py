@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import OK, UNDECODABLE, strip_whitespace
 from ledgerloom.plans.checks import (
     FIX_MODEL,
+    PYTHON_LINTER,
+    SQL_LINTER,
     all_findings,
+    ingest_python_findings,
+    ingest_sql_findings,
     json_pattern_findings,
     json_quarantine,
     json_verdict,
     latest_outputs,
+    linter_entries,
+    linter_notes,
     style_findings,
 )
 from ledgerloom.plans.corpus import changed_files, routed_files
 from ledgerloom.session import cut_lineage, work_folder
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, write_partitioned
 
 # Report layout per language: header, finding line and the text for a clean file.
 REPORT_HEADER = "Linting Results:\n"
@@ -82,23 +88,28 @@ def finding_line(language: Column) -> Column:
     return F.when(language == "sql", sql).when(language == "python", py).otherwise(js)
 
 
-def render_reports(files: DataFrame, findings: DataFrame) -> DataFrame:
+def render_reports(files: DataFrame, findings: DataFrame, notes: DataFrame | None = None) -> DataFrame:
     """One report per routed file, clean files included: path, language, findings, report.
 
+    ``notes`` (see ``linter_notes``) adds lines for malformed linter entries and for results without
+    violations, at their places between the findings; they don't count as findings.
+
     Each file's findings are gathered by path (bounded by that file's size) and ordered by
     ``seq``; the file bodies never enter this shuffle.
     """
-    lines = findings.select("path", "seq", finding_line(F.col("language")).alias("_line"))
+    lines = findings.select("path", "seq", F.lit(0).alias("at"), finding_line(F.col("language")).alias("line"))
+    if notes is not None:
+        lines = lines.unionByName(notes)
     per_file = lines.groupBy("path").agg(
-        F.count(F.lit(1)).alias("findings"),
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "_line"))), lambda s: s["_line"]), "").alias("_body"),
+        F.count_if(F.col("at") == 0).alias("findings"),
+        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("seq", "at", "line"))), lambda s: s["line"]), "").alias("_body"),
     )
     f = files.select("path", "language", "status").join(per_file, "path", "left")
     n = F.coalesce(F.col("findings"), F.lit(0)).cast("bigint")
     report = (
         F.when(F.col("status") != F.lit(OK), F.lit(UNDECODABLE_REPORT))
         .when((n == 0) & (F.col("language") == "json"), F.lit(NO_JSON_ERRORS))
-        .when(n == 0, F.concat(F.lit(REPORT_HEADER), F.lit(NO_RESULTS)))
+        .when(F.col("_body").isNull(), F.concat(F.lit(REPORT_HEADER), F.lit(NO_RESULTS)))
         .otherwise(F.concat(F.lit(REPORT_HEADER), F.col("_body")))
     )
     return f.select("path", "language", n.alias("findings"), report.alias("report"))
@@ -163,43 +174,88 @@ def extract_fixes(files: DataFrame, tool_outputs: DataFrame) -> DataFrame:
 # --- mechanical fixes ------------------------------------------------------------------------
 
 
-def normalize_sql(text: Column) -> Column:
-    """Mechanical SQL fixes: trailing whitespace, tabs, leading commas, CTE spacing, final ';'.
+# Marks that stand for text that no rule may touch: a quoted text, a comment up to the end of its
+# line, and a quote or comment that is never closed. They are private characters of Unicode.
+QUOTED, COMMENT, UNCLOSED = "\ue000", "\ue001", "\ue002"
+
+_QUOTES = r"""(?s)\x22{3}(?:[^\x22\\]++|\\.|\x22(?!\x22\x22))*+(?:\x22{3}|\z)|'{3}(?:[^'\\]++|\\.|'(?!''))*+(?:'{3}|\z)"""
+# A text quoted once ends with its line in Python; in SQL it may go on.
+SQL_PROTECTED = (
+    _QUOTES + r"""|\x22(?:[^\x22\\]++|\\.)*+(?:\x22|\z)|'(?:[^'\\]++|\\.)*+(?:'|\z)|`[^`]*+(?:`|\z)"""
+    r"""|--[^\n]*+|#[^\n]*+|/\*(?:[^*]++|\*(?!/))*+(?:\*/|\z)|[\ue000-\ue002]"""
+)
+PYTHON_PROTECTED = _QUOTES + r"""|\x22(?:[^\x22\\\n]++|\\.)*+\x22?|'(?:[^'\\\n]++|\\.)*+'?|#[^\n]*+|[\ue000-\ue002]"""
+#: A quote or block comment with both of its ends.
+CLOSED = r"""(?s)^(?:(\x22{3}|'{3}).*\1|(?!\x22{3}|'{3})([\x22'`]).*\2|/\*.*\*/|[\ue000-\ue002])$"""
 
-    Each step is a regular expression over the whole text, so the fix is idempotent: running
-    it on its own output changes nothing.
+
+def outside_quotes(text: Column, protected: str, fix: Callable[[Column], Column]) -> Column:
+    """Apply ``fix`` to the code of ``text``, where marks stand for its quoted texts and comments.
+
+    ``fix`` may move text past a mark but must keep all marks in order. Comments lose trailing blanks.
     """
-    t = F.regexp_replace(text, r"(?m)(?:^|\G)\t", "    ")  # only as indentation: a tab may be part of a value
+    parts = F.regexp_extract_all(text, F.lit(protected), F.lit(0))
+
+    def comment(p: Column) -> Column:
+        return p.startswith("--") | p.startswith("#")
+
+    mark = F.transform(parts, lambda p: F.when(comment(p), COMMENT).when(p.rlike(CLOSED), QUOTED).otherwise(UNCLOSED))
+    code = F.split(text, protected, -1)
+    joined = F.array_join(F.zip_with(code, mark, lambda c, m: F.concat(c, F.coalesce(m, F.lit("")))), "")
+    kept = F.transform(parts, lambda p: F.when(comment(p), F.regexp_replace(p, r"[ \t]+$", "")).otherwise(p))
+    fixed = F.split(fix(joined), f"[{QUOTED}{COMMENT}{UNCLOSED}]", -1)
+    return F.array_join(F.zip_with(fixed, kept, lambda c, p: F.concat(c, F.coalesce(p, F.lit("")))), "")
+
+
+def _normalize_sql_code(text: Column) -> Column:
+    t = F.regexp_replace(text, r"(?m)(?:^|\G)\t", "    ")  # only as indentation
     t = F.regexp_replace(t, r"(?m)[ \t]+$", "")
-    # A leading comma moves to the end of the previous line (unless that line ends in a comment).
-    t = F.regexp_replace(t, r"(?m)^([^\n]*[^\s,][^\n-]*)\n([ ]*),[ ]*", "$1,\n$2")
+    # A leading comma moves behind the last code before it, in front of any comments between them.
+    t = F.regexp_replace(t, rf"([^\s,{COMMENT}{UNCLOSED}])((?:[ ]*+{COMMENT}?+\n)++[ ]*+),[ ]*+", "$1,$2")
     # A CTE's closing parenthesis and comma is followed by one blank line.
     t = F.regexp_replace(t, r"(?m)^(\s*\),)\n(?:[ ]*\n)*(?=[ ]*\S)", "$1\n\n")
     t = F.regexp_replace(t, r"^\s+", "")
-    t = F.regexp_replace(t, r"\s+$", "")
-    ends = F.regexp_replace(t, r"(?:\s*--[^\n]*+)+$", "").rlike(r";\s*$")
+    open_end = t.endswith(UNCLOSED)
+    t = F.when(open_end, t).otherwise(F.regexp_replace(t, r"\s+$", ""))
     # behind a comment the semicolon needs a line of its own
-    end = F.when(ends, F.lit("\n")).when(t.rlike(r"--[^\n]*$"), F.lit("\n;\n")).otherwise(F.lit(";\n"))
-    return F.when(F.length(t) == 0, t).otherwise(F.concat(t, end))
+    end = F.when(t.rlike(rf";[\s{COMMENT}]*$"), F.lit("\n")).when(t.endswith(COMMENT), F.lit("\n;\n")).otherwise(F.lit(";\n"))
+    return F.when((F.length(t) == 0) | open_end, t).otherwise(F.concat(t, end))
 
 
-def normalize_text(text: Column) -> Column:
-    """Whitespace-only fixes for Python and JSON: trailing whitespace and a single final newline.
+def normalize_sql(text: Column) -> Column:
+    """Mechanical SQL fixes: trailing whitespace, tabs, leading commas, CTE spacing, final ';'.
 
-    Indentation is never touched, since it carries meaning in Python.
+    Quoted texts stay as they are, and nothing moves into a comment. Behind a quote that is never
+    closed nothing changes. Running the fix on its own output changes nothing.
     """
+    return outside_quotes(text, SQL_PROTECTED, _normalize_sql_code)
+
+
+def normalize_text(text: Column) -> Column:
+    """Whitespace-only fixes for JSON: trailing whitespace and a single final newline."""
     t = F.regexp_replace(text, r"(?m)[ \t]+$", "")
     t = F.regexp_replace(t, r"\n+$", "")
     return F.when(F.length(t) == 0, t).otherwise(F.concat(t, F.lit("\n")))
 
 
+def normalize_python(text: Column) -> Column:
+    """Trailing whitespace and a single final newline, outside of strings.
+
+    Indentation is never touched, since it carries meaning in Python.
+    """
+    return outside_quotes(text, PYTHON_PROTECTED, lambda code: F.when(code.endswith(UNCLOSED), code).otherwise(normalize_text(code)))
+
+
+def normalize(language: Column, text: Column) -> Column:
+    """The mechanical fix for a text of any language."""
+    return F.when(language == "sql", normalize_sql(text)).when(language == "python", normalize_python(text)).otherwise(normalize_text(text))
+
+
 def normalize_sources(files: DataFrame) -> DataFrame:
     """Mechanically fixed text of every decoded routed file: path, language, fixed, changed."""
     f = files.filter(F.col("status") == F.lit(OK))
-    fixed = F.when(F.col("language") == "sql", normalize_sql(F.col("content"))).otherwise(normalize_text(F.col("content")))
-    return f.select("path", "language", fixed.alias("fixed")).join(f.select("path", "content"), "path").select(
-        "path", "language", "fixed", (F.col("fixed") != F.col("content")).alias("changed")
-    )
+    fixed = f.select("path", "language", "content", normalize(F.col("language"), F.col("content")).alias("fixed"))
+    return fixed.select("path", "language", "fixed", (F.col("fixed") != F.col("content")).alias("changed"))
 
 
 # Double-quoted strings, single-quoted ones without a double quote, and the text between them.
@@ -252,24 +308,42 @@ def own_findings(files: DataFrame) -> DataFrame:
     return s.unionByName(p).unionByName(q)
 
 
-def _counts(findings: DataFrame) -> DataFrame:
-    return findings.groupBy("path", "language", "rule").agg(F.count(F.lit(1)).alias("n"))
+def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Findings (path, language, rule) before and after, counted side by side; a missing rule is a rule too."""
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    names = ["path", "language", "rule"]
+    both = before.select(*names, one.alias("before"), none.alias("after")).unionByName(after.select(*names, none.alias("before"), one.alias("after")))
+    return both.groupBy(*names).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
 
 
-def recheck_fixes(files: DataFrame, fixes: DataFrame) -> DataFrame:
+def linter_rules(tool_outputs: DataFrame) -> DataFrame:
+    """Path, language and rule of every finding of the outside linters."""
+    sql = ingest_sql_findings(tool_outputs, with_rule=True).select("path", F.lit("sql").alias("language"), "rule")
+    return sql.unionByName(ingest_python_findings(tool_outputs).select("path", F.lit("python").alias("language"), F.col("symbol").alias("rule")))
+
+
+def recheck_fixes(
+    files: DataFrame, fixes: DataFrame, tool_outputs: DataFrame | None = None, recheck_outputs: DataFrame | None = None
+) -> DataFrame:
     """Run every check again on fixed text; compare finding counts per file and rule.
 
     ``fixes`` has path and fixed (NULL means no fix; such files are left out). Output: path,
-    language, rule, before, after (0 when a rule no longer fires).
+    language, rule, before, after (0 when a rule no longer fires), and source: 'checks' for those that run here,
+    'linter' for the outside linters. Their findings come from ``tool_outputs`` and, for the fixed text, from
+    ``recheck_outputs``; where a linter never ran again, or its output can't be read, ``after`` is NULL.
     """
     fx = fixes.filter(F.col("fixed").isNotNull()).select("path", "fixed")
     base = files.filter(F.col("status") == F.lit(OK)).join(fx, "path")
-    before = _counts(own_findings(base.select("path", "language", "content", "status")))
-    after = _counts(own_findings(base.select("path", "language", F.col("fixed").alias("content"), "status")))
-    j = before.withColumnRenamed("n", "before").join(after.withColumnRenamed("n", "after"), ["path", "language", "rule"], "full_outer")
-    return j.select(
-        "path", "language", "rule", F.coalesce("before", F.lit(0)).alias("before"), F.coalesce("after", F.lit(0)).alias("after")
-    )
+    before = own_findings(base.select("path", "language", "content", "status"))
+    after = own_findings(base.select("path", "language", F.col("fixed").alias("content"), "status"))
+    own = _compare(before, after).withColumn("source", F.lit("checks"))
+    if tool_outputs is None or recheck_outputs is None:
+        return own
+    paths = base.select("path")
+    outside = _compare(*(linter_rules(t).join(paths, "path", "left_semi") for t in (tool_outputs, recheck_outputs)))
+    again = [linter_entries(recheck_outputs, tool).select("path", F.lit(name).alias("language"), F.lit(True).alias("again")) for name, tool in (("sql", SQL_LINTER), ("python", PYTHON_LINTER))]
+    outside = outside.join(again[0].unionByName(again[1]), ["path", "language"], "left").withColumn("after", F.when(F.col("again"), F.col("after")))
+    return own.unionByName(outside.drop("again").withColumn("source", F.lit("linter")))
 
 
 # --- results ------------------------------------------------------------------------------------
@@ -286,7 +360,7 @@ def audit_results(files: DataFrame, tool_outputs: DataFrame, findings: DataFrame
     """
     if findings is None:
         findings = all_findings(files, tool_outputs)
-    reports = render_reports(files, findings)
+    reports = render_reports(files, findings, linter_notes(tool_outputs))
     fixes = extract_fixes(files, tool_outputs)
     return reports.join(fixes.select("path", "fixed", "status"), "path").select(*RESULT_COLUMNS)
 
@@ -324,9 +398,8 @@ def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame
     are placed in path-hash buckets inside each language, and each run appends a new version
     of only the buckets that receive new rows (new rows plus the bucket's other current rows).
     Readers take each bucket's newest version (``read_results``). The merged rows are
-    checkpointed first, so the write never reads the folder it appends to. The write keeps the
-    input's tasks (each sorted by bucket), so its parallelism follows the data, not the number
-    of buckets. Returns the current table read back.
+    checkpointed first, so the write never reads the folder it appends to. Files follow the
+    amount of data in each bucket. Returns the current table read back.
     """
     spark = results.sparkSession
     bucket = F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int").alias("path_bucket")
@@ -340,13 +413,7 @@ def write_results(results: DataFrame, out: str, buckets: int = 256) -> DataFrame
     else:
         version = 1
         merged = new
-    (
-        merged.withColumn("version", F.lit(version))
-        .sortWithinPartitions("language", "path_bucket")
-        .write.mode("append")
-        .partitionBy("language", "path_bucket", "version")
-        .parquet(out)
-    )
+    write_partitioned(merged.withColumn("version", F.lit(version)), out, ["language", "path_bucket", "version"], "append")
     spark.range(1).select(F.lit(version).alias("version")).write.parquet(f"{out}/{FINISHED}/{version}")
     return read_results(spark, out).select(*RESULT_COLUMNS)
 
@@ -404,34 +471,48 @@ def code_audit_changed_run(source_files: DataFrame, tool_outputs: DataFrame, out
     )
 
 
-#: Files whose outcomes an audit records with one write, so a stop loses the work on no more of them.
+#: An audit records its outcomes in this many writes at least, each of so many files at most, so
+#: that a stop loses little of the work.
+GROUPS = 8
 GROUP_FILES = 50_000
 
 
 def code_audit_resume(
-    files: DataFrame, tool_outputs: DataFrame, out: str, group_files: int = GROUP_FILES, stop_after: int | None = None
+    files: DataFrame, tool_outputs: DataFrame, out: str, group_files: int | None = None, stop_after: int | None = None
 ) -> DataFrame:
     """Run or restart an audit whose outcomes are recorded per file in ``out``.
 
-    Files without a recorded outcome are split by path hash into groups of about ``group_files``;
-    each group's results are appended as one committed write, so a stop loses at most the group in
-    flight and a restart skips every recorded file. Only the group's own tool outputs are shuffled.
+    Files without a recorded outcome, and the tool outputs for them, are dealt once into groups in the shared
+    checkpoint folder. Each group is then read alone, and its results are appended as one committed write.
+    A stop loses at most the group in flight, and a restart skips every recorded file. There are ``GROUPS``
+    groups, more where they would exceed ``GROUP_FILES`` files, or groups of about ``group_files`` if given.
     ``stop_after`` ends the run after that many groups (a planned stop). Returns the recorded table:
     path, language, status.
     """
     spark = files.sparkSession
     done = spark.read.parquet(out).select("path") if _exists(spark, out) else None
     todo = files if done is None else files.join(done, "path", "left_anti")
-    groups = -(-todo.count() // group_files)
-    own = F.pmod(F.xxhash64("path"), F.lit(max(groups, 1)))
+    count = todo.count()
+    groups = -(-count // (group_files or max(1, min(GROUP_FILES, -(-count // GROUPS)))))
+    if groups:
+        own = F.pmod(F.xxhash64("path"), F.lit(groups)).cast("int")
+        work = work_folder(spark, "audit-groups")
+        for name, table in (("files", todo), ("outputs", tool_outputs)):
+            write_partitioned(table.withColumn("audit_group", own), f"{work}/{name}", ["audit_group"])
     for i in range(groups if stop_after is None else min(groups, stop_after)):
-        results = audit_results(todo.filter(own == i), tool_outputs.filter(own == i))
-        results.select(*RESULT_COLUMNS).write.mode("append").parquet(out)
+        group = [_group(spark, f"{work}/{name}", table, i) for name, table in (("files", files), ("outputs", tool_outputs))]
+        audit_results(*group).select(*RESULT_COLUMNS).write.mode("append").parquet(out)
     if not _exists(spark, out):
         return spark.createDataFrame([], "path string, language string, status string")
     return spark.read.parquet(out).select("path", "language", "status")
 
 
+def _group(spark: SparkSession, folder: str, like: DataFrame, number: int) -> DataFrame:
+    """The rows of one group; Spark reads its partition alone."""
+    schema = like.withColumn("audit_group", F.lit(0)).schema
+    return spark.read.schema(schema).parquet(folder).filter(F.col("audit_group") == number).drop("audit_group")
+
+
 def fix_until_clean(files: DataFrame, max_rounds: int = 5) -> DataFrame:
     """Repeat mechanical fixes (SQL, Python and JSON normalisation, JSON repair) and recheck.
 
@@ -456,9 +537,8 @@ def fix_until_clean(files: DataFrame, max_rounds: int = 5) -> DataFrame:
             "n",
             "rounds",
             "content",
-            F.when(F.col("language") == "sql", normalize_sql(F.col("content")))
-            .when(F.col("language") == "json", normalize_text(repair_json_text(F.col("content"))))
-            .otherwise(normalize_text(F.col("content")))
+            F.when(F.col("language") == "json", normalize_text(repair_json_text(F.col("content"))))
+            .otherwise(normalize(F.col("language"), F.col("content")))
             .alias("_new"),
         )
         counted = _count_per_file(fixed.select("path", "language", F.col("_new").alias("content"), "status"))
@@ -535,12 +615,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def load_render_reports(spark: SparkSession, root: str) -> DataFrame:
     files, tools = _inputs(spark, root)
-    return render_reports(files, all_findings(files, tools))
+    return render_reports(files, all_findings(files, tools), linter_notes(tools))
 
 
 def load_fix_requests(spark: SparkSession, root: str) -> DataFrame:
     files, tools = _inputs(spark, root)
-    return fix_requests(files, render_reports(files, all_findings(files, tools)))
+    return fix_requests(files, load_render_reports(spark, root))
 
 
 def load_extract_fixes(spark: SparkSession, root: str) -> DataFrame:
@@ -560,7 +640,7 @@ def load_repair_json(spark: SparkSession, root: str) -> DataFrame:
 
 def load_recheck_fixes(spark: SparkSession, root: str) -> DataFrame:
     files, tools = _inputs(spark, root)
-    return recheck_fixes(files, extract_fixes(files, tools))
+    return recheck_fixes(files, extract_fixes(files, tools), tools, read_table(spark, root, "recheck_outputs"))
 
 
 def load_write_results(spark: SparkSession, root: str) -> DataFrame:
@@ -594,4 +674,4 @@ def load_fix_until_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def load_model_fix_generation(spark: SparkSession, root: str) -> DataFrame:
     files, tools = _inputs(spark, root)
-    return model_fix_generation(fix_requests(files, render_reports(files, all_findings(files, tools))))
+    return model_fix_generation(fix_requests(files, load_render_reports(spark, root)))

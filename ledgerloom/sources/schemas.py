@@ -168,6 +168,7 @@ RAW_TABLES: dict[str, StructType] = {
     "code_lists": CODE_LISTS,
     "source_files": SOURCE_FILES,
     "tool_outputs": TOOL_OUTPUTS,
+    "recheck_outputs": TOOL_OUTPUTS,
 }
 
 WAREHOUSE_TABLES = (
@@ -183,4 +184,4 @@ WAREHOUSE_TABLES = (
     "code_lists",
 )
 
-CORPUS_TABLES = ("source_files", "tool_outputs")
+CORPUS_TABLES = ("source_files", "tool_outputs", "recheck_outputs")

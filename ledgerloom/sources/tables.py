@@ -1,4 +1,4 @@
-"""Readers for the raw tables, always with their declared schema."""
+"""Readers for the raw tables, always with their declared schema, and the writer of partitioned tables."""
 
 from __future__ import annotations
 
@@ -22,6 +22,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))
 
 
+def write_partitioned(df: DataFrame, out: str, columns: list[str], mode: str = "errorifexists") -> None:
+    """Write ``df`` into ``out``, partitioned by ``columns``, with files that follow the amount of data.
+
+    The rows are rebalanced first: adaptive execution gathers small partitions in one task and deals a
+    large one over several, by their measured sizes. So a partition gets one file, or one per
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, and not one from every task of the input.
+    """
+    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(out)
+
+
 class Tables:
     """Lazy accessor for the raw tables of one folder: ``Tables(spark, root).order_lines``."""
 

@@ -36,7 +36,7 @@ from ledgerloom.plans.checks import ingest_python_findings, ingest_sql_findings
 from ledgerloom.plans.staging import sales_orders_latest
 from ledgerloom.session import cut_lineage, work_folder
 from ledgerloom.sources.schemas import RAW_TABLES
-from ledgerloom.sources.tables import read_table, table_path
+from ledgerloom.sources.tables import read_table, table_path, write_partitioned
 
 LOG = "log"
 GROUPS = "groups"
@@ -146,10 +146,10 @@ def merged(log: DataFrame | None, key: Sequence[str] | str, version: str, column
 
 def compact(df: DataFrame, out: str, partition_by: Sequence[str] = ()) -> None:
     """Write a merged table as plain Parquet to the new folder ``out``."""
-    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(out)
+        write_partitioned(df, out, list(partition_by))
+    else:
+        df.write.mode("errorifexists").parquet(out)
 
 
 # --- order lines -------------------------------------------------------------------------------
