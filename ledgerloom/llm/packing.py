@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import combinations_with_replacement
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import WordTable, read_table, text_blocks, tokenizer_path
+from ledgerloom.llm.texts import read_table, stage_table, text_blocks, tokenizer_path
 from ledgerloom.session import cut_lineage
 
 CAPACITY = 4096
@@ -48,8 +48,8 @@ def parts_of(text: str) -> list[bytes]:
 
 
 @cache
-def id_table(path: str) -> WordTable:
-    """A worker's table: word to its ids as little-endian unsigned 32-bit numbers.
+def encoder_of(path: str) -> Callable[[list[bytes]], list[bytes]]:
+    """What finds the ids of words, as little-endian unsigned 32-bit numbers.
 
     For vocabularies that drop white space and case, the ids of a text are those of its words in order.
     Plain lower-case words go straight to the merges, since nothing before them changes such a word.
@@ -74,7 +74,7 @@ def id_table(path: str) -> WordTable:
         ids.update((w, e.ids) for w, e in zip(others, found, strict=True))
         return [np.array(ids[w], "<u4").tobytes() for w in words]
 
-    return WordTable(learn)
+    return learn
 
 
 def token_pieces(
@@ -89,7 +89,7 @@ def token_pieces(
     end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = id_table(tokenizer_file)
+        table = stage_table(("ids", tokenizer_file), encoder_of(tokenizer_file))
         for block, texts in text_blocks(batches):
             found = [parts_of(t) for t in texts]
             table.cover(found)

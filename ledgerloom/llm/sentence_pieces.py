@@ -9,12 +9,13 @@ library; ids and decoded text are then joined back by position.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import cache
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.llm.texts import WordTable, map_texts, read_table, tokenizer_path
+from ledgerloom.llm.texts import map_texts, read_table, stage_table, tokenizer_path
 
 MARKER = "▁"
 
@@ -23,8 +24,8 @@ MARKED_WORDS = re.compile(r" +(?:[^ ]+(?: +\Z)?|\Z)")
 
 
 @cache
-def piece_table(path: str) -> WordTable:
-    """A worker's table: marked word to its ids as text, their number, and the decoded word."""
+def encoder_of(path: str) -> Callable[[list[str]], list[tuple[str, int, str]]]:
+    """What finds, for marked words, their ids as text, the number of these, and the decoded word."""
     from sentencepiece import SentencePieceProcessor
 
     library = SentencePieceProcessor(model_file=path)
@@ -39,12 +40,12 @@ def piece_table(path: str) -> WordTable:
         ids = library.encode([w[1:] for w in words])
         return [(",".join(map(str, i)), len(i), t) for i, t in zip(ids, library.decode(ids), strict=True)]
 
-    return WordTable(learn)
+    return learn
 
 
 def encode_texts(texts: list[str], path: str) -> list[tuple[str, int, str]]:
     """Of each text: its ids as decimal numbers joined by commas, their number, and the decoded text."""
-    table = piece_table(path)
+    table = stage_table(("pieces", path), encoder_of(path))
     found = [MARKED_WORDS.findall(" " + text.replace(MARKER, " ")) for text in texts]
     table.cover(found)
     out = []

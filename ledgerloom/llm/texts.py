@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, count, islice
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +20,14 @@ BLANKS = " \t\n\r\x0b\x0c"
 
 #: Texts are handled in blocks of about this many characters, so that a task's memory depends on
 #: neither the number nor the usual length of its rows. One longer text forms a block of its own.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 
-#: Entries that a worker's table of distinct words may hold before it starts afresh.
-TABLE_ENTRIES = 600_000
+#: Bytes that a worker's table of distinct words may take, about, before it starts afresh.
+TABLE_BYTES = 100_000_000
+#: Bytes that an entry takes besides the characters of its word and its value.
+ENTRY_BYTES = 160
+#: Words beyond this length are forgotten after their block. Texts without blanks are such words.
+LONG_WORD = 200
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -44,10 +52,15 @@ def words_of(text: str) -> list[bytes]:
 
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut Arrow batches into blocks of bounded text, each with its texts; null texts read as empty."""
+    """Cut Arrow batches into blocks of bounded text, each with its texts; null texts read as empty.
+
+    ``column`` may name a field of a struct column, as in ``row.text``.
+    """
+    drop_old_tables()
+    name, _, field = column.partition(".")
     for batch in batches:
         start, size, texts = 0, 0, []
-        for at, value in enumerate(batch.column(column)):
+        for at, value in enumerate(batch.column(name).field(field) if field else batch.column(name)):
             text = value.as_py() or ""
             if texts and size + len(text) > BLOCK_CHARS:
                 yield batch.slice(start, at - start), texts
@@ -71,14 +84,17 @@ def map_texts(
     ``score`` gets the texts of a block and returns a list per added column. ``added`` names the
     columns and their types, ``names`` just the columns where a type has commas. The result holds the
     id, under its own name, and the added columns, one row per input row; every other input column
-    stays out, so that no name can clash.
+    stays out, so that no name can clash. The id may be a struct that holds the text: with ``text_col`` as
+    in ``row.text``, each text is sent once.
     """
     names = names or tuple(part.split()[0] for part in added.split(","))
-    rows = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    inside = text_col.startswith(f"{id_col}.")
+    column = "id." + text_col.removeprefix(f"{id_col}.") if inside else "text"
+    rows = df.select(F.col(id_col).alias("id"), *([] if inside else [F.col(text_col).cast("string").alias("text")]))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {added}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches):
+        for block, texts in text_blocks(batches, column):
             found = score(texts)
             yield pa.RecordBatch.from_arrays([block.column("id"), *(found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in names)], ["id", *names])
 
@@ -88,24 +104,97 @@ def map_texts(
 class WordTable(dict):
     """What is known of each distinct word, found once per worker and not once per occurrence.
 
-    ``learn`` maps a list of new words to their values. The table starts afresh beyond ``entries``
-    words, which costs time alone: a forgotten word is found again.
+    ``learn`` maps a list of new words to their values. The table starts afresh beyond ``most_bytes``,
+    and forgets long words with every block. That costs time alone: a forgotten word is found again.
     """
 
-    def __init__(self, learn: Callable[[list], Iterable], entries: int = TABLE_ENTRIES):
+    def __init__(self, learn: Callable[[list], Iterable], most_bytes: int = TABLE_BYTES):
         super().__init__()
-        self.learn, self.entries = learn, entries
+        self.learn, self.most_bytes = learn, most_bytes
+        self.bytes, self.long = 0, []
+
+    def clear(self) -> None:
+        super().clear()
+        self.bytes, self.long = 0, []
 
     def cover(self, texts: list[list]) -> None:
         """Make sure that every word of ``texts`` has an entry."""
+        for word in self.long:
+            del self[word]
+        self.long = []
         new: set = set()
         for words in texts:
             new.update(words)
-        missing = {w for w in new if w not in self}
-        if missing and len(self) + len(missing) > self.entries:
+        missing = [w for w in new if w not in self]
+        # a value has about as many bytes as its word
+        size = sum(ENTRY_BYTES + 2 * len(w) for w in missing if len(w) <= LONG_WORD)
+        if self and self.bytes + size > self.most_bytes:
             self.clear()
-            missing = new
-        ordered = list(missing)
-        for at in range(0, len(ordered), 20_000):
-            part = ordered[at : at + 20_000]
+            missing = list(new)
+            size = sum(ENTRY_BYTES + 2 * len(w) for w in missing if len(w) <= LONG_WORD)
+        self.bytes += size
+        self.long = [w for w in missing if len(w) > LONG_WORD]
+        for at in range(0, len(missing), 20_000):
+            part = missing[at : at + 20_000]
             self.update(zip(part, self.learn(part), strict=True))
+
+
+#: The tables of the stage that this worker works for.
+STAGE_TABLES: dict = {}
+
+
+def drop_old_tables() -> None:
+    """Forget the tables of earlier stages, since Spark keeps workers for later ones."""
+    context = TaskContext.get()
+    stage = context and context.stageId()
+    if STAGE_TABLES.get("stage") != stage:
+        STAGE_TABLES.clear()
+        STAGE_TABLES["stage"] = stage
+
+
+def stage_table(key: object, learn: Callable[[list], Iterable]) -> WordTable:
+    """A table that the tasks of one stage share in a worker."""
+    drop_old_tables()
+    if key not in STAGE_TABLES:
+        STAGE_TABLES[key] = WordTable(learn)
+    return STAGE_TABLES[key]
+
+
+class WordRows:
+    """Numbers for the distinct words of a task, and a row of figures for each, in arrays.
+
+    ``learn`` maps a list of new words to an array with a row each.
+    """
+
+    def __init__(self, learn: Callable[[list[bytes]], np.ndarray], most_bytes: int = TABLE_BYTES):
+        self.learn, self.most_bytes = learn, most_bytes
+        self.clear()
+
+    def clear(self) -> None:
+        self.numbers: dict[bytes, int] = defaultdict(count().__next__)
+        self.figures, self.bytes = None, 0
+
+    def number(self, texts: list[list[bytes]]) -> np.ndarray:
+        """The number of every word of ``texts``; ``figures`` then has a row for each number."""
+        if self.bytes > self.most_bytes:
+            self.clear()
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), np.int64)
+        new = list(islice(self.numbers, known, None))
+        if new or self.figures is None:
+            rows = self.learn(new)
+            if self.figures is None:
+                self.figures = rows
+            else:
+                if len(self.numbers) > len(self.figures):  # grow by half, so that rows are seldom copied
+                    grown = np.zeros((len(self.numbers) * 3 // 2, *rows.shape[1:]), rows.dtype)
+                    grown[:known] = self.figures[:known]
+                    self.figures = grown
+                self.figures[known : len(self.numbers)] = rows
+            self.bytes += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        return found
+
+    def figures_of(self, texts: list[list[bytes]]) -> np.ndarray:
+        """The row of every word of ``texts``."""
+        found = self.number(texts)
+        return self.figures[found]

@@ -12,12 +12,13 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import WordTable, map_texts, read_table, tokenizer_path
+from ledgerloom.llm.texts import map_texts, read_table, stage_table, tokenizer_path
 
 # Unicode's White_Space characters.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -28,8 +29,8 @@ PRE_TOKENS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
 
 @cache
-def counter_of(path: str) -> tuple[WordTable, re.Pattern | None]:
-    """A worker's table of token counts for the vocabulary at ``path``, and its special strings."""
+def counter_of(path: str) -> tuple[Callable[[list[str]], list[int]], re.Pattern | None]:
+    """What counts the tokens of words for the vocabulary at ``path``, and its special strings."""
     import os
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -50,12 +51,13 @@ def counter_of(path: str) -> tuple[WordTable, re.Pattern | None]:
     def learn(words: list[str]) -> list[int]:
         return [len(e.ids) for e in library.encode_batch_fast(words, add_special_tokens=False)]
 
-    return WordTable(learn), re.compile("|".join(strings)) if strings else None
+    return learn, re.compile("|".join(strings)) if strings else None
 
 
 def count_tokens(texts: list[str], path: str) -> list[int]:
     """Tokens of each text. A special string inside a text counts as one token."""
-    table, special = counter_of(path)
+    learn, special = counter_of(path)
+    table = stage_table(("tokens", path), learn)
     found, extra = [], []
     for text in texts:
         parts = special.split(text) if special else [text]

@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import WordTable, read_table, text_blocks
+from ledgerloom.llm.texts import TABLE_BYTES, WordRows, read_table, text_blocks
 from ledgerloom.session import work_folder
 
 #: The end of a text. No word holds a blank.
@@ -36,7 +37,7 @@ CLASSES = 64
 ROUNDS = 8
 
 #: Most frequent words, whose counts and classes every task knows.
-FREQUENT = 100_000
+FREQUENT = 200_000
 
 #: Neighbours that a task gathers before it hands on their counts.
 GATHERED = 2_000_000
@@ -90,12 +91,10 @@ def count_neighbours(texts: DataFrame, items: Items) -> np.ndarray:
     size = max(items.words.values(), default=0) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(lambda words: list(map(items.number, words)))
+        table = WordRows(lambda words: np.fromiter(map(items.number, words), np.int64))
         sums = np.zeros(size * size, np.int64)
         for _, texts in text_blocks(batches):
-            found = [tokens_of(t) for t in texts]
-            table.cover(found)
-            numbers = np.fromiter((table[w] for words in found for w in words), np.int64)
+            numbers = table.figures_of([tokens_of(t) for t in texts])
             pairs, n = np.unique(np.concatenate([[0], numbers[:-1]]) * size + numbers, return_counts=True)
             sums[pairs] += n
         found = np.flatnonzero(sums)
@@ -164,38 +163,33 @@ def count_contexts(texts: DataFrame, items: Items, classes: np.ndarray) -> DataF
     """For every word without an item, the classes before it and, from ``CLASSES`` on, after it, with counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names: list[bytes] = []
-        kinds: list[int] = []  # of each word: its class, less CLASSES if it has no item
         parts: list[np.ndarray] = []
 
-        def learn(words: list[bytes]) -> range:
-            first = len(names)
-            names.extend(words)
-            kinds.extend(int(classes[items.number(w)]) - (0 if w in items.words else CLASSES) for w in words)
-            return range(first, len(names))
+        def learn(words: list[bytes]) -> np.ndarray:  # of each word: its class, less CLASSES if it has no item
+            return np.array([int(classes[items.number(w)]) - (0 if w in items.words else CLASSES) for w in words], np.int64)
+
+        table = WordRows(learn, most_bytes=1 << 60)  # emptied below, together with what refers to it
 
         def rows() -> pa.RecordBatch:
             keys, n = np.unique(np.concatenate([np.zeros(0, np.int64), *parts]), return_counts=True)
             word, context = np.divmod(keys, 2 * CLASSES)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             ends = pa.array(np.append(starts, len(word)), pa.int32())
+            names = list(table.numbers)
             columns = [pa.array([names[k] for k in word[starts]], pa.binary())]
             columns += [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in (context, n)]
             return pa.RecordBatch.from_arrays(columns, ["word", "contexts", "times"])
 
-        table = WordTable(learn)
         for _, block in text_blocks(batches):
-            found = [tokens_of(t) for t in block]
-            table.cover(found)
-            at = np.fromiter((table[w] for words in found for w in words), np.int64)
-            kind = np.array(kinds)[at]
+            at = table.number([tokens_of(t) for t in block])
+            kind = table.figures[at]
             path = kind % CLASSES
             rare = np.flatnonzero(kind < 0)  # never last, since an end follows
             parts += [at[rare] * 2 * CLASSES + np.where(rare > 0, path[rare - 1], 0), (at[rare] * 2 + 1) * CLASSES + path[rare + 1]]
-            if sum(map(len, parts)) > GATHERED:
+            if sum(map(len, parts)) > GATHERED or table.bytes > TABLE_BYTES:
                 yield rows()
-                for held in (table, names, kinds, parts):
-                    held.clear()
+                table.clear()
+                parts.clear()
         yield rows()
 
     found = texts.mapInArrow(run, "word binary, contexts array<int>, times array<int>").groupBy("word")
@@ -295,36 +289,31 @@ def trace_texts(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        # of each word: its class, log10 P(word | class) and the base's log10 (count + 0.1), or NaN if the task can't know
-        classes: list[int] = []
-        known: list[tuple[float, float]] = []
-
-        def learn(new: list[bytes]) -> range:
-            if not table:
-                classes.clear()
-                known.clear()
-            first = len(classes)
-            for word in new:
-                own, n = m.class_of(word), m.frequent.get(word, (None,))[0]
-                classes.append(own)
-                known.append((np.nan, np.nan) if n is None else (np.log10((n - m.discount) / m.totals[own]), np.log10(n + 0.1)))
-            return range(first, len(classes))
-
-        table = WordTable(learn)
+
+        def learn(new: list[bytes]) -> np.ndarray:
+            """Of each word: log10 P(word | class), the base's log10 (count + 0.1), and its class; NaN if the task can't know."""
+            out = np.full((len(new), 3), np.nan)
+            for row, word in enumerate(new):
+                n = m.frequent.get(word, (np.nan,))[0]
+                out[row] = n, n, m.class_of(word)
+            out[:, 0] = np.log10((out[:, 0] - m.discount) / m.totals[out[:, 2].astype(np.int64)])
+            out[:, 1] = np.log10(out[:, 1] + 0.1)
+            return out
+
+        table = WordRows(learn)
         for block, texts in text_blocks(batches):
             found = [tokens_of(t) for t in texts]
-            table.cover(found)
             sizes = np.array([len(t) for t in found])
             starts = np.cumsum(sizes) - sizes
-            at = np.fromiter((table[w] for t in found for w in t), np.int64, sizes.sum())
-            path, near = np.array(classes, np.uint8)[at], np.array(known)[at]
+            near = table.figures_of(found)
+            path, near = near[:, 2].astype(np.uint8), near[:, :2]
             rare = np.isnan(near[:, 0])
             within, base = np.add.reduceat(np.where(rare[:, None], 0.0, near), starts).T
             here = np.flatnonzero(rare)
             owner = np.repeat(np.arange(len(found)), sizes)[here]
             place = here - starts[owner]
             # a text's own row carries what is known already; its word is none
-            word = [b"\n%d" % k for k in range(len(found))] + [found[k][i] for k, i in zip(owner.tolist(), place.tolist(), strict=True)]
+            word = [b"\n%d" % k for k in range(len(found))] + list(compress(chain.from_iterable(found), rare.tolist()))
             paths = [path[a : a + n].tobytes() for a, n in zip(starts, sizes, strict=True)] + [None] * len(here)
             take, blank = pa.array(np.concatenate([np.arange(len(found)), owner])), np.zeros(len(here))
             columns = [block.column("id").take(take), block.column("copy").take(take), pa.array(word, pa.binary()), pa.array(paths, pa.binary())]

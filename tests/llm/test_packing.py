@@ -8,7 +8,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import packing
-from ledgerloom.llm.texts import tokenizer_path
+from ledgerloom.llm.texts import WordTable, tokenizer_path
 
 
 def expand(plan: packing.SequencePlan, counts: dict[int, int]) -> list[list[tuple[int, int]]]:
@@ -73,7 +73,7 @@ def test_pieces_hold_the_librarys_ids(spark):
 
 def test_ids_of_odd_texts():
     path = tokenizer_path("word_bpe_49k.json")
-    library, table, pick = Tokenizer.from_file(path), packing.id_table(path), random.Random(6)
+    library, table, pick = Tokenizer.from_file(path), WordTable(packing.encoder_of(path)), random.Random(6)
     # made-up fragments around letters, punctuation, contractions and special strings
     parts = ["a", "The", "ing", "'s", "'", "'re", "12", " ", "\n", "\x1c", "\xa0", "é", "e\u0301", "Σ", "—", ",", ".)", "<|endoftext|>", "<|", "İ", "🙂", "_", "\x00", "K"]
     for _ in range(20_000):

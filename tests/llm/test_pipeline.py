@@ -36,3 +36,15 @@ def test_all_stages_on_the_documents(spark, sf):
     packed = corpus_pipeline.run(spark, sf)
     sums = packed.groupBy("sequence_id").agg({"length": "sum"}).collect()
     assert packed.count() > 400 and max(r[1] for r in sums) <= 4096
+
+
+def test_stages_on_empty_tables_very_long_texts_and_shared_ids(spark):
+    # made-up texts
+    long_text = " ".join(f"word{n}" for n in range(150_000))
+    others = [" ".join(f"{c}{n}" for n in range(60)) for c in ("left", "right")]
+    docs = spark.createDataFrame([(1, long_text, "en"), (2, others[1], "en"), (2, others[0], "en")], "doc_id long, text string, lang string")
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs, empty = stage(spark, docs, "").checkpoint(), stage(spark, empty, "").checkpoint()
+    assert sorted((r.doc_id, r.text[:4]) for r in docs.collect()) == [(1, "word"), (2, "left")]
+    assert empty.count() == corpus_pipeline.pack_sequences(spark, empty, "").count() == 0

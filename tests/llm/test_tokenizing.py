@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import sentence_pieces, token_counts
-from ledgerloom.llm.texts import WordTable, tokenizer_path
+from ledgerloom.llm.texts import ENTRY_BYTES, WordTable, tokenizer_path
 
 # made-up fragments: odd blanks, special strings, markers, accents and unassigned characters
 PARTS = ["a", "The", "ing", "'s", "'", "12", " ", " ", "  ", "\n", "\t", "\xa0", "　", "▁", "é", "é", "中", "🙂",
@@ -52,7 +52,15 @@ def test_encoding_equals_the_library(spark):
 
 
 def test_word_table_starts_afresh():
-    table = WordTable(lambda words: [w * 2 for w in words], entries=3)
+    table = WordTable(lambda words: [w * 2 for w in words], most_bytes=3 * ENTRY_BYTES + 20)
     for words in (["a", "b"], ["b", "c", "d"], ["a", "b", "c", "d", "e"]):
         table.cover([words])
         assert all(table[w] == w * 2 for w in words)
+
+
+def test_word_table_forgets_texts_without_blanks():
+    table = WordTable(lambda words: [w.upper() for w in words])
+    for n in range(50):
+        words = [f"{n}{k}" + "x" * 1_000 for k in range(20)] + ["short"]  # made-up texts of one word each
+        table.cover([words])
+        assert table[words[0]] == words[0].upper() and len(table) == 21
