@@ -21,8 +21,8 @@ MAIN_LANGUAGE = 0.5
 
 
 def with_rows(docs: DataFrame) -> DataFrame:
-    """Texts beside their whole rows, so that a verdict on a text keeps or drops its row without a join."""
-    return docs.select(F.struct("*").alias("row"), "text")
+    """Whole rows in one column, so that a verdict on a text keeps or drops its row without a join."""
+    return docs.select(F.struct("*").alias("row"))
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,24 +33,34 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(with_rows(docs), model, id_col="row")
+    found = identify_languages(with_rows(docs), model, id_col="row", text_col="row.text")
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MAIN_LANGUAGE)).select("row.*")
 
 
 def keep_varied_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop very short texts and texts that repeat themselves too much."""
-    return judge_repetition(with_rows(docs), id_col="row").where("kept").select("row.*")
+    """Drop very short texts and texts that repeat themselves too much.
+
+    Null and empty texts are too short. Repeated rows are judged alike, so they stay or go together.
+    """
+    return judge_repetition(with_rows(docs), id_col="row", text_col="row.text").where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group of near duplicates; rows without an id stay."""
+    """Keep the first document, by id, of each group of near duplicates; rows without an id stay.
+
+    Of different texts that share an id, the first by its text stays.
+    """
     first = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    one = F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row")
+    kept = docs.join(first, "doc_id", "left_semi").groupBy("doc_id").agg(one)
+    return kept.select("row.*").unionByName(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all that is left in sequences of 4096 tokens."""
+    """Place all that is left in sequences of 4096 tokens.
+
+    Null and empty texts take one token, their end. Repeated rows are packed like all others.
+    """
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"))
 
 
