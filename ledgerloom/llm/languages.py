@@ -33,6 +33,9 @@ TRIGRAMS = 1 << 16
 #: A language is a candidate for a script that makes up at least this share of its letters.
 SCRIPT_SHARE = 0.01
 
+#: Texts are labelled together in larger blocks than usual, since a block takes a step per word of its longest text.
+BLOCK_CHARS = 3_000_000
+
 #: Natural logarithm of how much less likely a change of language is than none.
 SWITCH_PENALTY = 12.0
 
@@ -190,7 +193,7 @@ def identify_languages(
         return {"lang_pred": langs, "score": shares, "spans": pa.array(named, SPANS)}
 
     added = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
-    return map_texts(docs, score, added, id_col, text_col, names=("lang_pred", "score", "spans"))
+    return map_texts(docs, score, added, id_col, text_col, names=("lang_pred", "score", "spans"), block_chars=BLOCK_CHARS)
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))

@@ -51,7 +51,7 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", chars: int = BLOCK_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut Arrow batches into blocks of bounded text, each with its texts; null texts read as empty.
 
     ``column`` may name a field of a struct column, as in ``row.text``.
@@ -62,7 +62,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         start, size, texts = 0, 0, []
         for at, value in enumerate(batch.column(name).field(field) if field else batch.column(name)):
             text = value.as_py() or ""
-            if texts and size + len(text) > BLOCK_CHARS:
+            if texts and size + len(text) > chars:
                 yield batch.slice(start, at - start), texts
                 start, size, texts = at, 0, []
             texts.append(text)
@@ -78,6 +78,7 @@ def map_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     names: tuple[str, ...] = (),
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """Add columns computed from each whole text, without a shuffle.
 
@@ -94,7 +95,7 @@ def map_texts(
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {added}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in text_blocks(batches, column):
+        for block, texts in text_blocks(batches, column, block_chars):
             found = score(texts)
             yield pa.RecordBatch.from_arrays([block.column("id"), *(found[n] if isinstance(found[n], pa.Array) else pa.array(found[n]) for n in names)], ["id", *names])
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.texts import WordTable, map_texts, read_table, text_blocks
+from ledgerloom.llm.texts import WordTable, map_texts, read_table, text_blocks, written
 
 WORDS = re.compile(r"\w+")
 STEM_CHARS = 5
@@ -30,11 +31,24 @@ TRAINING_ROWS = 20_000
 LEAST_COUNT = 4
 DISCOUNT = 0.75
 
-#: Log-likelihood ratios up to so much above a text's median pass for chance.
-SLACK = 2.0
+#: Score from which on a text counts as toxic.
+THRESHOLD = 0.7
 
-#: Evidence per word (natural logarithm) that gives a score of one half.
-HALF = 0.018
+#: One labelled row in so many is set aside to fit what passes for chance and where toxic texts begin.
+ASIDE = 4
+SLACKS = tuple(k / 4 for k in range(17))
+#: Cuts whose F1 score falls short of the best by no more than this are as good.
+NEAR_BEST = 0.02
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Log-likelihood ``ratios`` of words and, marked by a final ``*``, stems; ratios up to ``slack`` above a
+    text's median pass for chance, and ``half`` is the evidence per word that gives a score of one half."""
+
+    ratios: dict[str, float]
+    slack: float = 0.0
+    half: float = 1.0
 
 
 def expressions_of(text: str) -> list[str]:
@@ -67,23 +81,8 @@ def log_ratios(rows: pa.Table, sizes: np.ndarray, backoff: np.ndarray | float =
     return np.log(likely[1] / likely[0])
 
 
-def learn_toxicity(
-    labelled: DataFrame,
-    most_rows: int = TRAINING_ROWS,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    label_col: str = "toxic",
-) -> dict[str, float]:
-    """Log-likelihood ratio of every frequent word and, marked by a final ``*``, stem.
-
-    ``labelled`` has texts and labels 0 or 1; rows without one of them are left out. Learning is
-    bounded by ``most_rows``; beyond it, rows are drawn by a hash of their id.
-    """
-    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
-    n = rows.count()
-    if n > most_rows:
-        rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(most_rows / n * (1 << 30)))
-    pairs = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
+def learn_ratios(pairs: DataFrame) -> dict[str, float]:
+    """Log-likelihood ratio of every frequent word and, marked by a final ``*``, stem of labelled texts."""
     seen = pairs.mapInArrow(count_expressions, "word string, before string, toxic int, n long")
 
     def counted(key) -> pa.Table:
@@ -101,12 +100,74 @@ def learn_toxicity(
     return {f"{s}*": r for s, r in by_stem.items()} | dict(zip(words["key"].to_pylist(), log_ratios(words, sizes, backoff).tolist(), strict=True))
 
 
-def ratio_of(word: str, model: dict[str, float]) -> float:
-    known = model.get(word)
-    return known if known is not None else model.get(f"{word[:STEM_CHARS]}*", 0.0)
+def learn_toxicity(
+    labelled: DataFrame,
+    most_rows: int = TRAINING_ROWS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+) -> ToxicityModel:
+    """Both language models, and the cut between their likelihoods, from labelled texts alone.
 
+    ``labelled`` has texts and labels 0 or 1; rows without one of them are left out. Learning is
+    bounded by ``most_rows``; beyond it, rows are drawn by a hash of their id. The cut is fitted on rows that
+    the language models have not seen; then these learn from all rows.
+    """
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isin(0, 1))
+    n = rows.count()
+    if n > most_rows:
+        rows = rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(most_rows / n * (1 << 30)))
+    aside = F.coalesce(F.pmod(F.xxhash64(F.lit("aside"), id_col), F.lit(ASIDE)) == 0, F.lit(False))
+    pairs = written(rows.select(aside.alias("aside"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")))
+    slack, half = fit_cut(pairs, learn_ratios(pairs.where("not aside")))
+    return ToxicityModel(learn_ratios(pairs), slack, half)
 
-def evidence(words: list[str], table: WordTable) -> float:
+
+def fit_cut(pairs: DataFrame, ratios: dict[str, float]) -> tuple[float, float]:
+    """``slack`` and ``half`` that best tell apart the toxic texts among the rows set aside (``text``, ``toxic``, ``aside``).
+
+    The cut lies in the middle of all that reach nearly the best F1 score, with the slack for which they
+    span most. Where the rows set aside lack a class, all rows are used.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast(ratios)  # bounded by the rows learned from
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(partial(ratios_of, ratios=shared))
+        for block, texts in text_blocks(batches):
+            found = [expressions_of(t) for t in texts]
+            table.cover(found)
+            amounts = [[evidence(words, table, slack) for slack in SLACKS] for words in found]
+            yield pa.RecordBatch.from_arrays([block.column("toxic"), block.column("aside"), pa.array(amounts, pa.list_(pa.float64()))], ["toxic", "aside", "amounts"])
+
+    rows = pairs.mapInArrow(measure, "toxic int, aside boolean, amounts array<double>").toArrow()
+    toxic, aside = (rows[c].to_numpy().astype(bool) for c in ("toxic", "aside"))
+    if len(set(toxic.tolist())) < 2:
+        return 0.0, 1.0
+    if len(set(toxic[aside].tolist())) < 2:
+        aside = np.ones(len(toxic), bool)
+    amounts = np.array(rows["amounts"].to_pylist())[aside]
+    toxic, found = toxic[aside], []
+    for own in amounts.T:
+        order = np.argsort(-own, kind="stable")
+        caught = np.cumsum(toxic[order])
+        found.append((np.maximum(own[order], 1e-9), 2 * caught / (np.arange(1, len(order) + 1) + toxic.sum())))
+    best = max(f1.max() for _, f1 in found)
+    widest = (-1.0, 0.0, 0.0)
+    for slack, (near, f1) in zip(SLACKS, found, strict=True):
+        good = np.flatnonzero(f1 >= best - NEAR_BEST)
+        if len(good):
+            high, low = near[good[0]], near[min(good[-1] + 1, len(near) - 1)]
+            widest = max(widest, (float(np.log(high / low)), slack, float(np.sqrt(high * low))))
+    _, slack, cut = widest
+    return slack, cut * (1 - THRESHOLD) / THRESHOLD
+
+
+def ratio_of(word: str, ratios: dict[str, float]) -> float:
+    known = ratios.get(word)
+    return known if known is not None else ratios.get(f"{word[:STEM_CHARS]}*", 0.0)
+
+
+def evidence(words: list[str], table: dict[str, float], slack: float) -> float:
     """What speaks for the toxic model, per word.
 
     The median ratio of a text shows how its language and topic as a whole are spread over the
@@ -115,29 +176,30 @@ def evidence(words: list[str], table: WordTable) -> float:
     if not words:
         return 0.0
     ratios = np.fromiter(map(table.__getitem__, words), np.float64, len(words))
-    return float(np.maximum(ratios - np.median(ratios) - SLACK, 0).mean())
+    return float(np.maximum(ratios - np.median(ratios) - slack, 0).mean())
 
 
-def score_toxicity(docs: DataFrame, model: dict[str, float], threshold: float = 0.7, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row.
 
     Null and empty texts, and texts without a word, score 0. Repeated rows get equal scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the rows learned from
-    table = WordTable(partial(ratios_of, model=shared))
+    shared = docs.sparkSession.sparkContext.broadcast(model.ratios)  # bounded by the rows learned from
+    table = WordTable(partial(ratios_of, ratios=shared))
+    slack, half = model.slack, model.half
 
     def score(texts: list[str]) -> dict[str, list]:
         found = [expressions_of(t) for t in texts]
         table.cover(found)
-        amounts = [evidence(words, table) for words in found]
-        return {"score": [x / (x + HALF) for x in amounts]}
+        amounts = [evidence(words, table, slack) for words in found]
+        return {"score": [x / (x + half) for x in amounts]}
 
     scored = map_texts(docs, score, "score double", id_col, text_col)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def ratios_of(words: list[str], model) -> list[float]:
-    return [ratio_of(w, model.value) for w in words]
+def ratios_of(words: list[str], ratios) -> list[float]:
+    return [ratio_of(w, ratios.value) for w in words]
 
 
 def load_document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

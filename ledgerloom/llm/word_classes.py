@@ -21,6 +21,7 @@ from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,7 +161,10 @@ def exchange(pairs: np.ndarray, classes: int, rounds: int = ROUNDS) -> np.ndarra
 
 
 def count_contexts(texts: DataFrame, items: Items, classes: np.ndarray) -> DataFrame:
-    """For every word without an item, the classes before it and, from ``CLASSES`` on, after it, with counts."""
+    """For every word without an item, the classes before it and, from ``CLASSES`` on, after it, with counts.
+
+    A word has a row from each task, or a few, so that none is frequent here.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
@@ -192,12 +196,11 @@ def count_contexts(texts: DataFrame, items: Items, classes: np.ndarray) -> DataF
                 parts.clear()
         yield rows()
 
-    found = texts.mapInArrow(run, "word binary, contexts array<int>, times array<int>").groupBy("word")
-    return found.agg(F.flatten(F.collect_list("contexts")).alias("contexts"), F.flatten(F.collect_list("times")).alias("times"))
+    return texts.mapInArrow(run, "word binary, contexts array<int>, times array<int>")
 
 
 def join_classes(contexts: DataFrame, joint: np.ndarray) -> DataFrame:
-    """Word, ``n`` and ``class`` of every row: the class that makes the word's neighbours likeliest.
+    """Word, ``n`` and ``class`` of every word: the class that makes its neighbours likeliest.
 
     ``joint`` has how often each class follows each other one. Class 0 stays the end's own.
     """
@@ -209,16 +212,29 @@ def join_classes(contexts: DataFrame, joint: np.ndarray) -> DataFrame:
     likely[:, 0] = -1e9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("contexts")
-            word = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
-            cells = word * 2 * CLASSES + lists.flatten().to_numpy()
-            times = np.bincount(cells, batch.column("times").flatten().to_numpy(), len(batch) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+        last, rest = pa.array([], pa.binary()), np.zeros((0, 2 * CLASSES))  # the last word may go on in the next batch
+
+        def judged(words: pa.Array, times: np.ndarray) -> pa.RecordBatch:
             own = (times @ likely).argmax(axis=1)
             n = times[:, :CLASSES].sum(axis=1).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(n), pa.array(own, pa.int32())], ["word", "n", "class"])
+            return pa.RecordBatch.from_arrays([words, pa.array(n), pa.array(own, pa.int32())], ["word", "n", "class"])
 
-    return contexts.mapInArrow(run, "word binary, n long, class int")
+        for batch in batches:
+            if len(batch):
+                lists, words = batch.column("contexts"), pa.concat_arrays([last, batch.column("word")])
+                new = np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
+                word = np.cumsum(new) - 1
+                cells = np.repeat(word[len(last) :], lists.value_lengths().to_numpy()) * 2 * CLASSES + lists.flatten().to_numpy()
+                size = word[-1] + 1
+                times = np.bincount(cells, batch.column("times").flatten().to_numpy(), size * 2 * CLASSES).reshape(size, -1)
+                times[: len(rest)] += rest
+                words = words.take(pa.array(np.flatnonzero(new)))
+                yield judged(words[:-1], times[:-1])
+                last, rest = words[-1:], times[-1:]
+        yield judged(last, rest)
+
+    ordered = contexts.repartition("word").sortWithinPartitions("word")
+    return ordered.mapInArrow(run, "word binary, n long, class int")
 
 
 @dataclass(frozen=True)
