@@ -38,7 +38,7 @@ CLASSES = 64
 ROUNDS = 8
 
 #: Most frequent words, whose counts and classes every task knows.
-FREQUENT = 200_000
+FREQUENT = 300_000
 
 #: Neighbours that a task gathers before it hands on their counts.
 GATHERED = 2_000_000
@@ -53,6 +53,8 @@ def tokens_of(text: str) -> list[bytes]:
 
 
 def ending(word: bytes) -> bytes:
+    if word.isascii():
+        return b"\n" + word[-2:]
     return b"\n" + word.decode("utf-8", "surrogatepass")[-2:].encode("utf-8", "surrogatepass")
 
 
@@ -96,8 +98,7 @@ def count_neighbours(texts: DataFrame, items: Items) -> np.ndarray:
         sums = np.zeros(size * size, np.int64)
         for _, texts in text_blocks(batches):
             numbers = table.figures_of([tokens_of(t) for t in texts])
-            pairs, n = np.unique(np.concatenate([[0], numbers[:-1]]) * size + numbers, return_counts=True)
-            sums[pairs] += n
+            np.add.at(sums, np.append(0, numbers[:-1]) * size + numbers, 1)
         found = np.flatnonzero(sums)
         for at in range(0, len(found), 500_000):
             part = found[at : at + 500_000]
@@ -305,16 +306,14 @@ def trace_texts(docs: DataFrame, model: ClassModel, words: DataFrame, id_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
+        classes = m.classes.tolist()
 
         def learn(new: list[bytes]) -> np.ndarray:
             """Of each word: log10 P(word | class), the base's log10 (count + 0.1), and its class; NaN if the task can't know."""
-            out = np.full((len(new), 3), np.nan)
-            for row, word in enumerate(new):
-                n = m.frequent.get(word, (np.nan,))[0]
-                out[row] = n, n, m.class_of(word)
-            out[:, 0] = np.log10((out[:, 0] - m.discount) / m.totals[out[:, 2].astype(np.int64)])
-            out[:, 1] = np.log10(out[:, 1] + 0.1)
-            return out
+            known = list(map(m.frequent.get, new))
+            n = np.array([k[0] if k else np.nan for k in known], float)
+            own = np.array([k[1] if k else classes[m.items.number(w)] for w, k in zip(new, known, strict=True)], np.int64)
+            return np.stack([np.log10((n - m.discount) / m.totals[own]), np.log10(n + 0.1), own], axis=1)
 
         table = WordRows(learn)
         for block, texts in text_blocks(batches):
