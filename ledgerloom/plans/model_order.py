@@ -1,11 +1,11 @@
-"""The order in which the SQL models of each repository can be built, from their references."""
+"""SQL models and their references: the order in which they can be built, and what a change affects."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.corpus import scan_files
+from ledgerloom.plans.corpus import changed_files, scan_files
 from ledgerloom.session import cut_lineage, work_folder
 from ledgerloom.sources.tables import read_table
 
@@ -16,17 +16,23 @@ REFERENCE = r"""(?U)\{\{\s*ref\s*\(\s*(['"])((?:(?!\1).)*)\1\s*\)\s*\}\}"""
 REPOSITORY_PARTS = 4
 
 
+def model_name() -> tuple[Column, Column]:
+    """``repository`` and ``model`` of the SQL file at ``path``: its first folders, and its name without suffix."""
+    parts = F.split("path", "/")
+    folders = F.slice(parts, 1, F.size(parts) - 1)
+    return (
+        F.array_join(F.slice(folders, 1, REPOSITORY_PARTS), "/").alias("repository"),
+        F.regexp_replace(F.element_at(parts, -1), r"\.sql$", "").alias("model"),
+    )
+
+
 def model_references(files: DataFrame) -> DataFrame:
     """Distinct (repository, model, reference) of SQL files; reference is NULL once for every model.
 
-    A model is a file name without its suffix. Files of one name in a repository are one model.
-    Undecodable files are models without references.
+    Files of one name in a repository are one model. Undecodable files are models without references.
     """
-    parts = F.split("path", "/")
-    folders = F.slice(parts, 1, F.size(parts) - 1)
     named = files.filter(F.col("language") == "sql").select(
-        F.array_join(F.slice(folders, 1, REPOSITORY_PARTS), "/").alias("repository"),
-        F.regexp_replace(F.element_at(parts, -1), r"\.sql$", "").alias("model"),
+        *model_name(),
         F.regexp_extract_all("content", F.lit(REFERENCE), F.lit(2)).alias("found"),
     )
     none = F.array(F.lit(None).cast("string"))
@@ -73,3 +79,27 @@ def load_model_build_order(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "model-references")
     write_model_references(scan_files(read_table(spark, root, "source_files")), out)
     return model_build_order(spark.read.parquet(out))
+
+
+def models_affected_by_change(references: DataFrame, changes: DataFrame) -> DataFrame:
+    """Models that changed or lead to a changed one, with the fewest references between them.
+
+    ``changes`` lists changed files (``changed_files``). A model whose files are all gone has no row, but
+    what refers to its name is affected. Each round writes the models it newly reached, so a cycle ends
+    the walk, and there are as many rounds as the greatest distance.
+    """
+    key = ["repository", "model"]
+    links = cut_lineage(references)
+    reached = newest = cut_lineage(changes.filter(F.col("language") == "sql").select(*model_name()).distinct().withColumn("distance", F.lit(0)))
+    distance = 0
+    while not newest.isEmpty():
+        distance += 1
+        target = newest.select("repository", F.col("model").alias("reference"))
+        newest = cut_lineage(links.join(target, ["repository", "reference"]).select(*key).distinct().join(reached, key, "left_anti").withColumn("distance", F.lit(distance)))
+        reached = reached.unionByName(newest)
+    return reached.join(links.filter(F.col("reference").isNull()), key, "left_semi")
+
+
+def load_models_affected_by_change(spark: SparkSession, root: str) -> DataFrame:
+    source_files = read_table(spark, root, "source_files")
+    return models_affected_by_change(model_references(scan_files(source_files)), changed_files(source_files))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import gross_amount
 from ledgerloom.functions.labels import INVALID, UNDEFINED
 from ledgerloom.operators.lookup import add_sentinels
-from ledgerloom.operators.versions import latest_of_copies
+from ledgerloom.operators.versions import latest_of_copies, latest_version
+from ledgerloom.session import work_folder
 from ledgerloom.sources.tables import read_table
 
 STATE_PROVINCE_DETAILS = (
@@ -57,12 +58,24 @@ def sales_orders_latest(sales_orders: DataFrame, columns: tuple[str, ...] | None
     return latest_of_copies(sales_orders, "order_id", "last_edited_when")
 
 
+def upsert_sales_orders(delivered: DataFrame, out: str, current: DataFrame | None = None) -> DataFrame:
+    """Merge delivered headers into the ``current`` header table by order_id and write it to the new folder ``out``.
+
+    The row with the latest edit wins, so a late or repeated delivery changes nothing. Without a current
+    table the delivery starts one. Returns the written table.
+    """
+    rows = delivered if current is None else current.unionByName(delivered)
+    # a new delivery may hold other values with the same edit time, so whole rows are merged
+    latest_version(rows, "order_id", "last_edited_when").write.mode("errorifexists").parquet(out)
+    return delivered.sparkSession.read.parquet(out)
+
+
 def load_order_lines_latest(spark: SparkSession, root: str) -> DataFrame:
     return order_lines_latest(read_table(spark, root, "order_lines"))
 
 
 def load_sales_orders_latest(spark: SparkSession, root: str) -> DataFrame:
-    return sales_orders_latest(read_table(spark, root, "sales_orders"))
+    return upsert_sales_orders(read_table(spark, root, "sales_orders"), work_folder(spark, "sales-orders"))
 
 
 def counted_lines(lines: DataFrame, headers: DataFrame, require_customer: bool = False, require_date: bool = False) -> DataFrame:
@@ -145,6 +158,7 @@ __all__ = [
     "order_lines_latest",
     "sales_orders_latest",
     "state_provinces",
+    "upsert_sales_orders",
 ]
 
 
