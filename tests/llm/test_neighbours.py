@@ -46,3 +46,27 @@ def test_few_or_wide_vectors_miss_nothing(spark, rows, width):
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     order = [[x for x in np.argsort(-(matrix @ matrix[q])) if x != q][:5] for q in range(min(rows, 20))]
     assert [(r.query_id, r.vec_id) for r in got] == [(q, x) for q, best in enumerate(order) for x in best]
+
+
+@pytest.mark.parametrize("width", [384, 768])
+def test_clustered_vectors_take_few_probes(spark, monkeypatch, width):
+    """Wide vectors in clusters, a third of them in one, so that its buckets are very full."""
+    monkeypatch.setattr(neighbours, "GROUP_VECTORS", 100)
+    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 10)
+    pick = np.random.default_rng(width)
+    centres = pick.normal(size=(150, width))
+    own = np.where(np.arange(3000) % 3 == 0, 0, np.arange(3000) % 150)
+    vectors = centres[own] + 0.5 * pick.normal(size=(3000, width))
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    seen = []
+    measure = neighbours.measure_reach
+    monkeypatch.setattr(neighbours, "measure_reach", lambda *a: seen.append(measure(*a)) or seen[-1])
+    got = neighbours.nearest_neighbours(rows, F.col("vec_id") % 20 == 0).collect()
+    tables, probes = seen[0][width]
+    assert tables * probes <= neighbours.padded(width) // 2  # a quarter of one table's buckets
+    vectors = vectors.astype(np.float32).astype(float)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = {(r.query_id, r.vec_id) for r in got}
+    assert len(found) == len(got) == 150 * 5
+    best = {(q, int(x)) for q in range(0, 3000, 20) for x in [x for x in np.argsort(-(vectors @ vectors[q])) if x != q][:5]}
+    assert len(found & best) >= 0.9 * len(best)
