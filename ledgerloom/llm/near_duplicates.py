@@ -35,7 +35,7 @@ UNRELATED = 0.05
 #: Trees whose nodes are compared first, so that the others can leave what these connect.
 FIRST_TREES = 4
 #: Documents of a node that are compared with each other; larger nodes branch on.
-NODE_DOCS = 500
+NODE_DOCS = 2_000
 #: Documents that one task compares with each other.
 GROUP_DOCS = 2_000
 #: Documents that all tasks of a larger group share, to join what they find.
@@ -152,7 +152,10 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def compare_sketches(rows: DataFrame, least: int) -> DataFrame:
-    """Links ``a``, ``b`` that connect all documents of a ``group`` whose sketches agree in ``least`` functions."""
+    """Links ``a``, ``b`` that connect all documents of a ``group`` whose sketches agree in ``least`` functions.
+
+    Links inside a ``component`` are known already and stay out.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
@@ -167,10 +170,11 @@ def compare_sketches(rows: DataFrame, least: int) -> DataFrame:
                         root[left[near]] = first
                         queue += left[near].tolist()
                         left = left[~near]
-            found = np.flatnonzero(root != np.arange(len(root)))
+            component = table["component"].to_numpy()
+            found = np.flatnonzero(component != component[root])
             yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[root[found]])], ["a", "b"])
 
-    return rows.select("group", "id", "sketch").repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
+    return rows.select("group", "id", "component", "sketch").repartition("group").sortWithinPartitions("group").mapInArrow(run, "a long, b long")
 
 
 def find_candidates(sets: DataFrame, percent: int) -> DataFrame:
@@ -190,13 +194,14 @@ def find_candidates(sets: DataFrame, percent: int) -> DataFrame:
         else:
             nodes = branch(large.join(named, "id"), percent)
         mixed = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = cut_lineage(nodes.join(mixed.select("node", "n"), "node").select("node", "id", "n"))
+        rows = cut_lineage(nodes.join(mixed.select("node", "n"), "node").select("node", "id", "component", "n"))
         parts = F.ceil(F.col("n") / NODE_DOCS)
         guide = (parts > 1) & (F.pmod(F.xxhash64("id", F.lit(turn), F.lit(1)), F.col("n")) < GUIDES)
         part = F.explode(F.when(guide, F.sequence(F.lit(1).cast("long"), parts)).otherwise(F.array(F.pmod(F.xxhash64("id", F.lit(turn)), parts) + 1)))
-        groups = rows.select("node", "id", part.alias("part")).select(F.xxhash64("node", "part").alias("group"), "id")
-        links = compare_sketches(groups.join(sets, "id"), least_agreement(percent))
-        known = components(links.unionByName(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+        groups = rows.select("node", "id", "component", part.alias("part")).select(F.xxhash64("node", "part").alias("group"), "id", "component")
+        links = cut_lineage(compare_sketches(groups.join(sets, "id"), least_agreement(percent)))
+        if not links.isEmpty():
+            known = components(links.unionByName(known.select(F.col("id").alias("a"), F.col("component").alias("b"))))
         large, turn = rows.where(F.col("n") > NODE_DOCS).select("node", "id"), turn + 1
         if turn > 1 and large.isEmpty():
             return known

@@ -42,6 +42,7 @@ def test_components_of_all_documents(spark, sf):
 def test_large_groups_chains_and_odd_rows(spark, monkeypatch, limit):
     """Groups beyond the limit are dealt over several tasks and lose no link."""
     monkeypatch.setattr(near_duplicates, "GROUP_DOCS", limit)
+    monkeypatch.setattr(near_duplicates, "NODE_DOCS", 3 * limit)
     pick = random.Random(limit)
     base = [str(pick.random()) for _ in range(60)]
     texts: dict = {1000: None, 1001: "", 1002: " \n", 1003: "one", 1004: "ONE", 1005: "one two"}
