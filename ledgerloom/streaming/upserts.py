@@ -12,10 +12,11 @@ fold and the batches behind it, so what a batch reads follows the size of the ta
 history. ``compact`` writes the merged table as plain Parquet to a new folder when readers want
 no merge.
 
-Aggregates whose inputs can be replaced (daily and customer-month sales) are kept as a second
-log of recomputed groups: each batch finds the groups its lines touch (their new and their
-previous order) and recomputes only those groups from the merged lines. A group that lost all
-its lines is written as a tombstone and dropped on read.
+Aggregates whose inputs can be replaced (daily and customer-month sales) are kept as two more
+logs. Each batch writes what it changes in the totals of every order: new line versions are added
+and those they replace are taken off. From the order totals it recomputes only the groups that
+these orders touch, so the lines themselves are read once. A group that lost all its lines is
+written as a tombstone and dropped on read.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import GROSS_TYPE
@@ -39,13 +40,18 @@ from ledgerloom.sources.schemas import RAW_TABLES
 from ledgerloom.sources.tables import read_table, table_path, write_partitioned
 
 LOG = "log"
+ORDERS = "orders"
 GROUPS = "groups"
 FOLDED = "folded"
 CHECKPOINT = "_checkpoint"
 
-#: Input files of one batch. More files mean fewer batches, each with more memory and later results.
+#: Input files of one batch at least. More files mean fewer batches, each with later results.
 FILES_PER_BATCH = 16
 
+#: Batches of one run over a whole table at most. A batch looks up its keys in the current table, so
+#: batches of a fixed size would make the work of a run grow with the square of the table.
+RUN_BATCHES = 4
+
 #: Batches after which a log is folded.
 FOLD_EVERY = 16
 
@@ -61,12 +67,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Table ``name`` under ``root`` as a file stream with its declared schema, oldest files first.
 
     A table stored as a folder streams its files; a table stored as one file streams the
-    folder ``root`` restricted to that file's name.
+    folder ``root`` restricted to that file's name. By default batches have ``FILES_PER_BATCH``
+    files, or more where the table would take over ``RUN_BATCHES`` batches.
     """
+    if files_per_batch is None:
+        files_per_batch = max(FILES_PER_BATCH, -(-len(read_table(spark, root, name).inputFiles()) // RUN_BATCHES))
     reader = spark.readStream.schema(RAW_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
     path = table_path(root, name)
     if _is_dir(spark, path):
@@ -92,12 +101,17 @@ def read_log(spark: SparkSession, out: str, part: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(path).drop("attempt")
 
 
-def _folds(spark: SparkSession, out: str) -> dict[int, str]:
-    """Complete folds of a log: the last batch that each holds, and its folder."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{FOLDED}/*/*/_SUCCESS")
+def _finished(spark: SparkSession, out: str, part: str) -> dict[int, str]:
+    """One finished attempt for each batch of a part: the batch and the attempt's folder."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(f"{out.rstrip('/')}/{part}/*/*/_SUCCESS")
     found = p.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(p) or []
     folders = [f.getPath().getParent() for f in found]
-    return {int(f.getParent().getName().removeprefix("upto=")): f.toString() for f in folders}
+    return {int(f.getParent().getName().rpartition("=")[2]): f.toString() for f in folders}
+
+
+def _folds(spark: SparkSession, out: str) -> dict[int, str]:
+    """Complete folds of a log: the last batch that each holds, and its folder."""
+    return _finished(spark, out, FOLDED)
 
 
 def read_changes(spark: SparkSession, out: str, columns: Sequence[str], upto: int | None = None) -> DataFrame | None:
@@ -163,7 +177,7 @@ def current_lines(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def upsert_order_lines(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Stream ``order_lines`` into an upsert log at ``out`` and return the current lines."""
 
@@ -182,46 +196,69 @@ def load_stream_order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
 # --- aggregates over replaceable lines -------------------------------------------------------
 
 
+SALES_COLUMNS = ("order_line_id", "order_id", "gross", "last_edited_when")
+
+
+def _order_changes(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What new line versions change in the totals of each order: lines, lines with a gross, and gross.
+
+    ``earlier`` holds the versions that came before. A line counts on the order of its latest version.
+    """
+    versions = new.withColumn("known", F.lit(False))
+    if earlier is not None:
+        known = earlier.join(new.select("order_line_id"), "order_line_id", "left_semi")
+        versions = versions.unionByName(known.withColumn("known", F.lit(True)))
+    line = F.struct("last_edited_when", "order_id", "gross")
+    latest = versions.groupBy("order_line_id").agg(F.max(line).alias("now"), F.max(F.when(F.col("known"), line)).alias("before"))
+    added = F.struct("now.order_id", F.lit(1).alias("lines"), F.col("now.gross").alias("gross"))
+    removed = F.struct("before.order_id", F.lit(-1).alias("lines"), (-F.col("before.gross")).cast(GROSS_TYPE).alias("gross"))
+    moves = latest.filter(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(F.array(added, removed)))
+    return moves.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(*_totals(F.when(F.col("gross").isNotNull(), F.col("lines"))))
+
+
+def _totals(priced: Column) -> list[Column]:
+    """Sums of ``lines``, of ``priced`` (the lines with a gross) and of ``gross``."""
+    none = F.lit(0)
+    return [
+        F.sum("lines").alias("lines"),
+        F.coalesce(F.sum(priced), none).alias("priced"),
+        F.coalesce(F.sum("gross"), none).cast(GROSS_TYPE).alias("gross"),
+    ]
+
+
 def _group_log_stream(
     spark: SparkSession,
     root: str,
     out: str,
     keys: Sequence[str],
     group_of: Callable[[DataFrame], DataFrame],
-    aggregate: Callable[[DataFrame], DataFrame],
-    files_per_batch: int,
+    measures: Sequence[Column],
+    files_per_batch: int | None,
     fold_every: int,
 ) -> None:
     """Maintain per-group aggregates of the current lines as a log of recomputed groups.
 
-    ``group_of(lines)`` maps lines (order_id, ...) to rows carrying ``keys``; ``aggregate``
-    turns such rows into one row per group.
+    ``group_of(headers)`` gives the ``keys`` and the order_id of every order that counts; ``measures``
+    aggregate a group's orders, each with its ``lines`` and ``gross``.
     """
     # merged once per run, not once per batch
-    headers = cut_lineage(sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date")))
+    headers = cut_lineage(group_of(sales_orders_latest(read_table(spark, root, "sales_orders"), ("customer_id", "order_date"))))
+    gross = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = cut_lineage(latest_version(batch, "order_line_id", "last_edited_when"))
-        ids = new.select("order_line_id")
-        earlier = read_changes(spark, out, LINE_COLUMNS, batch_id - 1)
-        write_batch(new, out, LOG, batch_id)
-        touched_lines = new.select("order_line_id", "order_id")
-        if earlier is not None:
-            # Only earlier versions of this batch's lines are merged, not the whole log.
-            old = merged(earlier.join(ids, "order_line_id", "left_semi"), "order_line_id", "last_edited_when", LINE_COLUMNS)
-            touched_lines = touched_lines.unionByName(old.select("order_line_id", "order_id"))
-        touched = group_of(touched_lines.join(headers, "order_id")).select(*keys).distinct()
-        # Lines that ever sat on an order of a touched group; only they are merged again.
-        orders = group_of(headers).join(touched, [*keys], "left_semi")
-        log = read_changes(spark, out, LINE_COLUMNS, batch_id)
-        candidates = log.join(orders.select("order_id").distinct(), "order_id", "left_semi").select("order_line_id").distinct()
-        now = merged(log.join(candidates, "order_line_id", "left_semi"), "order_line_id", "last_edited_when", LINE_COLUMNS)
-        rows = group_of(now.join(headers, "order_id"))
-        fresh = aggregate(rows.join(touched, [*keys], "left_semi"))
-        tomb = touched.join(fresh.select(*keys), [*keys], "left_anti")
-        out_rows = fresh.withColumn("_deleted", F.lit(False)).unionByName(tomb.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-        write_batch(out_rows, out, GROUPS, batch_id)
-        fold(spark, out, "order_line_id", "last_edited_when", LINE_COLUMNS, batch_id, fold_every)
+        earlier = read_changes(spark, out, SALES_COLUMNS, batch_id - 1)
+        lines = batch.select("order_line_id", "order_id", gross, "last_edited_when")
+        write_batch(latest_version(lines, "order_line_id", "last_edited_when"), out, LOG, batch_id)
+        new = spark.read.parquet(_finished(spark, out, LOG)[batch_id])
+        write_batch(_order_changes(new, earlier), out, ORDERS, batch_id)
+        # a replayed batch has several attempts with the same changes, of which one counts
+        changes = {n: folder for n, folder in _finished(spark, out, ORDERS).items() if n <= batch_id}
+        touched = cut_lineage(headers.join(spark.read.parquet(changes[batch_id]), "order_id", "left_semi").select(*keys).distinct())
+        orders = spark.read.parquet(*changes.values()).join(headers.join(touched, [*keys], "left_semi"), "order_id")
+        orders = orders.groupBy("order_id", *keys).agg(*_totals(F.col("priced"))).filter(F.col("lines") > 0)
+        fresh = orders.withColumn("gross", F.when(F.col("priced") > 0, F.col("gross"))).groupBy(*keys).agg(*measures, F.lit(False).alias("_deleted"))
+        write_batch(touched.join(fresh, [*keys], "left").fillna(True, ["_deleted"]), out, GROUPS, batch_id)
+        fold(spark, out, "order_line_id", "last_edited_when", SALES_COLUMNS, batch_id, fold_every)
 
     run_stream(stream_table(spark, root, "order_lines", files_per_batch), handle, out)
 
@@ -234,43 +271,30 @@ def current_groups(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFr
     return latest.filter(~F.col("_deleted")).drop("_deleted", "batch_id")
 
 
-def _daily_rows(lines: DataFrame) -> DataFrame:
-    cols = ["order_date", "order_id"]
-    if "quantity" in lines.columns:
-        cols.append((F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross"))
-    return lines.filter(F.col("order_date").isNotNull()).select(*cols)
-
-
-def _daily_aggregate(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("gross").cast(GROSS_TYPE).alias("gross_amount"))
+def _by_day(headers: DataFrame) -> DataFrame:
+    return headers.filter(F.col("order_date").isNotNull()).select("order_date", "order_id")
 
 
 def daily_sales_stream(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Daily lines and gross by order date, maintained from the order line stream."""
-    _group_log_stream(spark, root, out, ["order_date"], _daily_rows, _daily_aggregate, files_per_batch, fold_every)
+    measures = [F.sum("lines").alias("lines"), F.sum("gross").cast(GROSS_TYPE).alias("gross_amount")]
+    _group_log_stream(spark, root, out, ["order_date"], _by_day, measures, files_per_batch, fold_every)
     return current_groups(spark, out, ["order_date"]).select("order_date", "lines", "gross_amount")
 
 
-def _customer_month_rows(lines: DataFrame) -> DataFrame:
-    base = lines.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    cols = ["customer_id", month_start(F.col("order_date")).alias("month"), "order_id"]
-    if "quantity" in lines.columns:
-        cols.append((F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast(GROSS_TYPE).alias("gross"))
-    return base.select(*cols)
-
-
-def _customer_month_aggregate(rows: DataFrame) -> DataFrame:
-    per_order = rows.groupBy("customer_id", "month", "order_id").agg(F.sum("gross").alias("_g"))
-    return per_order.groupBy("customer_id", "month").agg(F.sum("_g").cast(GROSS_TYPE).alias("gross_amount"), F.count(F.lit(1)).alias("orders"))
+def _by_customer_month(headers: DataFrame) -> DataFrame:
+    base = headers.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    return base.select("customer_id", month_start(F.col("order_date")).alias("month"), "order_id")
 
 
 def customer_month_totals_stream(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """Customer-month gross and distinct orders, maintained from the order line stream."""
-    _group_log_stream(spark, root, out, ["customer_id", "month"], _customer_month_rows, _customer_month_aggregate, files_per_batch, fold_every)
+    measures = [F.sum("gross").cast(GROSS_TYPE).alias("gross_amount"), F.count("*").alias("orders")]
+    _group_log_stream(spark, root, out, ["customer_id", "month"], _by_customer_month, measures, files_per_batch, fold_every)
     return current_groups(spark, out, ["customer_id", "month"]).select("customer_id", "month", "gross_amount", "orders")
 
 
@@ -278,7 +302,7 @@ def customer_month_totals_stream(
 
 
 def fact_stream(
-    spark: SparkSession, root: str, out: str, files_per_batch: int = FILES_PER_BATCH, fold_every: int = FOLD_EVERY
+    spark: SparkSession, root: str, out: str, files_per_batch: int | None = None, fold_every: int = FOLD_EVERY
 ) -> DataFrame:
     """The point-in-time order-line fact upserted by line from the order line stream.
 

@@ -96,3 +96,13 @@ def test_many_batches_with_folds_equal_batch(spark, sf):
     months = U.customer_month_totals_stream(spark, root, work_folder(spark, "test-many-months"), files_per_batch=1, fold_every=2)
     cols = ["customer_id", "month", "gross_amount", "orders"]
     assert spark_rows(months, cols) == spark_rows(A.load_customer_monthly_spend(spark, sf), cols)
+
+
+def test_batches_of_a_run_do_not_grow_with_the_table(spark, sf):
+    root = work_folder(spark, "test-batches")
+    lines = spark.read.schema(ORDER_LINES).parquet(f"{sf}/order_lines.parquet").limit(200)
+    lines.repartition(5 * U.FILES_PER_BATCH, "order_line_id").write.parquet(f"{root}/order_lines.parquet")
+    out = work_folder(spark, "test-batches-out")
+    cols = list(U.LINE_COLUMNS)
+    assert spark_rows(U.upsert_order_lines(spark, root, out), cols) == spark_rows(S.load_order_lines_latest(spark, root), cols)
+    assert U.read_log(spark, out, U.LOG).select("batch_id").distinct().count() <= U.RUN_BATCHES
