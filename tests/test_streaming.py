@@ -106,3 +106,22 @@ def test_batches_of_a_run_do_not_grow_with_the_table(spark, sf):
     cols = list(U.LINE_COLUMNS)
     assert spark_rows(U.upsert_order_lines(spark, root, out), cols) == spark_rows(S.load_order_lines_latest(spark, root), cols)
     assert U.read_log(spark, out, U.LOG).select("batch_id").distinct().count() <= U.RUN_BATCHES
+
+
+def test_replaced_lines_move_between_orders_and_empty_groups_vanish(spark):
+    # Made-up sales for the test: a later version moves line 1 to another customer's order on another day.
+    root, out = work_folder(spark, "test-moved"), work_folder(spark, "test-moved-out")
+    t0, day = dt.datetime(2016, 1, 1), dt.date(2016, 1, 1)
+    headers = [(order, customer, day + dt.timedelta(days=order), t0) for order, customer in ((1, 7), (2, 8))]
+    spark.createDataFrame(headers, "order_id long, customer_id long, order_date date, last_edited_when timestamp").write.parquet(f"{root}/sales_orders.parquet")
+
+    def run(line, order, quantity, price, days):
+        row = (line, order, 5, 1, "item", quantity, price, decimal.Decimal("15.000"), None, t0 + dt.timedelta(days=days))
+        spark.createDataFrame([row], ORDER_LINES).coalesce(1).write.mode("append").parquet(f"{root}/order_lines.parquet")
+        return {tuple(r) for r in U.customer_month_totals_stream(spark, root, out).collect()}
+
+    month, price = dt.date(2016, 1, 1), decimal.Decimal("2.00")
+    assert run(1, 1, 3, price, 0) == {(7, month, decimal.Decimal("6.00"), 1)}
+    assert run(1, 2, 4, price, 1) == {(8, month, decimal.Decimal("8.00"), 1)}
+    assert run(1, 1, 9, price, 0) == {(8, month, decimal.Decimal("8.00"), 1)}
+    assert run(1, 2, 4, None, 2) == {(8, month, None, 1)}
