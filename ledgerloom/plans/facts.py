@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,13 +65,12 @@ POINT_IN_TIME_COLUMNS = (
 )
 
 
-def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Latest lines with amounts, left-joined to their latest header.
+def _lines_with_headers(lines: DataFrame, headers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Latest lines with their own columns in ``carry``, left-joined to their latest header.
 
     ``headers`` may already carry a ``customer_key`` column (one or more rows per order); it
     then travels with the header to every line of the order.
     """
-    q, p, r = F.col("quantity"), F.col("unit_price"), F.col("tax_rate")
     l = lines.select(
         F.col("order_line_id").alias("sales_order_line_key"),
         F.col("order_id").alias("_l_order_id"),
@@ -81,10 +81,8 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         "tax_rate",
-        gross_amount(q, p).alias("gross_amount"),
-        tax_amount(q, p, r).alias("tax_amount"),
-        net_amount(q, p, r).alias("net_amount"),
         utc_date(F.col("picking_completed_when")).alias("picking_completed_when"),
+        *carry,
     )
     h = headers.select(
         F.col("order_id").alias("_h_order_id"),
@@ -104,7 +102,9 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return l.join(h, F.col("_l_order_id") == F.col("_h_order_id"), "left").drop("_l_order_id")
 
 
-def _fact_select(df: DataFrame) -> DataFrame:
+def _fact_select(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns. The amounts are computed here, behind the join, whose shuffle they would widen."""
+    q, p, r = F.col("quantity"), F.col("unit_price"), F.col("tax_rate")
     minus_one = F.lit(-1).cast("bigint")
     has_header = F.col("_h_order_id").isNotNull()
     label = F.when(has_header, F.col("_h_backorder_label")).otherwise(F.lit(INVALID))
@@ -123,13 +123,14 @@ def _fact_select(df: DataFrame) -> DataFrame:
         "quantity",
         "unit_price",
         "tax_rate",
-        "gross_amount",
-        "tax_amount",
-        "net_amount",
+        gross_amount(q, p).alias("gross_amount"),
+        tax_amount(q, p, r).alias("tax_amount"),
+        net_amount(q, p, r).alias("net_amount"),
         "order_date",
         "expected_delivery_date",
         "picking_completed_when",
         "order_picking_completed_when",
+        *carry,
     )
 
 
@@ -146,6 +147,20 @@ def fact_sales_order_line(lines_latest: DataFrame, headers_latest: DataFrame, ve
     return _fact_select(_lines_with_headers(lines_latest, h))
 
 
+def fact_by_month(lines_latest: DataFrame, headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """``fact_sales_order_line`` with its ``order_month``, dealt out by month for a partitioned write.
+
+    Lines are dealt out before they repeat for every version of their customer and get their
+    amounts, so that the shuffle carries each line once.
+    """
+    v = versions.filter(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("_v_customer_id"))
+    v = v.agg(F.collect_list(F.struct("customer_key")).alias("customer_key"))
+    h = headers_latest.join(v, F.col("customer_id") == F.col("_v_customer_id"), "left").drop("_v_customer_id")
+    rows = _lines_with_headers(lines_latest, h).withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+    repeated = rows.withColumn("_version", F.explode_outer("customer_key")).withColumn("customer_key", F.col("_version.customer_key"))
+    return _fact_select(repeated, ["order_month"])
+
+
 def order_customer_versions(headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
     """(order_id, customer_key): the version of the order's customer valid on its order date.
 
@@ -172,6 +187,16 @@ def order_customer_versions(headers_latest: DataFrame, versions: DataFrame) -> D
     return best.select("order_id", F.col("_best.customer_key").alias("customer_key"))
 
 
+def point_in_time_headers(headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """Headers with the ``customer_key`` valid on their order date, NULL where there is none."""
+    return headers_latest.join(order_customer_versions(headers_latest, versions), "order_id", "left")
+
+
+def point_in_time_fact(lines_latest: DataFrame, headers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The fact of ``fact_sales_order_line_point_in_time`` from ``point_in_time_headers``, and the lines' columns in ``carry``."""
+    return _fact_select(_lines_with_headers(lines_latest, headers, carry), carry)
+
+
 def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest: DataFrame, versions: DataFrame) -> DataFrame:
     """Order-line fact with the customer version valid on the order date: one row per line.
 
@@ -179,8 +204,7 @@ def fact_sales_order_line_point_in_time(lines_latest: DataFrame, headers_latest:
     headers, so lines join exactly one header row each. Lines with no match, no header or no
     order date get customer key -1.
     """
-    h = headers_latest.join(order_customer_versions(headers_latest, versions), "order_id", "left")
-    return _fact_select(_lines_with_headers(lines_latest, h))
+    return point_in_time_fact(lines_latest, point_in_time_headers(headers_latest, versions))
 
 
 def load_fact_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -43,6 +43,7 @@ LOG = "log"
 ORDERS = "orders"
 GROUPS = "groups"
 FOLDED = "folded"
+HEADERS = "headers"
 CHECKPOINT = "_checkpoint"
 
 #: Input files of one batch at least. More files mean fewer batches, each with later results.
@@ -312,13 +313,13 @@ def fact_stream(
     """
     _, headers, versions = FA.load_fact_inputs(spark, root)
     columns = [*FA.POINT_IN_TIME_COLUMNS, "last_edited_when"]
-    headers, versions = cut_lineage(headers), cut_lineage(versions)  # merged once per run, not once per batch
+    # merged and given their customer version once per run, not once per batch; a batch reads few of the columns
+    current = f"{out.rstrip('/')}/{HEADERS}/{uuid.uuid4().hex}"
+    FA.point_in_time_headers(headers, versions).write.mode("errorifexists").parquet(current)
+    headers = spark.read.parquet(current)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = latest_version(batch, "order_line_id", "last_edited_when")
-        rows = FA.fact_sales_order_line_point_in_time(new, headers, versions).join(
-            new.select(F.col("order_line_id").alias("sales_order_line_key"), "last_edited_when"), "sales_order_line_key"
-        )
+        rows = FA.point_in_time_fact(S.order_lines_latest(batch), headers, ["last_edited_when"])
         write_batch(rows.select(*columns), out, LOG, batch_id)
         fold(spark, out, "sales_order_line_key", "last_edited_when", columns, batch_id, fold_every)
 
