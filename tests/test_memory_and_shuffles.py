@@ -21,3 +21,12 @@ def test_point_in_time_stream_shuffles_no_texts_of_lines(spark, sf):
     lines, headers, versions = FA.load_fact_inputs(spark, sf)
     fact = FA.point_in_time_fact(lines, FA.point_in_time_headers(headers, versions), ["last_edited_when"])
     assert "description" not in _plan(fact.select(*FA.POINT_IN_TIME_COLUMNS, "last_edited_when"))
+
+
+def test_fact_by_month_equals_the_fact(spark, sf):
+    inputs = FA.load_fact_inputs(spark, sf)
+    by_month = FA.fact_by_month(*inputs)
+    cols = list(FA.FACT_COLUMNS)
+    assert spark_rows(by_month, cols) == spark_rows(FA.fact_sales_order_line(*inputs), cols)
+    dealt = next(line for line in _plan(by_month).splitlines() if "REBALANCE" in line)
+    assert "gross_amount" not in dealt
