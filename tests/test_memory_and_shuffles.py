@@ -8,6 +8,7 @@ import io
 from conftest import spark_rows
 
 from ledgerloom.plans import facts as FA
+from ledgerloom.plans import reports as R
 
 
 def _plan(df) -> str:
@@ -30,3 +31,10 @@ def test_fact_by_month_equals_the_fact(spark, sf):
     assert spark_rows(by_month, cols) == spark_rows(FA.fact_sales_order_line(*inputs), cols)
     dealt = next(line for line in _plan(by_month).splitlines() if "REBALANCE" in line)
     assert "gross_amount" not in dealt
+
+
+def test_reconciliation_keeps_no_texts_of_the_fact(spark, sf, monkeypatch):
+    kept, cut = [], R.cut_lineage
+    monkeypatch.setattr(R, "cut_lineage", lambda df: kept.append(df.columns) or cut(df))
+    assert R.load_warehouse_reconciliation(spark, sf).count() == 4
+    assert kept and "description" not in kept[0]
