@@ -5,8 +5,10 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pyarrow as pa
 from conftest import spark_rows
 
+from ledgerloom.plans import checks as K
 from ledgerloom.plans import facts as FA
 from ledgerloom.plans import reports as R
 
@@ -38,3 +40,16 @@ def test_reconciliation_keeps_no_texts_of_the_fact(spark, sf, monkeypatch):
     monkeypatch.setattr(R, "cut_lineage", lambda df: kept.append(df.columns) or cut(df))
     assert R.load_warehouse_reconciliation(spark, sf).count() == 4
     assert kept and "description" not in kept[0]
+
+
+def test_payloads_are_parsed_a_few_at_a_time():
+    seen = []
+
+    def read(texts):
+        seen.append(len(texts))
+        return texts
+
+    texts = pa.array([str(i) for i in range(3 * K.PARSED_ROWS + 1)])
+    assert K._in_slices(texts, read, pa.string()).equals(texts)
+    assert seen == [K.PARSED_ROWS] * 3 + [1]
+    assert K._in_slices(texts[:0], read, pa.string()).equals(texts[:0])
