@@ -10,6 +10,7 @@ from conftest import spark_rows
 
 from ledgerloom.plans import checks as K
 from ledgerloom.plans import facts as FA
+from ledgerloom.plans import fixes as X
 from ledgerloom.plans import reports as R
 
 
@@ -53,3 +54,7 @@ def test_payloads_are_parsed_a_few_at_a_time():
     assert K._in_slices(texts, read, pa.string()).equals(texts)
     assert seen == [K.PARSED_ROWS] * 3 + [1]
     assert K._in_slices(texts[:0], read, pa.string()).equals(texts[:0])
+
+
+def test_audit_results_send_no_texts_through_the_driver(spark, sf):
+    assert "Broadcast" not in _plan(X.audit_results(*X._inputs(spark, sf)))
