@@ -84,14 +84,16 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(root)
 
 
-def write_batch(df: DataFrame, out: str, part: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to a new attempt folder of its batch.
+def write_batch(df: DataFrame, out: str, part: str, batch_id: int) -> str:
+    """Write one micro-batch's rows to a new attempt folder of its batch and return the folder.
 
     A batch replayed after a stop writes a second attempt with the same rows; the merge on
     read keeps one of identical rows, so a replay neither doubles nor loses anything, and no
     folder is ever deleted.
     """
-    df.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+    folder = f"{out.rstrip('/')}/{part}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
 
 
 def read_log(spark: SparkSession, out: str, part: str) -> DataFrame | None:
@@ -200,20 +202,29 @@ def load_stream_order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
 SALES_COLUMNS = ("order_line_id", "order_id", "gross", "last_edited_when")
 
 
-def _order_changes(new: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """What new line versions change in the totals of each order: lines, lines with a gross, and gross.
+def _line_changes(lines: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Lines that have a new latest version in a batch, each with the version ``before`` that it replaces.
 
-    ``earlier`` holds the versions that came before. A line counts on the order of its latest version.
+    ``earlier`` holds the versions that came before. The versions in the batch and those that they may
+    replace meet in one merge, so that a batch is shuffled as rows only once.
     """
-    versions = new.withColumn("known", F.lit(False))
+    versions = lines.withColumn("known", F.lit(False))
     if earlier is not None:
-        known = earlier.join(new.select("order_line_id"), "order_line_id", "left_semi")
+        known = earlier.join(lines.select("order_line_id"), "order_line_id", "left_semi")
         versions = versions.unionByName(known.withColumn("known", F.lit(True)))
     line = F.struct("last_edited_when", "order_id", "gross")
     latest = versions.groupBy("order_line_id").agg(F.max(line).alias("now"), F.max(F.when(F.col("known"), line)).alias("before"))
-    added = F.struct("now.order_id", F.lit(1).alias("lines"), F.col("now.gross").alias("gross"))
+    return latest.filter(~F.col("now").eqNullSafe(F.col("before"))).select("order_line_id", "now.*", "before")
+
+
+def _order_changes(lines: DataFrame) -> DataFrame:
+    """What ``_line_changes`` change in the totals of each order: lines, lines with a gross, and gross.
+
+    A line counts on the order of its latest version.
+    """
+    added = F.struct("order_id", F.lit(1).alias("lines"), "gross")
     removed = F.struct("before.order_id", F.lit(-1).alias("lines"), (-F.col("before.gross")).cast(GROSS_TYPE).alias("gross"))
-    moves = latest.filter(~F.col("now").eqNullSafe(F.col("before"))).select(F.inline(F.array(added, removed)))
+    moves = lines.select(F.inline(F.array(added, removed)))
     return moves.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(*_totals(F.when(F.col("gross").isNotNull(), F.col("lines"))))
 
 
@@ -249,9 +260,8 @@ def _group_log_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = read_changes(spark, out, SALES_COLUMNS, batch_id - 1)
         lines = batch.select("order_line_id", "order_id", gross, "last_edited_when")
-        write_batch(latest_version(lines, "order_line_id", "last_edited_when"), out, LOG, batch_id)
-        new = spark.read.parquet(_finished(spark, out, LOG)[batch_id])
-        write_batch(_order_changes(new, earlier), out, ORDERS, batch_id)
+        new = spark.read.parquet(write_batch(_line_changes(lines, earlier), out, LOG, batch_id))
+        write_batch(_order_changes(new), out, ORDERS, batch_id)
         # a replayed batch has several attempts with the same changes, of which one counts
         changes = {n: folder for n, folder in _finished(spark, out, ORDERS).items() if n <= batch_id}
         touched = cut_lineage(headers.join(spark.read.parquet(changes[batch_id]), "order_id", "left_semi").select(*keys).distinct())

@@ -125,3 +125,16 @@ def test_replaced_lines_move_between_orders_and_empty_groups_vanish(spark):
     assert run(1, 2, 4, price, 1) == {(8, month, decimal.Decimal("8.00"), 1)}
     assert run(1, 1, 9, price, 0) == {(8, month, decimal.Decimal("8.00"), 1)}
     assert run(1, 2, 4, None, 2) == {(8, month, None, 1)}
+
+
+def test_batch_logs_only_lines_that_it_changes_with_what_they_replace(spark):
+    # Made-up sales for the test: line 1 is corrected once, then its old version is delivered again.
+    root, out = work_folder(spark, "test-changed"), work_folder(spark, "test-changed-out")
+    t0 = dt.datetime(2016, 1, 1)
+    spark.createDataFrame([(1, 7, t0.date(), t0)], "order_id long, customer_id long, order_date date, last_edited_when timestamp").write.parquet(f"{root}/sales_orders.parquet")
+    for quantity, days in ((3, 0), (4, 1), (3, 0)):
+        row = (1, 1, 5, 1, "item", quantity, decimal.Decimal("2.00"), decimal.Decimal("15.000"), None, t0 + dt.timedelta(days=days))
+        spark.createDataFrame([row], ORDER_LINES).coalesce(1).write.mode("append").parquet(f"{root}/order_lines.parquet")
+        U.customer_month_totals_stream(spark, root, out)
+    log = U.read_log(spark, out, U.LOG).select("batch_id", "gross", "before.gross").collect()
+    assert sorted(map(tuple, log)) == [(0, decimal.Decimal("6.00"), None), (1, decimal.Decimal("8.00"), decimal.Decimal("6.00"))]
