@@ -58,3 +58,14 @@ def test_payloads_are_parsed_a_few_at_a_time():
 
 def test_audit_results_send_no_texts_through_the_driver(spark, sf):
     assert "Broadcast" not in _plan(X.audit_results(*X._inputs(spark, sf)))
+
+
+def test_changed_facts_are_compared_order_by_order(spark):
+    # Made-up facts: a line repeated for two customer versions, one that changes, two without an order.
+    schema = "sales_order_line_key long, sales_order_key long, description string"
+    old = spark.createDataFrame([(1, 5, "a"), (1, 5, "a"), (2, 5, "b"), (3, 0, None), (4, 0, "d")], schema)
+    new = spark.createDataFrame([(1, 5, "a"), (2, 5, "c"), (3, 0, None), (4, 0, None)], schema)
+    changed = R.changed_rows(old, new)
+    shuffles = [line for line in _plan(changed).splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "description" not in shuffles[0]
+    assert {tuple(r) for r in changed.collect()} == {(1, 5, "a", -1), (2, 5, "b", -1), (2, 5, "c", 1), (4, 0, "d", -1), (4, 0, None, 1)}
