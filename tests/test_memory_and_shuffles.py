@@ -8,10 +8,13 @@ import io
 import pyarrow as pa
 from conftest import spark_rows
 
+from ledgerloom.operators.versions import latest_whole_rows
 from ledgerloom.plans import checks as K
 from ledgerloom.plans import facts as FA
 from ledgerloom.plans import fixes as X
 from ledgerloom.plans import reports as R
+from ledgerloom.plans.staging import order_lines_latest
+from ledgerloom.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -60,6 +63,13 @@ def test_audit_results_send_no_texts_through_the_driver(spark, sf):
     assert "Broadcast" not in _plan(X.audit_results(*X._inputs(spark, sf)))
 
 
+def test_whole_rows_are_merged_with_one_version(spark, sf):
+    lines = read_table(spark, sf, "order_lines")
+    whole = latest_whole_rows(lines, "order_line_id", "last_edited_when")
+    assert spark_rows(whole, lines.columns) == spark_rows(order_lines_latest(lines), lines.columns)
+    assert "max_by" not in _plan(whole)
+
+
 def test_changed_facts_are_compared_order_by_order(spark):
     # Made-up facts: a line repeated for two customer versions, one that changes, two without an order.
     schema = "sales_order_line_key long, sales_order_key long, description string"
