segment_summary_by_month: deal rows out once for their monthly ranks

Symptom: The monthly customer snapshot behind segment_summary_by_month shuffles five times the size of its input, and nearly half of that only ranks the customers of each month.
Evidence: For four ranks a row, with_percent_ranks shuffled all distinct values four times and all rows twice. It also computed the gap-free months again for each of its reads.
Fix: Values are grouped into spans at their quantiles, and only spans are counted and ranked. Rows meet once by span for their place inside it and once by key. Frequent values are spans of their own and are not dealt out. The gap-free months are written once before they are ranked.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 850 -> 570 s, shuffle 5.18 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 437 MB; at 6 GB of input CPU 3889 -> 2170 s, shuffle 29.56 -> 22.78 GB, spill 1.63 -> 0.00 GB, read 2.86 -> 2.86 GB, longest task 74 -> 11 s, peak JVM execution memory of a task 1183 -> 638 MB; with hot keys, at 1 GB of input CPU 741 -> 619 s, shuffle 4.92 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 575 -> 575 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LIMIT_BYTES = 64 * 1024 * 1024
+DEFAULT_LIMIT_ROWS = 500_000
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
@@ -28,3 +29,12 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = DEFAULT_LIMIT_BYTES) ->
     if size is not None and size <= limit_bytes:
         return F.broadcast(df)
     return df
+
+
+def broadcast_if_few(df: DataFrame, limit_rows: int = DEFAULT_LIMIT_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df``, a table of narrow rows, only when it has at most ``limit_rows``.
+
+    Runs one job that counts them. For small results of joins and aggregations over large tables,
+    whose size Catalyst overestimates.
+    """
+    return F.broadcast(df) if df.limit(limit_rows + 1).count() <= limit_rows else df

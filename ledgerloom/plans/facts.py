@@ -261,7 +261,7 @@ def dim_customer_attribute(fact: DataFrame, report_month: dt.date = REPORT_MONTH
         F.count("_lm_order").alias("lastmonth_sales_order_quantity"),
         F.sum("_lm_qty").cast("bigint").alias("lastmonth_item_quantity"),
     )
-    # One row per customer key, read three times by the ranking: materialise it once so the
+    # One row per customer key, read several times by the ranking: materialise it once so the
     # fact is computed once.
     agg = cut_lineage(agg)
     ranked = with_percent_ranks(
@@ -326,11 +326,11 @@ def fact_customer_snapshot_by_month(fact: DataFrame, calendar: DataFrame, attrib
     months come from windows per customer key (at most one row per calendar month each, so no
     key can overload a task); the four monthly percent ranks use the count-based ranking, so a
     month with many customers is spread over many tasks. Segments: High if 0.8 <= p <= 1,
-    Medium if 0.5 <= p <= 0.8, else Low; NULL measures rank lowest. Runs one job that writes
-    the customer-month sales to the checkpoint folder, so the fact is computed once.
+    Medium if 0.5 <= p <= 0.8, else Low; NULL measures rank lowest. Writes the customer-month
+    sales and the gap-free rows to the checkpoint folder, so each is computed once.
     """
-    # Customer-month sales are far smaller than the fact and feed the spans, the grid join and
-    # (through the ranks) several later reads: materialise them once.
+    # Customer-month sales are far smaller than the fact and feed the spans and the grid join:
+    # materialise them once.
     monthly = cut_lineage(monthly_sales(fact))
     if attributes is None:
         spans = monthly.groupBy("customer_key").agg(F.min("year_month").alias("start_month"), F.max("year_month").alias("end_month"))
@@ -354,7 +354,7 @@ def fact_customer_snapshot_by_month(fact: DataFrame, calendar: DataFrame, attrib
         F.sum("sales_amount").over(trailing).cast("decimal(38,2)").alias("l12m_sales_amount"),
     )
     dense = with_percent_ranks(
-        dense,
+        cut_lineage(dense),
         {
             "sales_amount": "monetary_percentile",
             "lifetime_sales_amount": "lifetime_monetary_percentile",

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 from conftest import spark_rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from ledgerloom.operators.ranking import with_percent_ranks
 from ledgerloom.operators.versions import latest_whole_rows
 from ledgerloom.plans import checks as K
 from ledgerloom.plans import facts as FA
@@ -79,3 +84,22 @@ def test_changed_facts_are_compared_order_by_order(spark):
     shuffles = [line for line in _plan(changed).splitlines() if "Exchange" in line]
     assert len(shuffles) == 1 and "description" not in shuffles[0]
     assert {tuple(r) for r in changed.collect()} == {(1, 5, "a", -1), (2, 5, "b", -1), (2, 5, "c", 1), (4, 0, "d", -1), (4, 0, None, 1)}
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 50])
+@pytest.mark.parametrize("nulls_first", [True, False])
+def test_ranks_of_keyed_rows_are_not_dealt_out_by_value(spark, ranges, nulls_first):
+    # Made-up amounts: one on half of the rows, missing ones, and some that differ only beyond a double's digits.
+    far = [Decimal(f"123456789012345678901.{cents:02}") for cents in range(20)]
+    amounts = [*[Decimal("7.50")] * 60, *[None] * 20, *far, *far[:5], *[Decimal(n * n) / 4 for n in range(-9, 10)]]
+    rows = [(i, None if i % 3 == 0 else i % 3, a, amounts[-1 - i]) for i, a in enumerate(amounts)]
+    rows += [(900, 7, None, None), (901, 8, Decimal(1), None), (None, 1, Decimal(2), Decimal(2))]
+    df = spark.createDataFrame(rows, "id int, grp int, a decimal(38,2), b decimal(38,2)")
+    ours = with_percent_ranks(df, {"a": "p", "b": "q"}, by=["grp"], key=["id"], nulls_first=nulls_first, ranges=ranges)
+    order = "asc_nulls_first" if nulls_first else "asc_nulls_last"
+    exact = [F.percent_rank().over(Window.partitionBy("grp").orderBy(getattr(F.col(c), order)())).alias(name) for c, name in (("a", "p"), ("b", "q"))]
+    # rows without a group get no rank; one without a key gets none either, but counts in its group
+    expected = {r.id: (r.p, r.q) if r.id is not None and r.grp is not None else (None, None) for r in df.select("id", "grp", *exact).collect()}
+    assert {r.id: (r.p, r.q) for r in ours.collect()} == expected
+    assert not [line for line in _plan(ours).splitlines() if "Exchange hashpartitioning" in line and "_value" in line]
+    assert with_percent_ranks(df.limit(0), {"a": "p"}, by=["grp"], key=["id"], ranges=ranges).count() == 0
