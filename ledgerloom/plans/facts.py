warehouse_full_build: bring the order id of lines to the fact once

Symptom: The full build shuffles all order lines three times to merge, join and partition them for the fact.
Evidence: On the way to their headers, lines carried their order id twice: as it came and as the filled key of the fact.
Fix: The key is filled behind the join, from the id that the join needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1385 -> 1283 s, shuffle 10.61 -> 8.42 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 504 MB; at 6 GB of input CPU 6498 -> 4684 s, shuffle 62.82 -> 51.24 GB, spill 1.63 -> 0.00 GB, read 9.87 -> 9.87 GB, longest task 72 -> 12 s, peak JVM execution memory of a task 1212 -> 673 MB; with hot keys, at 1 GB of input CPU 1428 -> 1191 s, shuffle 10.23 -> 8.14 GB, spill 0.00 -> 0.22 GB, read 1.58 -> 1.58 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1611 -> 929 MB.

@@ -99,7 +99,7 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame, carry: Sequence[st
         *(["customer_key"] if "customer_key" in headers.columns else []),
     )
     # the id as it came: lines without one match no header, least of all an order 0
-    return l.join(h, F.col("_l_order_id") == F.col("_h_order_id"), "left").drop("_l_order_id")
+    return l.join(h, F.col("_l_order_id") == F.col("_h_order_id"), "left")
 
 
 def _fact_select(df: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -156,7 +156,9 @@ def fact_by_month(lines_latest: DataFrame, headers_latest: DataFrame, versions:
     v = versions.filter(F.col("customer_id").isNotNull()).groupBy(F.col("customer_id").alias("_v_customer_id"))
     v = v.agg(F.collect_list(F.struct("customer_key")).alias("customer_key"))
     h = headers_latest.join(v, F.col("customer_id") == F.col("_v_customer_id"), "left").drop("_v_customer_id")
-    rows = _lines_with_headers(lines_latest, h).withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
+    # the key is filled behind the join, so that lines bring their order id once
+    rows = _lines_with_headers(lines_latest, h).withColumn("sales_order_key", fill_key(F.col("_l_order_id")))
+    rows = rows.withColumn("order_month", F.trunc("order_date", "month")).hint("rebalance", "order_month")
     repeated = rows.withColumn("_version", F.explode_outer("customer_key")).withColumn("customer_key", F.col("_version.customer_key"))
     return _fact_select(repeated, ["order_month"])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 from decimal import Decimal
 
@@ -44,6 +45,33 @@ def test_fact_by_month_equals_the_fact(spark, sf):
     assert "gross_amount" not in dealt
 
 
+def test_lines_bring_their_order_id_to_the_fact_once(spark, sf):
+    by_month = FA.fact_by_month(*FA.load_fact_inputs(spark, sf))
+    plan = by_month._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joined = [line for line in plan if " AS _l_order_id" in line]
+    assert joined and not [line for line in joined if " AS sales_order_key" in line]
+
+
+def test_lines_without_a_header_stay_in_the_fact_by_month(spark):
+    # Made-up rows: an order 0, a line without an order, one of an unknown order, a header without a customer or a date.
+    lines = "order_line_id long, order_id long, stock_item_id long, package_type_id long, description string, quantity long, unit_price decimal(18,2), tax_rate decimal(18,3), picking_completed_when timestamp"
+    headers = (
+        "order_id long, customer_id long, salesperson_person_id long, picked_by_person_id long, contact_person_id long, backorder_order_id long, "
+        "order_date date, expected_delivery_date date, customer_purchase_order_number string, is_undersupply_backordered boolean, picking_completed_when timestamp"
+    )
+    picked = dt.datetime(2016, 3, 1, 23, 59)
+    l = spark.createDataFrame([(i, order, 1, 2, None, 3, Decimal(4), None, picked) for i, order in enumerate([0, None, 99, 5, 5])], lines)
+    h = spark.createDataFrame([(0, 7, *[None] * 4, dt.date(2016, 2, 3), None, None, True, picked), (5, *[None] * 10)], headers)
+    versions = spark.createDataFrame([(7, 70), (7, 71), (None, 72)], "customer_id long, customer_key long")
+    by_month = FA.fact_by_month(l, h, versions)
+    cols = list(FA.FACT_COLUMNS)
+    assert spark_rows(by_month, cols) == spark_rows(FA.fact_sales_order_line(l, h, versions), cols)
+    got = sorted((r.sales_order_line_key, r.sales_order_key, r.customer_key, r.order_month) for r in by_month.collect())
+    month = dt.date(2016, 2, 1)
+    assert got[:2] == [(0, 0, 70, month), (0, 0, 71, month)]
+    assert got[2:] == [(1, 0, -1, None), (2, 99, -1, None), (3, 5, -1, None), (4, 5, -1, None)]
+
+
 def test_reconciliation_keeps_no_texts_of_the_fact(spark, sf, monkeypatch):
     kept, cut = [], R.cut_lineage
     monkeypatch.setattr(R, "cut_lineage", lambda df: kept.append(df.columns) or cut(df))
