@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from ledgerloom.functions.amounts import gross_amount, net_amount, tax_amount
 from ledgerloom.functions.dates import month_start, utc_date
@@ -65,13 +66,22 @@ POINT_IN_TIME_COLUMNS = (
 )
 
 
+def with_picking_date(rows: DataFrame) -> DataFrame:
+    """Lines or headers with the UTC date in ``picking_completed_when``, all that the fact keeps of that time.
+
+    Before versions are merged, this keeps the longer times out of the shuffle.
+    """
+    picked = "picking_completed_when"
+    return rows if rows.schema[picked].dataType == DateType() else rows.withColumn(picked, utc_date(F.col(picked)))
+
+
 def _lines_with_headers(lines: DataFrame, headers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Latest lines with their own columns in ``carry``, left-joined to their latest header.
 
     ``headers`` may already carry a ``customer_key`` column (one or more rows per order); it
     then travels with the header to every line of the order.
     """
-    l = lines.select(
+    l = with_picking_date(lines).select(
         F.col("order_line_id").alias("sales_order_line_key"),
         F.col("order_id").alias("_l_order_id"),
         fill_key(F.col("order_id")).alias("sales_order_key"),
@@ -81,10 +91,10 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame, carry: Sequence[st
         "quantity",
         "unit_price",
         "tax_rate",
-        utc_date(F.col("picking_completed_when")).alias("picking_completed_when"),
+        "picking_completed_when",
         *carry,
     )
-    h = headers.select(
+    h = with_picking_date(headers).select(
         F.col("order_id").alias("_h_order_id"),
         "customer_id",
         label_boolean(F.col("is_undersupply_backordered"), UNDERSUPPLY_BACKORDERED).alias("_h_backorder_label"),
@@ -95,7 +105,7 @@ def _lines_with_headers(lines: DataFrame, headers: DataFrame, carry: Sequence[st
         F.col("customer_purchase_order_number").alias("_h_po"),
         "order_date",
         "expected_delivery_date",
-        utc_date(F.col("picking_completed_when")).alias("order_picking_completed_when"),
+        F.col("picking_completed_when").alias("order_picking_completed_when"),
         *(["customer_key"] if "customer_key" in headers.columns else []),
     )
     # the id as it came: lines without one match no header, least of all an order 0

@@ -52,6 +52,14 @@ def test_lines_bring_their_order_id_to_the_fact_once(spark, sf):
     assert joined and not [line for line in joined if " AS sales_order_key" in line]
 
 
+def test_versions_merged_with_picking_dates_give_the_same_fact(spark, sf):
+    lines, headers = (read_table(spark, sf, name) for name in ("order_lines", "sales_orders"))
+    merged = [latest_whole_rows(FA.with_picking_date(t), key, "last_edited_when") for t, key in ((lines, "order_line_id"), (headers, "order_id"))]
+    assert "timestamp" not in {kind for t in merged for name, kind in t.dtypes if name != "last_edited_when"}
+    inputs, cols = FA.load_fact_inputs(spark, sf), list(FA.FACT_COLUMNS)
+    assert spark_rows(FA.fact_by_month(*merged, inputs[2]), cols) == spark_rows(FA.fact_sales_order_line(*inputs), cols)
+
+
 def test_lines_without_a_header_stay_in_the_fact_by_month(spark):
     # Made-up rows: an order 0, a line without an order, one of an unknown order, a header without a customer or a date.
     lines = "order_line_id long, order_id long, stock_item_id long, package_type_id long, description string, quantity long, unit_price decimal(18,2), tax_rate decimal(18,3), picking_completed_when timestamp"
